@@ -162,3 +162,10 @@ def distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.00
         F.approx_count_distinct("household_key", rsd).alias("households"),
         F.approx_count_distinct("basket_id", rsd).alias("baskets"),
         F.count(F.lit(1)).alias("lines"))
+
+
+# Per-day totals that the daily sales stream maintains.
+DAILY_SALES_SQL = with_ctes(FACT_SQL_CTES) + """
+SELECT date, CAST(sum(sales_value) AS DECIMAL(20,2)) AS sales, count(*) AS lines,
+       count(DISTINCT basket_id) AS baskets, count(DISTINCT household_key) AS households
+FROM fact GROUP BY date"""
