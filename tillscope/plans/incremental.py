@@ -7,12 +7,12 @@ month) and returns the maintained table once everything available is in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.plans.common import write_and_read
 from tillscope.plans.star import Star
 from tillscope.session import fresh_work_path
+from tillscope.sources.sinks import read_table, write_table
 from tillscope.streaming import jobs, snapshots
 
 
@@ -39,9 +39,11 @@ def daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_month_append(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the monthly snapshot table one month at a time from the clean fact.
 
-    The fact is written once first so every monthly step reads only its month
-    (date statistics let Parquet skip the rest).
+    The fact is written once first, partitioned by month, so every monthly step
+    reads only its own month's files.
     """
     work = fresh_work_path(spark, "snapshot_month_append")
-    fact = write_and_read(Star.load(spark, data_dir, cfg=cfg).fact, spark, work, "fact_transactions")
+    fact = Star.load(spark, data_dir, cfg=cfg).fact.withColumn("fact_month", F.trunc("date", "month"))
+    write_table(fact, f"{work}/fact_transactions", partition_by=["fact_month"])
+    fact = read_table(spark, f"{work}/fact_transactions")
     return snapshots.build_snapshots_incrementally(spark, fact, f"{work}/fact_monthly_snapshots", cfg)

@@ -154,13 +154,18 @@ CROSS JOIN (SELECT DISTINCT year_month FROM dim_calendar) m
 LEFT JOIN sold s ON s.department = d.department AND s.year_month = m.year_month"""
 
 
-def distinct_counts_approx(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Sketch estimates of distinct households and baskets per month (HyperLogLog
-    with relative standard deviation ``rsd``), with exact line counts."""
+def distinct_counts_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Sketch estimates of distinct households and baskets per month, with exact
+    line counts.
+
+    HyperLogLog sketches of ``2**lg_config_k`` buckets (relative standard error
+    about 0.4% at the default, exact-like for small months) are built per task
+    and merged, so memory per month is bounded whatever the month's size.
+    """
     fact = Star.load(spark, data_dir).fact
     return fact.groupBy(year_month(F.col("date")).alias("year_month")).agg(
-        F.approx_count_distinct("household_key", rsd).alias("households"),
-        F.approx_count_distinct("basket_id", rsd).alias("baskets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("household_key", lg_config_k)).alias("households"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("basket_id", lg_config_k)).alias("baskets"),
         F.count(F.lit(1)).alias("lines"))
 
 

@@ -21,6 +21,12 @@ def table_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.table_inventory(tables)
 
 
+TABLE_INVENTORY_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS n_rows, "
+    f"CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{name}') AS INTEGER) AS n_cols"
+    for name in RAW_TABLE_NAMES)
+
+
 def parse_trans_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """HHMM purchase time of every raw line as hour, minute and 'HH:MM'."""
     return ops.parse_trans_time(Star.load(spark, data_dir).raw.transaction_data)

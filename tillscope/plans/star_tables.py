@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.operators import cleaning, dimensions, lifecycle, rfm
-from tillscope.plans.common import (CALENDAR_SQL_CTES, CAMPAIGN_SQL_CTES, output_path, with_ctes,
+from tillscope.plans.common import (CALENDAR_SQL_CTES, CAMPAIGN_SQL_CTES, FACT_SQL_CTES, output_path, with_ctes,
                                     write_and_read)
 from tillscope.plans.star import Star
 from tillscope.sources.sinks import read_table
@@ -119,6 +119,19 @@ def star_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return _counts(spark, counts)
 
 
+STAR_DIMENSIONS_SQL = with_ctes(CALENDAR_SQL_CTES, CAMPAIGN_SQL_CTES) + """,
+hh AS (SELECT h.household_key, d.age_desc
+       FROM (SELECT DISTINCT household_key FROM transaction_data) h
+       LEFT JOIN (SELECT DISTINCT * FROM hh_demographic) d ON h.household_key = d.household_key)
+SELECT 'dim_household' AS table_name, count(*) AS n_rows FROM hh
+UNION ALL SELECT 'dim_product', count(*) FROM product
+UNION ALL SELECT 'dim_campaign', count(*) FROM dim_campaign
+UNION ALL SELECT 'dim_calendar', count(*) FROM dim_calendar
+UNION ALL SELECT 'fact_redemptions', count(*) FROM fact_redemptions
+UNION ALL SELECT 'dim_household_known_age',
+    count(*) FILTER (WHERE age_desc IS NOT NULL AND age_desc NOT IN ('None', 'Unknown')) FROM hh"""
+
+
 def lifecycle_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       cfg: RetailConfig = DEFAULT_CONFIG, verbose: bool = True) -> DataFrame:
     """Run the whole batch from raw inputs to every star table, in dependency
@@ -156,3 +169,18 @@ def read_star_table(spark: SparkSession, out_dir: str | None, name: str) -> Data
     """A table written by one of these jobs."""
     return read_table(spark, output_path(spark, out_dir, name))
 
+
+
+LIFECYCLE_REFRESH_SQL = with_ctes(FACT_SQL_CTES, CALENDAR_SQL_CTES, CAMPAIGN_SQL_CTES) + """
+SELECT 'fact_transactions' AS table_name, count(*) AS n_rows FROM fact
+UNION ALL SELECT 'dim_household', count(DISTINCT household_key) FROM transaction_data
+UNION ALL SELECT 'dim_product', count(*) FROM product
+UNION ALL SELECT 'dim_campaign', count(*) FROM dim_campaign
+UNION ALL SELECT 'dim_calendar', count(*) FROM dim_calendar
+UNION ALL SELECT 'fact_redemptions', count(*) FROM fact_redemptions
+UNION ALL SELECT 'fact_campaign_enrollment', count(*)
+    FROM (SELECT DISTINCT household_key, campaign, description FROM campaign_table)
+UNION ALL SELECT 'dim_rfm', count(DISTINCT household_key) FROM fact
+UNION ALL SELECT 'dim_customer_current', count(DISTINCT household_key) FROM fact
+UNION ALL SELECT 'fact_monthly_snapshots', count(DISTINCT household_key)
+    * (date_diff('month', min(date_trunc('month', date)), max(date_trunc('month', date))) + 1) FROM fact"""

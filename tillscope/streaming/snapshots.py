@@ -43,8 +43,11 @@ def append_month(spark: SparkSession, fact: DataFrame, path: str, month: dt.date
     month_lit = F.lit(month)
     month_end = F.last_day(month_lit)
     table = _existing(spark, path)
-    earlier = None if table is None else table.where(F.col(STEP) < F.lit(month))
     prev1_month, prev2_month = _add_months(month, -1), _add_months(month, -2)
+    # Month m-1 rows were all written by step m-1; month m-2 rows by steps m-2
+    # (households seen by then) and m-1 (back-fills), so two partitions suffice.
+    earlier = None if table is None else table.where(
+        (F.col(STEP) >= F.lit(prev2_month)) & (F.col(STEP) < F.lit(month)))
     if earlier is None:
         prev1 = spark.createDataFrame([], "household_key long, s1 decimal(20,2), l1 int, e1 date")
         prev2 = spark.createDataFrame([], "household_key long, s2 decimal(20,2)")
@@ -55,6 +58,8 @@ def append_month(spark: SparkSession, fact: DataFrame, path: str, month: dt.date
         prev2 = earlier.where(F.col("month_start") == F.lit(prev2_month)).select(
             "household_key", F.col("monthly_spend").alias("s2"))
     lines = fact.where(F.col("date").between(month_lit, month_end))
+    if "fact_month" in fact.columns:
+        lines = fact.where(F.col("fact_month") == month_lit)
     current = lines.groupBy("household_key").agg(F.sum("sales_value").cast(MONEY_SUM).alias("spend"),
                                                  F.countDistinct("basket_id").alias("visits"),
                                                  F.max("date").alias("last_in_month"))
