@@ -12,9 +12,8 @@ A raw line is dropped by the first of five rules it fails, in this order:
 5. ``after_cutoff``    - day after the reporting cutoff.
 
 Kept lines gain ``date`` and ``total_discount_abs``; nothing is deduplicated.
-The catalog join carries only the fuel flag or commodity text of each product,
-and the catalog (a bounded table, one row per product) is broadcast when its
-size allows, so the log is never shuffled for cleaning.
+Only the fuel product ids (a small part of the catalog) meet the log, as a
+broadcast after a size check, so the log is never shuffled for cleaning.
 """
 
 from __future__ import annotations
@@ -29,25 +28,38 @@ from tillscope.sources.schemas import RAW_TRANSACTION_COLUMNS
 # Reasons, in rule order, recorded for lines the cleaning rejects.
 REASONS = ("fuel_keyword", "unit_price", "quantity_cap", "retail_discount", "after_cutoff")
 
-# Product catalogs are bounded (one row per product); above this many rows the
-# join falls back to a shuffle join.
-CATALOG_BROADCAST_ROWS = 5_000_000
+# Fuel product ids are a small part of a bounded catalog; above this many ids
+# the flag join falls back to a shuffle join.
+FUEL_IDS_BROADCAST_ROWS = 1_000_000
 
 
-def commodity_lookup(product: DataFrame) -> DataFrame:
-    """``product_id -> commodity_desc``, broadcast when small enough."""
-    return bounded_broadcast(product.select("product_id", "commodity_desc"), CATALOG_BROADCAST_ROWS)
+def is_fuel(commodity: Column, cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
+    return F.coalesce(commodity.rlike("(?i)" + cfg.fuel_pattern), F.lit(False))
 
 
-def with_commodity(trans: DataFrame, product: DataFrame) -> DataFrame:
-    """Attach each line's commodity; lines of unknown products get ``UNKNOWN``."""
-    return (trans.join(commodity_lookup(product), "product_id", "left")
-            .withColumn("commodity_desc", F.coalesce(F.col("commodity_desc"), F.lit("UNKNOWN")))
-            .select(*RAW_TRANSACTION_COLUMNS, "commodity_desc"))
+def fuel_product_ids(product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Ids of catalog products whose commodity marks them as fuel."""
+    return product.where(is_fuel(F.col("commodity_desc"), cfg)).select("product_id").distinct()
 
 
-def is_fuel(commodity: Column, cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
-    return F.coalesce(commodity.rlike("(?i)" + cfg.fuel_pattern), F.lit(False))
+def with_fuel_flag(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Raw lines plus ``is_fuel``. Only the fuel ids are broadcast (after a size
+    check), so the log is read once and never shuffled for the flag."""
+    ids = bounded_broadcast(fuel_product_ids(product, cfg).withColumn("is_fuel", F.lit(True)),
+                            FUEL_IDS_BROADCAST_ROWS)
+    return (trans.join(ids, "product_id", "left")
+            .select(*RAW_TRANSACTION_COLUMNS, F.coalesce(F.col("is_fuel"), F.lit(False)).alias("is_fuel")))
+
+
+def commodity_lookup(product: DataFrame) -> DataFrame:
+    """``product_id -> commodity_desc``; joined to product-grain or top-k rows only."""
+    return product.select("product_id", "commodity_desc")
+
+
+def with_commodity(rows: DataFrame, product: DataFrame) -> DataFrame:
+    """Attach each row's commodity; unknown products get ``UNKNOWN``."""
+    return (rows.join(commodity_lookup(product), "product_id", "left")
+            .withColumn("commodity_desc", F.coalesce(F.col("commodity_desc"), F.lit("UNKNOWN"))))
 
 
 def fails_unit_price(cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
@@ -69,8 +81,8 @@ def fails_cutoff(cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
 
 
 def rejection_reason(cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
-    """First failed rule of a line carrying ``commodity_desc``; NULL when kept."""
-    return (F.when(is_fuel(F.col("commodity_desc"), cfg), REASONS[0])
+    """First failed rule of a line carrying ``is_fuel``; NULL when kept."""
+    return (F.when(F.col("is_fuel"), REASONS[0])
             .when(fails_unit_price(cfg), REASONS[1])
             .when(fails_quantity_cap(cfg), REASONS[2])
             .when(fails_retail_discount(), REASONS[3])
@@ -78,13 +90,13 @@ def rejection_reason(cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
 
 
 def with_reason(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Raw lines with ``commodity_desc`` and ``reason`` (NULL for kept lines)."""
-    return with_commodity(trans, product).withColumn("reason", rejection_reason(cfg))
+    """Raw lines with ``is_fuel`` and ``reason`` (NULL for kept lines)."""
+    return with_fuel_flag(trans, product, cfg).withColumn("reason", rejection_reason(cfg))
 
 
 def non_merchandise_filter(cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
-    """True for lines that survive rules 1 and 2 (fuel and points removed)."""
-    return ~is_fuel(F.col("commodity_desc"), cfg) & ~fails_unit_price(cfg)
+    """True for lines (carrying ``is_fuel``) that survive rules 1 and 2."""
+    return ~F.col("is_fuel") & ~fails_unit_price(cfg)
 
 
 def fact_columns(cfg: RetailConfig = DEFAULT_CONFIG) -> list[Column]:
@@ -97,16 +109,15 @@ def clean_transactions(trans: DataFrame, product: DataFrame, cfg: RetailConfig =
     """The transaction fact: kept raw lines plus ``date`` and ``total_discount_abs``.
 
     The cutoff and discount rules are stated on stored columns so Parquet can
-    skip row groups; the fuel rule needs the catalog and runs after a
-    broadcast join.
+    skip row groups; the fuel rule is a broadcast anti join with the fuel ids.
     """
-    fuel_ids = product.where(is_fuel(F.col("commodity_desc"), cfg)).select("product_id")
+    fuel_ids = bounded_broadcast(fuel_product_ids(product, cfg), FUEL_IDS_BROADCAST_ROWS)
     kept = (trans
             .where(F.col("day") <= cfg.cutoff_day)
             .where(F.col("retail_disc") <= 0)
             .where(~fails_unit_price(cfg))
             .where(~fails_quantity_cap(cfg))
-            .join(bounded_broadcast(fuel_ids, CATALOG_BROADCAST_ROWS), "product_id", "left_anti"))
+            .join(fuel_ids, "product_id", "left_anti"))
     return kept.select(*fact_columns(cfg))
 
 
@@ -134,7 +145,7 @@ def cleaning_report(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DE
 
 def outlier_impact(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Row count and largest quantity before and after the fuel and price rules."""
-    lines = with_commodity(trans, product)
+    lines = with_fuel_flag(trans, product, cfg)
     keep = non_merchandise_filter(cfg)
     return (lines.agg(F.count(F.lit(1)).alias("rows_before"),
                       F.max("quantity").alias("max_qty_before"),

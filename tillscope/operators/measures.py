@@ -13,19 +13,17 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY_SUM, div0, year_month, zero_money
-from tillscope.functions.distributed import bounded_broadcast
-
-# One row per product; above this the department lookup is a shuffle join.
-CATALOG_BROADCAST_ROWS = 5_000_000
-
 
 def department_lookup(product: DataFrame, *extra: str) -> DataFrame:
-    return bounded_broadcast(product.select("product_id", "department", *extra), CATALOG_BROADCAST_ROWS)
+    """``product_id -> department`` (and ``extra`` columns). It is joined only to
+    data already reduced to product grain, so both sides are catalog-sized and
+    Spark's size statistics choose the join."""
+    return product.select("product_id", "department", *extra)
 
 
-def with_department(fact: DataFrame, product: DataFrame, *extra: str) -> DataFrame:
-    """Lines with their product's department (NULL for unknown products)."""
-    return fact.join(department_lookup(product, *extra), "product_id", "left")
+def by_department(per_product: DataFrame, product: DataFrame, *extra: str) -> DataFrame:
+    """Product-grain rows with their department (NULL for unknown products)."""
+    return per_product.join(department_lookup(product, *extra), "product_id", "left")
 
 
 def ltm_filter(as_of: Column, cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
@@ -64,12 +62,18 @@ def at_risk_headline(fact: DataFrame, current: DataFrame, as_of: Column,
 
 def at_risk_sales_by_department(fact: DataFrame, product: DataFrame, current: DataFrame, as_of: Column,
                                 cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """At-risk households' window sales per department (household-department
-    sums first, then the join with the at-risk set)."""
-    per_hh = (with_department(fact.where(ltm_filter(as_of, cfg)), product)
-              .groupBy("household_key", "department").agg(F.sum("sales_value").alias("s")))
-    sums = (per_hh.join(at_risk_members(current), "household_key")
-            .groupBy("department").agg(F.sum("s").cast(MONEY_SUM).alias("at_risk_sales")))
+    """At-risk households' window sales per department.
+
+    Window lines are summed per household and product, joined with the at-risk
+    set (a household contributes at most one row per product), summed per
+    product, and only then given their department.
+    """
+    per_hh = (fact.where(ltm_filter(as_of, cfg)).groupBy("household_key", "product_id")
+              .agg(F.sum("sales_value").alias("s")))
+    per_product = (per_hh.join(at_risk_members(current), "household_key")
+                   .groupBy("product_id").agg(F.sum("s").alias("s")))
+    sums = (by_department(per_product, product).groupBy("department")
+            .agg(F.sum("s").cast(MONEY_SUM).alias("at_risk_sales")))
     return per_department(sums, product, "at_risk_sales")
 
 
@@ -77,9 +81,10 @@ def sales_ltm_by_department(fact: DataFrame, product: DataFrame, as_of: Column,
                             cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Window sales per department; the NULL department appears when the fact
     has lines of unknown products."""
-    lines = with_department(fact, product)
-    sums = lines.groupBy("department").agg(
-        F.sum(F.when(ltm_filter(as_of, cfg), F.col("sales_value"))).cast(MONEY_SUM).alias("sales_ltm"))
+    per_product = fact.groupBy("product_id").agg(
+        F.sum(F.when(ltm_filter(as_of, cfg), F.col("sales_value"))).alias("s"))
+    sums = (by_department(per_product, product).groupBy("department")
+            .agg(F.sum("s").cast(MONEY_SUM).alias("sales_ltm")))
     return per_department(sums, product, "sales_ltm")
 
 
@@ -92,10 +97,15 @@ def sales_kpis_by_month(fact: DataFrame) -> DataFrame:
             .withColumn("average_order_value", div0(F.col("total_gross_sales"), F.col("total_baskets"))))
 
 
+def _product_sales(fact: DataFrame) -> DataFrame:
+    return fact.groupBy("product_id").agg(F.sum("sales_value").alias("s"))
+
+
 def category_sales_share(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Each department's share of all clean sales."""
-    dept = (with_department(fact, product).groupBy("department")
-            .agg(F.sum("sales_value").cast(MONEY_SUM).alias("department_sales")))
+    dept = (by_department(_product_sales(fact), product).groupBy("department")
+            .agg(F.sum("s").cast(MONEY_SUM).alias("department_sales")))
+    # One row per department: the grand total is read over that small table.
     total = F.sum("department_sales").over(Window.partitionBy()).cast(MONEY_SUM)
     return (dept.withColumn("total_sales", total)
             .withColumn("share", div0(F.col("department_sales"), F.col("total_sales"))))
@@ -103,23 +113,25 @@ def category_sales_share(fact: DataFrame, product: DataFrame) -> DataFrame:
 
 def private_label_share(fact: DataFrame, product: DataFrame) -> DataFrame:
     """Share of each department's sales from private-label products."""
-    lines = with_department(fact, product, "brand")
+    lines = by_department(_product_sales(fact), product, "brand")
     return (lines.groupBy("department").agg(
-        zero_money(F.sum(F.when(F.col("brand") == "Private", F.col("sales_value")))).alias("private_sales"),
-        F.sum("sales_value").cast(MONEY_SUM).alias("department_sales"))
+        zero_money(F.sum(F.when(F.col("brand") == "Private", F.col("s")))).alias("private_sales"),
+        F.sum("s").cast(MONEY_SUM).alias("department_sales"))
         .withColumn("private_label_share", div0(F.col("private_sales"), F.col("department_sales"))))
 
 
 def segment_sales_contribution(fact: DataFrame, product: DataFrame, rfm: DataFrame) -> DataFrame:
     """Each RFM segment's share of sales within each department.
 
-    Lines are summed per household and department before joining the
-    household table, so the join is one row per household-department.
+    Lines are summed per household and product, labelled with the household's
+    segment (a household adds at most one row per product to that join), summed
+    per segment and product, and only then given their department.
     """
-    per_hh = (with_department(fact, product).groupBy("household_key", "department")
-              .agg(F.sum("sales_value").alias("s")))
-    seg = (per_hh.join(rfm.select("household_key", "rfm_segment"), "household_key")
-           .groupBy("rfm_segment", "department").agg(F.sum("s").cast(MONEY_SUM).alias("segment_sales")))
+    per_hh = fact.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("s"))
+    per_segment = (per_hh.join(rfm.select("household_key", "rfm_segment"), "household_key")
+                   .groupBy("rfm_segment", "product_id").agg(F.sum("s").alias("s")))
+    seg = (by_department(per_segment, product).groupBy("rfm_segment", "department")
+           .agg(F.sum("s").cast(MONEY_SUM).alias("segment_sales")))
     dept_total = F.sum("segment_sales").over(Window.partitionBy("department")).cast(MONEY_SUM)
     return (seg.withColumn("department_sales", dept_total)
             .withColumn("share", div0(F.col("segment_sales"), F.col("department_sales"))))
@@ -164,9 +176,9 @@ def empty_slices(fact: DataFrame, product: DataFrame, calendar: DataFrame) -> Da
     """
     months = calendar.agg(F.array_sort(F.collect_set("year_month"))).scalar()
     grid = product_departments(product).select("department", F.explode(months).alias("year_month"))
-    sold = (with_department(fact, product).where(F.col("department").isNotNull())
-            .select("department", year_month(F.col("date")).alias("year_month")).distinct()
-            .withColumn("has_lines", F.lit(True)))
+    sold_products = fact.select("product_id", year_month(F.col("date")).alias("year_month")).distinct()
+    sold = (by_department(sold_products, product).where(F.col("department").isNotNull())
+            .select("department", "year_month").distinct().withColumn("has_lines", F.lit(True)))
     return (grid.join(sold, ["department", "year_month"], "left")
             .select("department", "year_month",
                     F.when(F.col("has_lines").isNull(), F.lit(NO_DATA_MESSAGE)).alias("message")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillscope.functions.columns import div0
-from tillscope.operators.measures import department_lookup
+from tillscope.operators.measures import by_department
 
 PSW = ["product_id", "store_id", "week_no"]
 
@@ -57,9 +57,10 @@ def promotional_lift_by_department(fact: DataFrame, causal: DataFrame, product:
     """Units without any promotion and the lift of all units over them, per department."""
     keyed = units_per_key(fact).join(promotion_codes(causal), PSW, "left")
     baseline = (F.col("display") == "0") & (F.col("mailer") == "0")
-    dept = keyed.join(department_lookup(product), "product_id", "left")
-    out = dept.groupBy("department").agg(
+    per_product = keyed.groupBy("product_id").agg(F.sum("units").alias("units"),
+                                                  F.sum(F.when(baseline, F.col("units"))).alias("base"))
+    out = by_department(per_product, product).groupBy("department").agg(
         F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_units"),
-        F.coalesce(F.sum(F.when(baseline, F.col("units"))), F.lit(0)).cast("long").alias("baseline_units"))
+        F.coalesce(F.sum("base"), F.lit(0)).cast("long").alias("baseline_units"))
     lift = div0(F.col("total_units") - F.col("baseline_units"), F.col("baseline_units"))
     return out.withColumn("promotional_lift", lift)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import div0
 from tillscope.functions.distributed import exact_quantiles
-from tillscope.operators.cleaning import non_merchandise_filter, rejection_reason, with_commodity
+from tillscope.operators.cleaning import (fails_unit_price, non_merchandise_filter, rejection_reason, with_commodity,
+                                         with_fuel_flag)
 from tillscope.sources.schemas import RAW_TRANSACTION_COLUMNS
 
 
@@ -142,18 +143,21 @@ def bulk_low_value_rows(trans: DataFrame, min_qty: int = 10_000, max_sales: Deci
 
 
 def category_price_mix(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Per commodity, points-like lines (failing the unit-price rule) against goods."""
-    from tillscope.operators.cleaning import fails_unit_price
-    lines = with_commodity(trans, product)
+    """Per commodity, points-like lines (failing the unit-price rule) against goods.
+
+    Lines are first summarised per product and kind; only that product-grain
+    table meets the catalog.
+    """
     kind = F.when(fails_unit_price(cfg), "points").otherwise("goods")
-    return (lines.groupBy("commodity_desc", kind.alias("kind"))
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.max("quantity").alias("max_qty"),
-                 F.max("sales_value").alias("max_sales")))
+    per_product = trans.groupBy("product_id", kind.alias("kind")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("quantity").alias("q"), F.max("sales_value").alias("s"))
+    return (with_commodity(per_product, product).groupBy("commodity_desc", "kind")
+            .agg(F.sum("n").alias("n_rows"), F.max("q").alias("max_qty"), F.max("s").alias("max_sales")))
 
 
 def basket_value_distortion(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Average basket value of the raw log and of the clean fact, in one pass."""
-    lines = with_commodity(trans, product).withColumn("_kept", rejection_reason(cfg).isNull())
+    lines = with_fuel_flag(trans, product, cfg).withColumn("_kept", rejection_reason(cfg).isNull())
     agg = lines.agg(F.sum("sales_value").alias("s_raw"), F.countDistinct("basket_id").alias("b_raw"),
                     F.sum(F.when(F.col("_kept"), F.col("sales_value"))).alias("s_clean"),
                     F.countDistinct(F.when(F.col("_kept"), F.col("basket_id"))).alias("b_clean"))
@@ -163,14 +167,17 @@ def basket_value_distortion(trans: DataFrame, product: DataFrame, cfg: RetailCon
 
 
 def top_quantities(trans: DataFrame, product: DataFrame, k: int = 5, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The ``k`` largest quantities after the fuel and price rules (a top-k)."""
-    lines = with_commodity(trans, product).where(non_merchandise_filter(cfg) & F.col("quantity").isNotNull())
-    order = [F.col("quantity").desc(), F.col("basket_id").asc(), F.col("product_id").asc(), F.col("day").asc(),
-             F.col("sales_value").asc(), F.col("household_key").asc(), F.col("commodity_desc").asc()]
-    top = lines.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"),
-                      "household_key", "basket_id", "day", "product_id", "quantity", "sales_value",
-                      "commodity_desc")
+    """The ``k`` largest quantities after the fuel and price rules (a top-k);
+    the commodity is looked up for those ``k`` lines only."""
+    lines = with_fuel_flag(trans, product, cfg).where(non_merchandise_filter(cfg) & F.col("quantity").isNotNull())
+    keys = [F.col("quantity").desc(), F.col("basket_id").asc(), F.col("product_id").asc(), F.col("day").asc(),
+            F.col("sales_value").asc(), F.col("household_key").asc()]
+    top = lines.orderBy(*keys).limit(k)
+    ranked = with_commodity(top, product)
+    order = [*keys, F.col("commodity_desc").asc()]
+    return ranked.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank_no"),
+                         "household_key", "basket_id", "day", "product_id", "quantity", "sales_value",
+                         "commodity_desc")
 
 
 SUMMARY_METRICS = ("quantity", "sales_value", "retail_disc", "coupon_disc", "trans_time")
@@ -179,7 +186,7 @@ SUMMARY_METRICS = ("quantity", "sales_value", "retail_disc", "coupon_disc", "tra
 def metric_summary(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """n, mean, sample std, min, quartiles and max per metric, after the fuel
     and price rules, with exact interpolated quartiles."""
-    lines = with_commodity(trans, product).where(non_merchandise_filter(cfg))
+    lines = with_fuel_flag(trans, product, cfg).where(non_merchandise_filter(cfg))
     long = lines.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("v")) for m in SUMMARY_METRICS
     ])).alias("kv")).select("kv.metric", "kv.v").where(F.col("v").isNotNull())
