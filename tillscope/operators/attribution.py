@@ -65,8 +65,9 @@ def cohort_pre_post(cohorts: DataFrame, campaigns: DataFrame, fact: DataFrame,
     w = cfg.campaign_window_days
     keys = ["campaign", "household_key", "cohort"]
     sums = window_sales(cohorts, campaigns, fact, keys, cfg)
-    first_day = fact.agg(F.min("day")).scalar()
-    last_day = fact.agg(F.max("day")).scalar()
+    # One subquery over the household-day sums the join already needs.
+    bounds = household_day_sales(fact).agg(F.struct(F.min("day").alias("lo"), F.max("day").alias("hi"))).scalar()
+    first_day, last_day = bounds.getField("lo"), bounds.getField("hi")
     complete = campaigns.select(
         "campaign",
         F.coalesce((F.col("start_day") - w >= first_day) & (F.col("end_day") + w <= last_day),

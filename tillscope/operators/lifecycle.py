@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
+from tillscope.functions.distributed import bounded_broadcast
 from tillscope.functions.columns import (MONEY_SUM, dashboard_stage, day_to_date, lifecycle_status,
                                          month_start, zero_money)
 
@@ -94,8 +95,8 @@ def fact_monthly_snapshots(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG)
     months are then completed by one window per household.
     """
     monthly = monthly_activity(fact)
-    first = monthly.agg(F.min("month_start")).scalar()
-    last = monthly.agg(F.max("month_start")).scalar()
+    bounds = monthly.agg(F.struct(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))).scalar()
+    first, last = bounds.getField("lo"), bounds.getField("hi")
     spine = (monthly.select("household_key").distinct()
              .select("household_key", F.explode(F.sequence(first, last, F.expr("interval 1 month")))
                      .alias("month_start")))
@@ -117,10 +118,15 @@ def status_trend(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("month_start", "status").agg(F.count(F.lit(1)).alias("households"))
 
 
+# Households in one status are broadcast to the line-level join up to this many;
+# beyond it the join shuffles on household, with adaptive skew splitting.
+MEMBERS_BROADCAST_ROWS = 2_000_000
+
+
 def at_risk_drillthrough(fact: DataFrame, current: DataFrame, status: str = "At-Risk") -> DataFrame:
     """Every clean line of the households now in ``status``, with their state."""
     members = current.where(F.col("current_status") == status).select(
         "household_key", "current_lapsed_days", "last_purchase_date")
-    return fact.join(members, "household_key").select(
+    return fact.join(bounded_broadcast(members, MEMBERS_BROADCAST_ROWS), "household_key").select(
         "household_key", "current_lapsed_days", "last_purchase_date", "basket_id", "date", "product_id",
         "quantity", "sales_value")

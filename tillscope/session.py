@@ -37,6 +37,31 @@ def build_session(master: str | None = None, app_name: str = "tillscope",
     return spark
 
 
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 128 * 1024 ** 2) -> dict:
+    """Partition sizing for an input of ``input_bytes`` on ``cores`` task slots.
+
+    Shuffles start with enough partitions for about ``target_partition_bytes``
+    each (never fewer than two waves of tasks) and adaptive execution coalesces
+    the small ones; scans split files at the same size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless the
+    session already names a state store."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 

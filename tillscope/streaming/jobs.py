@@ -15,6 +15,7 @@ from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.operators.cleaning import clean_transactions
 from tillscope.operators.dimensions import fact_redemptions
 from tillscope.operators.lifecycle import current_state_from_last
+from tillscope.session import use_rocksdb_state
 from tillscope.sources.tables import read_raw_table
 from tillscope.streaming.tables import VersionedTable, raw_stream, run_to_end
 
@@ -62,6 +63,7 @@ def current_state_stream(spark: SparkSession, source_dir: str, work_dir: str, ca
     with an older day never moves a last purchase back. Lapse and status are
     measured when the table is read, to the latest purchase date overall.
     """
+    use_rocksdb_state(spark)
     fact = _clean_stream(spark, source_dir, catalog_dir or source_dir, glob, max_files_per_trigger, cfg)
     last = fact.groupBy("household_key").agg(F.max("date").alias("last_purchase_date"))
     table = VersionedTable(spark, f"{work_dir}/household_state", ["household_key"])
@@ -82,6 +84,7 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, work_dir: str, cata
     are counted after a streaming de-duplication of (date, kind, id) pairs, so
     the state holds one small row per distinct pair rather than sets per day.
     """
+    use_rocksdb_state(spark)
     catalog = catalog_dir or source_dir
     totals = (_clean_stream(spark, source_dir, catalog, glob, max_files_per_trigger, cfg)
               .groupBy("date").agg(F.sum("sales_value").cast("decimal(20,2)").alias("sales"),
