@@ -14,6 +14,39 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY_SUM, div0, year_month, zero_money
 
+# Catalogs up to this many products are broadcast to line-level joins (a few
+# tens of MB of ids and names); larger ones are met only at product grain.
+CATALOG_BROADCAST_ROWS = 1_000_000
+
+
+def catalog_fits_broadcast(product: DataFrame, max_rows: int = CATALOG_BROADCAST_ROWS) -> bool:
+    """Whether the catalog has at most ``max_rows`` rows (counting stops there)."""
+    return product.limit(max_rows + 1).count() <= max_rows
+
+
+def household_department_sales(fact: DataFrame, product: DataFrame,
+                               max_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+    """Sales per (household, department) - or, for a catalog too large to
+    broadcast, per (household, product_id) with ``department`` left for later.
+
+    With a small catalog the department is attached to each line by a broadcast
+    join and lines collapse map-side to household-department; otherwise lines
+    collapse to household-product and the catalog is met after the household
+    has been replaced by a coarser key.
+    """
+    if catalog_fits_broadcast(product, max_rows):
+        return (fact.join(F.broadcast(department_lookup(product)), "product_id", "left")
+                .groupBy("household_key", "department").agg(F.sum("sales_value").alias("s")))
+    return fact.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("s"))
+
+
+def _finish_departments(rows: DataFrame, product: DataFrame, keys: list[str]) -> DataFrame:
+    """Sum ``s`` per ``keys`` + department, attaching departments if still missing."""
+    if "department" not in rows.columns:
+        rows = by_department(rows.groupBy(*keys, "product_id").agg(F.sum("s").alias("s")), product)
+    return rows.groupBy(*keys, "department").agg(F.sum("s").alias("s"))
+
+
 def department_lookup(product: DataFrame, *extra: str) -> DataFrame:
     """``product_id -> department`` (and ``extra`` columns). It is joined only to
     data already reduced to product grain, so both sides are catalog-sized and
@@ -61,18 +94,17 @@ def at_risk_headline(fact: DataFrame, current: DataFrame, as_of: Column,
 
 
 def at_risk_sales_by_department(fact: DataFrame, product: DataFrame, current: DataFrame, as_of: Column,
-                                cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+                                cfg: RetailConfig = DEFAULT_CONFIG,
+                                catalog_broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
     """At-risk households' window sales per department.
 
-    Window lines are summed per household and product, joined with the at-risk
-    set (a household contributes at most one row per product), summed per
-    product, and only then given their department.
+    Window lines are summed per household (and department or product) before
+    the join with the at-risk set, so a household adds a bounded number of rows
+    to that join however many lines it has.
     """
-    per_hh = (fact.where(ltm_filter(as_of, cfg)).groupBy("household_key", "product_id")
-              .agg(F.sum("sales_value").alias("s")))
-    per_product = (per_hh.join(at_risk_members(current), "household_key")
-                   .groupBy("product_id").agg(F.sum("s").alias("s")))
-    sums = (by_department(per_product, product).groupBy("department")
+    per_hh = household_department_sales(fact.where(ltm_filter(as_of, cfg)), product, catalog_broadcast_rows)
+    at_risk = per_hh.join(at_risk_members(current), "household_key")
+    sums = (_finish_departments(at_risk, product, []).groupBy("department")
             .agg(F.sum("s").cast(MONEY_SUM).alias("at_risk_sales")))
     return per_department(sums, product, "at_risk_sales")
 
@@ -120,18 +152,18 @@ def private_label_share(fact: DataFrame, product: DataFrame) -> DataFrame:
         .withColumn("private_label_share", div0(F.col("private_sales"), F.col("department_sales"))))
 
 
-def segment_sales_contribution(fact: DataFrame, product: DataFrame, rfm: DataFrame) -> DataFrame:
+def segment_sales_contribution(fact: DataFrame, product: DataFrame, rfm: DataFrame,
+                               catalog_broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
     """Each RFM segment's share of sales within each department.
 
-    Lines are summed per household and product, labelled with the household's
-    segment (a household adds at most one row per product to that join), summed
-    per segment and product, and only then given their department.
+    Lines are summed per household (and department or product) before they
+    are labelled with the household's segment, so that join is bounded per
+    household; departments' totals are read over the small grouped result.
     """
-    per_hh = fact.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("s"))
-    per_segment = (per_hh.join(rfm.select("household_key", "rfm_segment"), "household_key")
-                   .groupBy("rfm_segment", "product_id").agg(F.sum("s").alias("s")))
-    seg = (by_department(per_segment, product).groupBy("rfm_segment", "department")
-           .agg(F.sum("s").cast(MONEY_SUM).alias("segment_sales")))
+    per_hh = household_department_sales(fact, product, catalog_broadcast_rows)
+    labelled = per_hh.join(rfm.select("household_key", "rfm_segment"), "household_key")
+    seg = (_finish_departments(labelled, product, ["rfm_segment"])
+           .select("rfm_segment", "department", F.col("s").cast(MONEY_SUM).alias("segment_sales")))
     dept_total = F.sum("segment_sales").over(Window.partitionBy("department")).cast(MONEY_SUM)
     return (seg.withColumn("department_sales", dept_total)
             .withColumn("share", div0(F.col("segment_sales"), F.col("department_sales"))))
