@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.operators import intervals as interval_ops, lifecycle as ops, measures, rfm as rfm_ops
+from tillscope.operators import intervals as interval_ops, lifecycle as ops, measures, rfm as rfm_ops, slicing
 from tillscope.plans.common import CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES, with_ctes, write_and_read
 from tillscope.plans.star import Star
 
@@ -264,3 +264,56 @@ def status_trend(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT
 STATUS_TREND_SQL = with_ctes(FACT_SQL_CTES, SNAPSHOT_SQL_CTES) + """
 SELECT month_start, status, count(*) AS households FROM fact_monthly_snapshots GROUP BY month_start, status"""
 
+
+
+def status_transitions(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Households moving between snapshot statuses from one month to the next:
+    the flows behind the monthly status counts (for example Active to At-Risk)."""
+    snapshots = ops.fact_monthly_snapshots(Star.load(spark, data_dir, cfg=cfg).fact, cfg)
+    return slicing.status_transitions(snapshots)
+
+
+STATUS_TRANSITIONS_SQL = with_ctes(FACT_SQL_CTES, SNAPSHOT_SQL_CTES) + """
+SELECT month_start, from_status, to_status, count(*) AS households FROM (
+    SELECT month_start, status AS to_status,
+           lag(status) OVER (PARTITION BY household_key ORDER BY month_start) AS from_status
+    FROM fact_monthly_snapshots)
+WHERE from_status IS NOT NULL GROUP BY month_start, from_status, to_status"""
+
+
+def sales_kpis_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross sales, lines, baskets, households and average basket value per RFM
+    segment: the dashboard's cross-filter between segments and sales KPIs."""
+    star = Star.load(spark, data_dir)
+    return slicing.kpis_by_household_labels(star.fact, star.rfm, ["rfm_segment"])
+
+
+SALES_KPIS_BY_SEGMENT_SQL = with_ctes(FACT_SQL_CTES, RFM_SQL_CTES) + """
+SELECT r.rfm_segment, CAST(sum(f.sales_value) AS DECIMAL(20,2)) AS total_gross_sales, count(*) AS total_transactions,
+       count(DISTINCT f.basket_id) AS total_baskets, count(DISTINCT f.household_key) AS households,
+       coalesce(CAST(sum(f.sales_value) AS DOUBLE) / NULLIF(count(DISTINCT f.basket_id), 0), 0) AS average_order_value
+FROM fact f LEFT JOIN dim_rfm r ON f.household_key = r.household_key
+GROUP BY r.rfm_segment"""
+
+
+def sales_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales KPIs per age band and income band of the household dimension
+    (households without demographics fall in the 'Unknown' bands)."""
+    star = Star.load(spark, data_dir)
+    return slicing.kpis_by_household_labels(star.fact, star.households, ["age_desc", "income_desc"])
+
+
+SALES_BY_DEMOGRAPHIC_SQL = with_ctes(FACT_SQL_CTES) + """,
+demo AS (SELECT DISTINCT * FROM hh_demographic),
+hh AS (SELECT h.household_key,
+              CASE WHEN d.age_desc IS NULL OR d.age_desc = 'None' THEN 'Unknown' ELSE d.age_desc END AS age_desc,
+              CASE WHEN d.income_desc IS NULL OR d.income_desc = 'None' THEN 'Unknown' ELSE d.income_desc END
+                  AS income_desc
+       FROM (SELECT DISTINCT household_key FROM transaction_data) h
+       LEFT JOIN demo d ON h.household_key = d.household_key)
+SELECT hh.age_desc, hh.income_desc, CAST(sum(f.sales_value) AS DECIMAL(20,2)) AS total_gross_sales,
+       count(*) AS total_transactions, count(DISTINCT f.basket_id) AS total_baskets,
+       count(DISTINCT f.household_key) AS households,
+       coalesce(CAST(sum(f.sales_value) AS DOUBLE) / NULLIF(count(DISTINCT f.basket_id), 0), 0) AS average_order_value
+FROM fact f LEFT JOIN hh ON f.household_key = hh.household_key
+GROUP BY hh.age_desc, hh.income_desc"""

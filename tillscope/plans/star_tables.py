@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
@@ -9,7 +11,7 @@ from tillscope.operators import cleaning, dimensions, lifecycle, rfm
 from tillscope.plans.common import (CALENDAR_SQL_CTES, CAMPAIGN_SQL_CTES, FACT_SQL_CTES, output_path, with_ctes,
                                     write_and_read)
 from tillscope.plans.star import Star
-from tillscope.sources.sinks import read_table
+from tillscope.sources.sinks import read_table, write_table
 
 
 def dim_household(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +134,23 @@ UNION ALL SELECT 'dim_household_known_age',
     count(*) FILTER (WHERE age_desc IS NOT NULL AND age_desc NOT IN ('None', 'Unknown')) FROM hh"""
 
 
+def star_table_builders(star: Star, fact: DataFrame) -> list[tuple[str, Callable[[], DataFrame]]]:
+    """The nine tables built after the fact, in dependency order, each from
+    ``fact`` (normally the written fact table) or the raw inputs."""
+    cfg, raw = star.cfg, star.raw
+    return [
+        ("dim_household", lambda: star.households),
+        ("dim_product", lambda: dimensions.dim_product(raw.product)),
+        ("dim_campaign", lambda: star.campaigns),
+        ("dim_calendar", lambda: star.calendar),
+        ("fact_redemptions", lambda: star.redemptions),
+        ("fact_campaign_enrollment", lambda: star.enrollment),
+        ("dim_rfm", lambda: rfm.dim_rfm(fact, cfg)),
+        ("dim_customer_current", lambda: lifecycle.dim_customer_current(fact, cfg)),
+        ("fact_monthly_snapshots", lambda: lifecycle.fact_monthly_snapshots(fact, cfg)),
+    ]
+
+
 def lifecycle_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       cfg: RetailConfig = DEFAULT_CONFIG, verbose: bool = True) -> DataFrame:
     """Run the whole batch from raw inputs to every star table, in dependency
@@ -148,23 +167,49 @@ def lifecycle_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
         from tillscope.plans.cleaning import print_cleaning_report
         print_cleaning_report(cleaning.cleaning_report(raw.transaction_data, raw.product, cfg))
     fact = write_and_read(star.fact, spark, out_dir, "fact_transactions")
-    ordered = [
-        ("dim_household", lambda: star.households),
-        ("dim_product", lambda: dimensions.dim_product(raw.product)),
-        ("dim_campaign", lambda: star.campaigns),
-        ("dim_calendar", lambda: star.calendar),
-        ("fact_redemptions", lambda: star.redemptions),
-        ("fact_campaign_enrollment", lambda: star.enrollment),
-        ("dim_rfm", lambda: rfm.dim_rfm(fact, cfg)),
-        ("dim_customer_current", lambda: lifecycle.dim_customer_current(fact, cfg)),
-        ("fact_monthly_snapshots", lambda: lifecycle.fact_monthly_snapshots(fact, cfg)),
-    ]
     counts = [("fact_transactions", fact.count())]
-    for name, build in ordered:
+    for name, build in star_table_builders(star, fact):
         counts.append((name, write_and_read(build(), spark, out_dir, name).count()))
     return _counts(spark, counts)
 
 
+EXPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
+                              T.StructField("rows_written", T.LongType()),
+                              T.StructField("rows_read", T.LongType()),
+                              T.StructField("round_trip_ok", T.BooleanType())])
+
+
+def _fingerprint(df: DataFrame) -> tuple[int, int]:
+    """Row count and an order-free checksum of all values, in one pass."""
+    row = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return row[0], row[1]
+
+
+def star_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Write the ten star tables as headed CSV for desktop tools, replacing
+    earlier exports, and read each back with its declared schema.
+
+    Returns, per table, the rows written and read and whether the read-back
+    table has the same count and the same order-free checksum of all values.
+    """
+    star = Star.load(spark, data_dir, cfg=cfg)
+    base = output_path(spark, out_dir, "csv")
+    fact = write_and_read(star.fact, spark, out_dir, "fact_transactions")
+    tables = [("fact_transactions", lambda: fact), *star_table_builders(star, fact)]
+    results = []
+    for name, build in tables:
+        # Materialise once as Parquet so the export and its check read the
+        # same rows without recomputing the table's plan.
+        df = fact if name == "fact_transactions" else write_and_read(build(), spark, out_dir, name)
+        path = f"{base}/{name}"
+        write_table(df, path, fmt="csv")
+        back = read_table(spark, path, fmt="csv", schema=df.schema)
+        written, read = _fingerprint(df), _fingerprint(back)
+        results.append((name, written[0], read[0], written == read))
+    return spark.createDataFrame(results, EXPORT_SCHEMA)
+
+
 def read_star_table(spark: SparkSession, out_dir: str | None, name: str) -> DataFrame:
     """A table written by one of these jobs."""
     return read_table(spark, output_path(spark, out_dir, name))
@@ -184,3 +229,7 @@ UNION ALL SELECT 'dim_rfm', count(DISTINCT household_key) FROM fact
 UNION ALL SELECT 'dim_customer_current', count(DISTINCT household_key) FROM fact
 UNION ALL SELECT 'fact_monthly_snapshots', count(DISTINCT household_key)
     * (date_diff('month', min(date_trunc('month', date)), max(date_trunc('month', date))) + 1) FROM fact"""
+
+
+STAR_CSV_EXPORT_SQL = ("SELECT table_name, n_rows AS rows_written, n_rows AS rows_read, true AS round_trip_ok FROM ("
+                       + LIFECYCLE_REFRESH_SQL + ")")

@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Headed CSV that keeps text byte for byte: blanks at either end are data
+# (some catalog and demographic values carry a trailing blank).
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 dynamic_partitions: bool = False) -> None:
     """Write ``df`` to ``path``, replacing what was there.
@@ -19,7 +24,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     """
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic_partitions:
@@ -30,7 +35,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.sources.schemas import RAW_SCHEMAS
+from tillscope.sources.sinks import CSV_OPTIONS
 
 # Cell texts read as missing in CSV input.
 CSV_NULL_TOKENS = ("", "NA", "None", "NULL")
@@ -47,7 +48,7 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "pa
         # A CSV has no types of its own: read text, then cast. The literal
         # 'None' stays text here; cleaning rules decide what it means.
         text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = spark.read.schema(text_schema).option("header", True).csv(path)
+        raw = spark.read.schema(text_schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
         return conform(raw, schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
