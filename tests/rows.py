@@ -1,4 +1,7 @@
-"""Builders of small raw tables for hand-written cases."""
+"""Builders of small raw tables for hand-written cases.
+
+All rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

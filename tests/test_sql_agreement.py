@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns what DuckDB computes from
+"""Every job with a SQL restatement returns what DuckDB computes from
 the same raw tables, with the same column names."""
 
 from __future__ import annotations
@@ -27,13 +27,13 @@ def _pairs():
 PAIRS = _pairs()
 
 
-def test_every_job_module_has_reference_sql():
+def test_every_job_module_has_sql():
     assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_job_matches_reference_sql(spark, data_root, scratch, folder, name, job, sql):
+def test_job_matches_its_sql(spark, data_root, scratch, folder, name, job, sql):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
         data_dir = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
@@ -50,7 +50,7 @@ def test_job_matches_reference_sql(spark, data_root, scratch, folder, name, job,
 @pytest.mark.parametrize("name,job,sql", [p for p in PAIRS if p[0] in {
     "dim_rfm", "fact_monthly_snapshots", "interval_stats", "cohort_pre_post", "metric_summary",
     "promo_lift_matrix", "segment_sales_contribution"}], ids=lambda p: p if isinstance(p, str) else "")
-def test_core_jobs_match_reference_sql_at_larger_scale(spark, data_root, scratch, name, job, sql):
+def test_core_jobs_match_their_sql_at_larger_scale(spark, data_root, scratch, name, job, sql):
     data_dir = os.path.join(data_root, "sf0.01")
     params = inspect.signature(job).parameters
     df = job(spark, data_dir, out_dir=scratch) if "out_dir" in params else job(spark, data_dir)
