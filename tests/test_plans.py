@@ -40,3 +40,16 @@ def test_results_do_not_depend_on_partition_count(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+@pytest.mark.parametrize("job", [measures.segment_sales_contribution, campaigns.household_360,
+                                 customers.high_value_lapsing, campaigns.campaign_scorecard])
+def test_jobs_plan_and_agree_without_adaptive_execution(spark, data_root, job):
+    data_dir = f"{data_root}/sf0.001"
+    adaptive = sorted(job(spark, data_dir).collect(), key=str)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        static = sorted(job(spark, data_dir).collect(), key=str)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert static == adaptive

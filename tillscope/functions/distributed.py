@@ -29,19 +29,29 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in names]
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    The columns are re-aliased so the result carries new attribute ids; a later
+    join with another table derived from the same source then never sees two
+    sides with the same ids.
+    """
+    checkpoint_root(df.sparkSession)
+    saved = df.checkpoint(eager=True)
+    return saved.select(*[F.col(c).alias(c) for c in saved.columns])
+
+
 def with_positions(df: DataFrame, order_cols: Sequence[str], weight_col: str | None = None,
                    group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
     """Add ``_before`` (weight of all rows ordered before this one in its group),
     ``_w`` (this row's weight) and ``_n`` (the group's total weight)."""
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
     keys = [*group_cols, *order_cols]
-    staged = (df.withColumn("_w", weight)
-              .repartitionByRange(parts, *_cols(keys))
-              .withColumn("_pid", F.spark_partition_id())
-              .checkpoint(eager=True))
+    staged = checkpointed(df.withColumn("_w", weight)
+                          .repartitionByRange(parts, *_cols(keys))
+                          .withColumn("_pid", F.spark_partition_id()))
     # One row per (partition, group): range partitioning keeps each group's
     # rows in consecutive partitions, so this has at most parts + groups rows.
     totals = staged.groupBy("_pid", *group_cols).agg(F.sum("_w").alias("_pw"))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY_SUM, recency_score
-from tillscope.functions.distributed import exact_quantiles, rank_scores
+from tillscope.functions.distributed import checkpointed, exact_quantiles, rank_scores
 
 RFM_COLUMNS = ("household_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
                "rfm_score", "rfm_segment", "lifecycle_stage")
@@ -36,7 +36,7 @@ def rfm_metrics(fact: DataFrame) -> DataFrame:
     Materialised with ``checkpoint`` because the scores read it several times;
     it has one row per household, far smaller than the fact.
     """
-    activity = household_activity(fact).checkpoint(eager=True)
+    activity = checkpointed(household_activity(fact))
     latest = activity.agg(F.max("last_purchase_date")).scalar()
     return activity.withColumn("recency_days", F.datediff(latest, F.col("last_purchase_date")).cast("int"))
 
