@@ -119,3 +119,18 @@ def test_department_measures_agree_for_small_and_large_catalogs(spark, data_root
     risk_ref = measures.at_risk_sales_by_department(star.fact, star.raw.product, star.current, star.as_of)
     assert sorted(seg.collect(), key=str) == sorted(seg_ref.collect(), key=str)
     assert sorted(risk.collect(), key=str) == sorted(risk_ref.collect(), key=str)
+
+
+def test_star_slice_filters_and_labels(spark):
+    from tillscope.operators.slicing import star_slice
+    fact = _fact(spark, [(1, 1, _day(1), 30), (2, 2, _day(2), 70), (3, 3, _day(3), 5)]).withColumn(
+        "product_id", F.col("basket_id"))
+    catalog = products(spark, [dict(product_id=1, commodity_desc="X", department="A"),
+                               dict(product_id=2, commodity_desc="X", department="B")])
+    trans = transactions(spark, [dict(day=1), dict(day=40)])
+    sliced = star_slice(fact, [(catalog, "product_id"), (dimensions.dim_calendar(trans), "date")],
+                        by=["department", "day_name"], where={"department": lambda c: c.isin("A", "B")})
+    got = sorted((r.basket_id, r.department, r.day_name) for r in sliced.collect())
+    assert got == [(1, "A", "Monday"), (2, "B", "Tuesday")]
+    with pytest.raises(ValueError):
+        star_slice(fact, [(catalog, "product_id")], by=["no_such_column"])

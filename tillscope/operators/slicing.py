@@ -10,11 +10,41 @@ handling instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.functions.columns import MONEY_SUM, div0
 
 
+def star_slice(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], by: Sequence[str] = (),
+               where: dict[str, Callable[[Column], Column]] | None = None) -> DataFrame:
+    """Restrict ``fact`` by predicates on dimension attributes and label it
+    with the ``by`` attributes.
+
+    ``dimensions`` pairs each dimension with its key in the fact (one row per
+    key). ``where`` maps an attribute to a predicate on it; the qualifying keys
+    of each dimension filter the fact through a semi join, and each ``by``
+    attribute is attached through a left join (NULL for keys missing from the
+    dimension). Spark chooses each join from the tables' sizes.
+    """
+    where = dict(where or {})
+    out = fact
+    for dim, key in dimensions:
+        attrs = [c for c in dim.columns if c != key]
+        preds = [pred(F.col(c)) for c, pred in where.items() if c in attrs]
+        if preds:
+            out = out.join(dim.where(reduce(lambda a, b: a & b, preds)).select(key), key, "left_semi")
+        labels = [c for c in by if c in attrs]
+        if labels:
+            out = out.join(dim.select(key, *labels), key, "left")
+    missing = [c for c in [*by, *where] if c not in out.columns]
+    if missing:
+        raise ValueError(f"no dimension has the attributes {missing}")
+    return out
+
+
 def household_baskets(fact: DataFrame) -> DataFrame:
     """One row per (household, basket): its sales and line count."""
     return fact.groupBy("household_key", "basket_id").agg(F.sum("sales_value").alias("s"),
