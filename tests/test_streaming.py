@@ -86,3 +86,16 @@ def test_month_append_equals_full_rebuild_and_reruns_cleanly(spark, data_root, s
     snapshots.append_month(spark, fact, path, dt.date(first.year + (first.month + 2) // 12,
                                                       (first.month + 2) % 12 + 1, 1), first)
     assert diff(snapshots.read_snapshots(spark, path).collect(), full.collect(), full.columns) is None
+
+
+def test_versioned_table_upserts_and_replays(spark, scratch):
+    from tillscope.streaming.tables import VersionedTable
+    table = VersionedTable(spark, f"{scratch}/state", ["k"], buckets=4)
+    def rows(data):
+        return spark.createDataFrame(data, "k long, v long")
+    table.upsert(rows([(i, 0) for i in range(20)]), 0)
+    table.upsert(rows([(1, 1), (2, 1), (25, 1)]), 1)
+    table.upsert(rows([(1, 1), (2, 1), (25, 1)]), 1)
+    table.upsert(rows([(2, 2)]), 2)
+    got = {r.k: r.v for r in table.latest().collect()}
+    assert got == {**{i: 0 for i in range(20)}, 1: 1, 2: 2, 25: 1}

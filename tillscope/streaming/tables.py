@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tillscope.sources.schemas import RAW_SCHEMAS
 
 VERSION = "version"
+BUCKET = "bucket"
 
 
 def raw_stream(spark: SparkSession, source_dir: str, name: str, glob: str | None = None,
@@ -31,16 +32,20 @@ def run_to_end(writer, name: str):
 
 
 class VersionedTable:
-    """A keyed table maintained by upserts, one full version per micro-batch.
+    """A keyed table maintained by upserts, versioned per micro-batch.
 
-    ``upsert(rows, batch_id)`` replaces the rows of the keys in ``rows`` and
-    writes the result as version ``batch_id``. Rewriting a version is
-    idempotent, so a micro-batch replayed after a restart changes nothing;
-    readers see the newest complete version.
+    Rows live in ``buckets`` hash buckets of the key. ``upsert(rows, batch_id)``
+    rewrites only the buckets that ``rows`` touch: each gets a new version
+    ``batch_id`` holding its previous newest version with the upserted keys
+    replaced. Rewriting a version is idempotent, so a micro-batch replayed after
+    a restart changes nothing; readers take each bucket's newest version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str]):
-        self.spark, self.path, self.keys = spark, path, keys
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
+        self.spark, self.path, self.keys, self.buckets = spark, path, keys, buckets
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
 
     def _all(self) -> DataFrame | None:
         try:
@@ -48,24 +53,26 @@ class VersionedTable:
         except AnalysisException:
             return None
 
-    def _latest_before(self, batch_id: int | None) -> DataFrame | None:
-        table = self._all()
-        if table is None:
-            return None
-        if batch_id is not None:
-            table = table.where(F.col(VERSION) < batch_id)
-        latest = table.agg(F.max(VERSION)).first()[0]
-        if latest is None:
-            return None
-        return table.where(F.col(VERSION) == latest).drop(VERSION)
+    @staticmethod
+    def _newest(table: DataFrame) -> DataFrame:
+        newest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
+        return table.join(newest, [BUCKET, VERSION], "left_semi")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        previous = self._latest_before(batch_id)
-        merged = rows if previous is None else (
-            previous.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows))
+        rows = rows.withColumn(BUCKET, self._bucket())
+        touched = rows.select(BUCKET).distinct()
+        table = self._all()
+        merged = rows
+        if table is not None:
+            previous = self._newest(table.where(F.col(VERSION) < batch_id)
+                                    .join(touched, BUCKET, "left_semi")).drop(VERSION)
+            merged = previous.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
         (merged.withColumn(VERSION, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(VERSION).parquet(self.path))
+         .partitionBy(BUCKET, VERSION).parquet(self.path))
 
     def latest(self) -> DataFrame | None:
-        return self._latest_before(None)
+        table = self._all()
+        if table is None:
+            return None
+        return self._newest(table).drop(BUCKET, VERSION)
