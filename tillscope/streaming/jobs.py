@@ -95,8 +95,9 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, work_dir: str, cata
              .dropDuplicates(["date", "kind", "id"]))
     distinct = pairs.groupBy("date").agg(F.count_if(F.col("kind") == "b").alias("baskets"),
                                          F.count_if(F.col("kind") == "h").alias("households"))
-    totals_table = VersionedTable(spark, f"{work_dir}/daily_totals", ["date"])
-    distinct_table = VersionedTable(spark, f"{work_dir}/daily_distinct", ["date"])
+    # One row per calendar day: a few buckets are plenty.
+    totals_table = VersionedTable(spark, f"{work_dir}/daily_totals", ["date"], buckets=8)
+    distinct_table = VersionedTable(spark, f"{work_dir}/daily_distinct", ["date"], buckets=8)
     for name, stream, table in (("daily_totals", totals, totals_table),
                                 ("daily_distinct", distinct, distinct_table)):
         writer = (stream.writeStream.outputMode("update")

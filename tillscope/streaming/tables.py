@@ -67,7 +67,8 @@ class VersionedTable:
             previous = self._newest(table.where(F.col(VERSION) < batch_id)
                                     .join(touched, BUCKET, "left_semi")).drop(VERSION)
             merged = previous.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        (merged.withColumn(VERSION, F.lit(batch_id).cast("long"))
+        # One writer per bucket: each touched bucket becomes one file per version.
+        (merged.withColumn(VERSION, F.lit(batch_id).cast("long")).repartition(self.buckets, BUCKET)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET, VERSION).parquet(self.path))
 
