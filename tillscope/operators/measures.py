@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.functions.columns import MONEY_SUM, div0, year_month, zero_money
+from tillscope.functions.columns import MONEY_SUM, div0, lifecycle_status, year_month, zero_money
 
 # Catalogs up to this many products are broadcast to line-level joins (a few
 # tens of MB of ids and names); larger ones are met only at product grain.
@@ -79,18 +79,20 @@ def at_risk_members(current: DataFrame, status: str = "At-Risk") -> DataFrame:
     return current.where(F.col("current_status") == status).select("household_key")
 
 
-def at_risk_headline(fact: DataFrame, current: DataFrame, as_of: Column,
-                     cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+def at_risk_headline(fact: DataFrame, as_of: Column, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Households now at risk and their sales in the window ending on ``as_of``.
 
-    Sales are summed per household before the join with the at-risk set, so the
-    join sees one row per household however many lines a household has.
+    One household aggregate carries both the last purchase (for the current
+    status, measured to the latest fact date) and the window sales, so the fact
+    is read once; the at-risk filter then runs over one row per household.
     """
-    per_hh = (fact.where(ltm_filter(as_of, cfg)).groupBy("household_key")
-              .agg(F.sum("sales_value").alias("sales")))
-    at_risk_sales = per_hh.join(at_risk_members(current), "household_key").agg(F.sum("sales"))
-    return current.agg(F.count_if(F.col("current_status") == "At-Risk").alias("at_risk_households")).select(
-        "at_risk_households", zero_money(at_risk_sales.scalar()).alias("at_risk_sales_ltm"))
+    per_hh = fact.groupBy("household_key").agg(
+        F.max("date").alias("last_purchase_date"),
+        F.sum(F.when(ltm_filter(as_of, cfg), F.col("sales_value"))).alias("ltm_sales"))
+    latest = per_hh.agg(F.max("last_purchase_date")).scalar()
+    at_risk = lifecycle_status(F.datediff(latest, F.col("last_purchase_date")), cfg) == "At-Risk"
+    return per_hh.agg(F.count_if(at_risk).alias("at_risk_households"),
+                      zero_money(F.sum(F.when(at_risk, F.col("ltm_sales")))).alias("at_risk_sales_ltm"))
 
 
 def at_risk_sales_by_department(fact: DataFrame, product: DataFrame, current: DataFrame, as_of: Column,

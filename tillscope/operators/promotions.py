@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillscope.functions.columns import div0
+from tillscope.functions.distributed import checkpointed
 from tillscope.operators.measures import by_department
 
 PSW = ["product_id", "store_id", "week_no"]
@@ -42,7 +43,12 @@ def promo_lift_matrix(fact: DataFrame, causal: DataFrame) -> DataFrame:
 
 
 def promo_synergy(matrix: DataFrame) -> DataFrame:
-    """Combined lift of display with mailer minus the sum of each alone."""
+    """Combined lift of display with mailer minus the sum of each alone.
+
+    The matrix (one row per code pair) is materialised once, since the result
+    reads it three times.
+    """
+    matrix = checkpointed(matrix)
     both = matrix.where((F.col("display") != "0") & (F.col("mailer") != "0")).select(
         "display", "mailer", F.col("lift").alias("combined_lift"))
     display_only = matrix.where(F.col("mailer") == "0").select("display", F.col("lift").alias("d_lift"))

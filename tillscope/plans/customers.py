@@ -185,7 +185,7 @@ def at_risk_headline(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEF
     """How many households are at risk now and what they spent in the last
     365 days to the last calendar date: the programme's headline figure."""
     star = Star.load(spark, data_dir, cfg=cfg)
-    return measures.at_risk_headline(star.fact, star.current, star.as_of, cfg)
+    return measures.at_risk_headline(star.fact, star.as_of, cfg)
 
 
 AS_OF_SQL = "(SELECT CAST(DATE '2024-01-01' + (max(day) - 1) AS DATE) FROM transaction_data)"
