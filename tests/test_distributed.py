@@ -51,3 +51,24 @@ def test_grouped_quantiles_and_nulls(spark):
     df = spark.createDataFrame(rows, "g string, v double")
     got = {r.g: (r.p_0, r.p_1) for r in exact_quantiles(df, "v", [0.25, 0.5], ["g"]).collect()}
     assert got == {"a": (pytest.approx(1.75), pytest.approx(3.0)), "b": (5.0, 5.0)}
+
+
+@pytest.mark.parametrize("bound", [0, 1000])
+def test_skew_safe_join_matches_a_plain_join(spark, bound):
+    from tillscope.functions.distributed import skew_safe_join
+    # One hot key holds most of the large side.
+    big = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)], "k long, v long")
+    small = spark.createDataFrame([(k, f"label{k}") for k in range(0, 300, 6)], "k long, label string")
+    for how in ("inner", "left"):
+        got = sorted(skew_safe_join(big, small, ["k"], how, max_broadcast_rows=bound, salts=4).collect())
+        want = sorted(big.join(small, ["k"], how).collect())
+        assert got == want
+
+
+def test_salted_paths_of_the_household_joins(spark, data_root):
+    from tillscope.operators import lifecycle, slicing
+    from tillscope.plans.star import Star
+    star = Star.load(spark, f"{data_root}/odd")
+    for build in (lambda b: slicing.kpis_by_household_labels(star.fact, star.households, ["age_desc"], b),
+                  lambda b: lifecycle.at_risk_drillthrough(star.fact, star.current, max_broadcast_rows=b)):
+        assert sorted(build(0).collect(), key=str) == sorted(build(2_000_000).collect(), key=str)

@@ -125,3 +125,26 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     strategy to Spark. Counting stops after ``max_rows + 1`` rows."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
+                   max_broadcast_rows: int = 2_000_000, salts: int = 32,
+                   spread_by: Sequence[str] | None = None) -> DataFrame:
+    """Join a large table to a keyed table where one key may hold a large share
+    of the large side's rows.
+
+    A ``small`` side of at most ``max_broadcast_rows`` rows is broadcast, so
+    the large side is not shuffled at all. Otherwise the join is salted: each
+    large-side row gets one of ``salts`` salt values from a hash of
+    ``spread_by`` (default: all its non-key columns) and the keyed side is
+    repeated once per salt, so a hot key's rows spread over ``salts`` tasks.
+    ``how`` is ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join supports inner and left joins")
+    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return big.join(F.broadcast(small), list(keys), how)
+    spread = list(spread_by or [c for c in big.columns if c not in keys])
+    salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))
+    salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.functions.distributed import bounded_broadcast
+from tillscope.functions.distributed import skew_safe_join
 from tillscope.functions.columns import (MONEY_SUM, dashboard_stage, day_to_date, lifecycle_status,
                                          month_start, zero_money)
 
@@ -119,14 +119,15 @@ def status_trend(snapshots: DataFrame) -> DataFrame:
 
 
 # Households in one status are broadcast to the line-level join up to this many;
-# beyond it the join shuffles on household, with adaptive skew splitting.
+# beyond it the join is salted so a household with many lines spreads out.
 MEMBERS_BROADCAST_ROWS = 2_000_000
 
 
-def at_risk_drillthrough(fact: DataFrame, current: DataFrame, status: str = "At-Risk") -> DataFrame:
+def at_risk_drillthrough(fact: DataFrame, current: DataFrame, status: str = "At-Risk",
+                         max_broadcast_rows: int = MEMBERS_BROADCAST_ROWS) -> DataFrame:
     """Every clean line of the households now in ``status``, with their state."""
     members = current.where(F.col("current_status") == status).select(
         "household_key", "current_lapsed_days", "last_purchase_date")
-    return fact.join(bounded_broadcast(members, MEMBERS_BROADCAST_ROWS), "household_key").select(
+    return skew_safe_join(fact, members, ["household_key"], "inner", max_broadcast_rows).select(
         "household_key", "current_lapsed_days", "last_purchase_date", "basket_id", "date", "product_id",
         "quantity", "sales_value")

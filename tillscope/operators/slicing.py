@@ -3,9 +3,9 @@
 Dashboard cross-filters ask for sales measures by attributes that live on the
 household (demographics, RFM segment, current status). Lines are first reduced
 to one row per household and basket - which keeps sales, line counts and
-basket identity exact - and only those rows meet the household labels. A
-household holding a large share of baskets is split by adaptive skew-join
-handling instead of landing in one task.
+basket identity exact - and only those rows meet the household labels,
+through a broadcast or a salted join, so a household holding a large share of
+baskets never lands in one task.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.functions.columns import MONEY_SUM, div0
+from tillscope.functions.distributed import skew_safe_join
 
 
 def star_slice(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], by: Sequence[str] = (),
@@ -51,14 +52,18 @@ def household_baskets(fact: DataFrame) -> DataFrame:
                                                          F.count(F.lit(1)).alias("n"))
 
 
-def kpis_by_household_labels(fact: DataFrame, labels: DataFrame, by: list[str]) -> DataFrame:
+def kpis_by_household_labels(fact: DataFrame, labels: DataFrame, by: list[str],
+                             max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """Gross sales, lines, distinct baskets, households and average basket value
     per combination of household label columns ``by``.
 
     ``labels`` holds one row per household with the ``by`` columns; households
-    without a label row form a NULL group.
+    without a label row form a NULL group. The basket rows meet the labels
+    through a broadcast or, for many households, a join salted by basket, so a
+    household with a large share of baskets is spread over many tasks.
     """
-    joined = household_baskets(fact).join(labels.select("household_key", *by), "household_key", "left")
+    joined = skew_safe_join(household_baskets(fact), labels.select("household_key", *by), ["household_key"],
+                            "left", max_broadcast_rows, spread_by=["basket_id"])
     return (joined.groupBy(*by)
             .agg(F.sum("s").cast(MONEY_SUM).alias("total_gross_sales"),
                  F.sum("n").alias("total_transactions"),
