@@ -16,7 +16,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY_SUM, zero_money
@@ -30,9 +30,19 @@ def _add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(d.year + m // 12, m % 12 + 1, 1)
 
 
+# Stored layout of the table: the snapshot columns plus the writing step.
+STORED_SCHEMA = T.StructType([
+    T.StructField("household_key", T.LongType()), T.StructField("month_start", T.DateType()),
+    T.StructField("month_end", T.DateType()), T.StructField("monthly_spend", MONEY_SUM),
+    T.StructField("monthly_visits", T.LongType()), T.StructField("rolling_3m_spend", MONEY_SUM),
+    T.StructField("lapsed_days", T.IntegerType()), T.StructField("status", T.StringType()),
+    T.StructField(STEP, T.DateType())])
+
+
 def _existing(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table written so far, read with its declared schema (no inference)."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(STORED_SCHEMA).parquet(path)
     except AnalysisException:
         return None
 
@@ -109,4 +119,4 @@ def build_snapshots_incrementally(spark: SparkSession, fact: DataFrame, path: st
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*SNAPSHOT_COLUMNS)
