@@ -90,8 +90,9 @@ def test_redemption_rate_can_exceed_one(spark):
 
 def test_null_and_none_demographics_become_unknown(spark):
     trans = transactions(spark, [dict(household_key=1), dict(household_key=2), dict(household_key=3)])
+    repeated = (1, "None", None, "x ", "y", "z", "1", "None/Unknown")
     demo = spark.createDataFrame(
-        [(1, "None", None, "x ", "y", "z", "1", "None/Unknown"), (1, "None", None, "x ", "y", "z", "1", "None/Unknown")],
+        [repeated, repeated],
         "household_key long, age_desc string, marital_status_code string, income_desc string, "
         "homeowner_desc string, hh_comp_desc string, household_size_desc string, kid_category_desc string")
     rows = {r.household_key: r for r in dimensions.dim_household(trans, demo).collect()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.operators import cleaning as ops
-from tillscope.plans.common import FACT_SQL_CTES, output_path, with_ctes, write_and_read
+from tillscope.plans.common import FACT_SQL_CTES, default_out_dir, output_path, with_ctes, write_and_read
 from tillscope.sources.sinks import read_table, write_table
 from tillscope.sources.tables import read_raw_tables
 
@@ -20,6 +20,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     integers). The cleaning audit is computed alongside and printed when
     ``verbose``.
     """
+    out_dir = out_dir or default_out_dir(spark, "fact_transactions")
     raw = read_raw_tables(spark, data_dir)
     if verbose:
         print_cleaning_report(ops.cleaning_report(raw.transaction_data, raw.product, cfg))
@@ -62,6 +63,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """Split the raw log into the clean fact and a quarantine of rejected lines,
     each with the first rule it failed; write both and check that together they
     hold every raw line exactly once. Returns the quarantine table."""
+    out_dir = out_dir or default_out_dir(spark, "quarantine_bad_lines")
     raw = read_raw_tables(spark, data_dir)
     fact = write_and_read(ops.clean_transactions(raw.transaction_data, raw.product, cfg), spark, out_dir,
                           "fact_transactions")

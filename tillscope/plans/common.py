@@ -12,6 +12,13 @@ from tillscope.session import work_path
 from tillscope.sources.sinks import read_table, write_table
 
 
+def default_out_dir(spark: SparkSession, job: str) -> str:
+    """Where ``job`` writes its tables when no ``out_dir`` is given: a folder of
+    its own under the session's shared folder, so jobs never replace files
+    another job's result is still reading."""
+    return work_path(spark, "tables", job)
+
+
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """Where a job writes table ``name``: ``out_dir`` or the session's shared folder."""
     base = out_dir.rstrip("/") if out_dir else work_path(spark, "tables")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.operators import intervals as interval_ops, lifecycle as ops, measures, rfm as rfm_ops, slicing
-from tillscope.plans.common import CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES, with_ctes, write_and_read
+from tillscope.plans.common import (CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES, default_out_dir, with_ctes,
+                                    write_and_read)
 from tillscope.plans.star import Star
 
 
@@ -14,6 +15,7 @@ def dim_rfm(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Score every purchasing household by recency, frequency and spend, label
     its segment and stage, and write the RFM table (replacing any earlier)."""
+    out_dir = out_dir or default_out_dir(spark, "dim_rfm")
     return write_and_read(Star.load(spark, data_dir, cfg=cfg).rfm, spark, out_dir, "dim_rfm")
 
 
@@ -135,6 +137,7 @@ GROUP BY w.threshold, w.lo, w.hi"""
 def dim_customer_current(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current lifecycle state per household; written, replacing any earlier."""
+    out_dir = out_dir or default_out_dir(spark, "dim_customer_current")
     return write_and_read(Star.load(spark, data_dir, cfg=cfg).current, spark, out_dir, "dim_customer_current")
 
 
@@ -215,6 +218,7 @@ WHERE c.current_status = 'At-Risk'"""
 def fact_monthly_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Household-by-month history; written, replacing any earlier version."""
+    out_dir = out_dir or default_out_dir(spark, "fact_monthly_snapshots")
     snapshots = ops.fact_monthly_snapshots(Star.load(spark, data_dir, cfg=cfg).fact, cfg)
     return write_and_read(snapshots, spark, out_dir, "fact_monthly_snapshots")
 
