@@ -30,14 +30,15 @@ def household_activity(fact: DataFrame) -> DataFrame:
         F.sum("sales_value").cast(MONEY_SUM).alias("monetary"))
 
 
-def rfm_metrics(fact: DataFrame) -> DataFrame:
-    """Household aggregate plus ``recency_days`` to the latest fact date.
+def rfm_metrics(fact: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """Household aggregate plus ``recency_days`` to ``as_of`` (default: the
+    latest fact date).
 
     Materialised with ``checkpoint`` because the scores read it several times;
     it has one row per household, far smaller than the fact.
     """
     activity = checkpointed(household_activity(fact))
-    latest = activity.agg(F.max("last_purchase_date")).scalar()
+    latest = activity.agg(F.max("last_purchase_date")).scalar() if as_of is None else as_of
     return activity.withColumn("recency_days", F.datediff(latest, F.col("last_purchase_date")).cast("int"))
 
 
@@ -65,9 +66,15 @@ def _finish(scored: DataFrame) -> DataFrame:
         lifecycle_stage(r).alias("lifecycle_stage"))
 
 
-def dim_rfm(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """RFM table with F and M scores from ranks over all households."""
-    metrics = rfm_metrics(fact).withColumn("r_score", recency_score(F.col("recency_days"), cfg))
+def dim_rfm(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG, as_of: Column | None = None) -> DataFrame:
+    """RFM table with F and M scores from ranks over all households.
+
+    With ``as_of`` the table is scored as of that date: only lines up to it
+    count and recency is measured to it.
+    """
+    if as_of is not None:
+        fact = fact.where(F.col("date") <= as_of)
+    metrics = rfm_metrics(fact, as_of).withColumn("r_score", recency_score(F.col("recency_days"), cfg))
     scored = rank_scores(metrics, "household_key", {"frequency": "f_score", "monetary": "m_score"})
     return _finish(scored)
 
@@ -154,3 +161,15 @@ def high_value_lapsing(rfm: DataFrame, min_m: int = 4) -> DataFrame:
     """At-risk and churned households with a top monetary score."""
     return (rfm.where(F.col("lifecycle_stage").isin("At-Risk", "Churned") & (F.col("m_score") >= min_m))
             .select("household_key", "recency_days", "frequency", "monetary", "rfm_segment", "lifecycle_stage"))
+
+
+def segment_migration(fact: DataFrame, lookback_days: int = 90, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Households per (segment ``lookback_days`` before the latest fact date,
+    segment at that date). Households without lines by the earlier date have
+    a NULL earlier segment; both scorings rank all households of their date.
+    """
+    earlier = F.date_sub(fact.agg(F.max("date")).scalar(), lookback_days)
+    now = dim_rfm(fact, cfg).select("household_key", F.col("rfm_segment").alias("to_segment"))
+    before = dim_rfm(fact, cfg, earlier).select("household_key", F.col("rfm_segment").alias("from_segment"))
+    return (now.join(before, "household_key", "left")
+            .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("households")))

@@ -321,3 +321,47 @@ SELECT hh.age_desc, hh.income_desc, CAST(sum(f.sales_value) AS DECIMAL(20,2)) AS
        coalesce(CAST(sum(f.sales_value) AS DOUBLE) / NULLIF(count(DISTINCT f.basket_id), 0), 0) AS average_order_value
 FROM fact f LEFT JOIN hh ON f.household_key = hh.household_key
 GROUP BY hh.age_desc, hh.income_desc"""
+
+
+def segment_migration(spark: SparkSession, data_dir: str, lookback_days: int = 90,
+                      cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Households moving between RFM segments over the last ``lookback_days``:
+    each household's segment scored as of the earlier date against its segment
+    now, for tracking win-back and decline."""
+    return rfm_ops.segment_migration(Star.load(spark, data_dir, cfg=cfg).fact, lookback_days, cfg)
+
+
+def _rfm_as_of_sql(name: str, as_of: str) -> str:
+    """RFM segments scored as of the date expression ``as_of``, as CTEs ``{name}_*``."""
+    return f"""
+{name}_base AS (
+    SELECT household_key, CAST(date_diff('day', max(date), {as_of}) AS INTEGER) AS recency_days,
+           count(DISTINCT basket_id) AS frequency, sum(sales_value) AS monetary
+    FROM fact WHERE date <= {as_of} GROUP BY household_key
+),
+{name}_ranked AS (
+    SELECT *,
+           CASE WHEN recency_days <= 7 THEN 5 WHEN recency_days <= 14 THEN 4 WHEN recency_days <= 30 THEN 3
+                WHEN recency_days <= 60 THEN 2 ELSE 1 END AS r_score,
+           row_number() OVER (ORDER BY frequency, household_key) AS f_rank, count(*) OVER () AS n
+    FROM {name}_base
+),
+{name} AS (
+    SELECT household_key,
+           CASE WHEN r_score = 5 AND f_score = 4 THEN 'Champions'
+                WHEN r_score >= 4 AND f_score >= 3 THEN 'Loyalists'
+                WHEN r_score >= 4 THEN 'Potential Loyal'
+                WHEN r_score = 3 THEN 'At Risk (Intervention)'
+                WHEN r_score = 2 THEN 'Hibernating'
+                ELSE 'Lost' END AS segment
+    FROM (SELECT *, CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * (f_rank - 1) + n - 2) // (n - 1)) END AS f_score
+          FROM {name}_ranked)
+)"""
+
+
+SEGMENT_MIGRATION_SQL = with_ctes(
+    FACT_SQL_CTES, _rfm_as_of_sql("seg_now", "(SELECT max(date) FROM fact)"),
+    _rfm_as_of_sql("seg_before", "CAST((SELECT max(date) FROM fact) - INTERVAL 90 DAY AS DATE)")) + """
+SELECT b.segment AS from_segment, n.segment AS to_segment, count(*) AS households
+FROM seg_now n LEFT JOIN seg_before b ON n.household_key = b.household_key
+GROUP BY b.segment, n.segment"""
