@@ -120,3 +120,13 @@ def test_monetary_sums_to_fact_sales(spark, data_root):
     per_month = snap.groupBy("month_start").count().select("count").distinct().collect()
     assert [r[0] for r in per_month] == [n_hh]
     assert Decimal(total) > 0
+
+
+def test_rfm_history_ends_with_the_current_scores(spark, data_root):
+    from tillscope.plans.star import Star
+    star = Star.load(spark, f"{data_root}/sf0.01")
+    last = star.fact.agg(F.max("date")).first()[0]
+    history = rfm.rfm_history(star.fact).where(F.col("month_end") == F.lit(last)).drop("month_end")
+    if history.count() == 0:
+        pytest.skip("the last clean date is not a month end")
+    assert sorted(history.collect()) == sorted(star.rfm.select(*history.columns).collect())

@@ -75,14 +75,17 @@ def quartile_rank_score(position_before: Column, n: Column) -> Column:
     return F.when(n <= 1, F.lit(1)).otherwise(F.greatest(F.lit(1), raw)).cast("int")
 
 
-def rank_scores(df: DataFrame, key_col: str, value_cols: dict[str, str]) -> DataFrame:
+def rank_scores(df: DataFrame, key_col: str, value_cols: dict[str, str],
+                group_cols: Sequence[str] = ()) -> DataFrame:
     """For each ``value -> score`` pair, score every row 1..4 from its rank among
-    all rows ordered by value ascending, ties by ``key_col`` ascending."""
+    the rows of its group ordered by value ascending, ties by ``key_col``
+    ascending. All groups are ranked in one distributed pass."""
     out = df
+    ids = [*group_cols, key_col]
     for value_col, score_col in value_cols.items():
-        ranked = with_positions(out.select(key_col, value_col), [value_col, key_col])
-        scored = ranked.select(key_col, quartile_rank_score(F.col("_before"), F.col("_n")).alias(score_col))
-        out = out.join(scored, key_col)
+        ranked = with_positions(out.select(*ids, value_col), [value_col, key_col], group_cols=group_cols)
+        scored = ranked.select(*ids, quartile_rank_score(F.col("_before"), F.col("_n")).alias(score_col))
+        out = out.join(scored, ids)
     return out
 
 

@@ -12,7 +12,7 @@ F and M scores come from each household's exact rank among all households
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY_SUM, recency_score
@@ -57,10 +57,10 @@ def lifecycle_stage(r: Column) -> Column:
     return F.when(r >= 4, "Active").when(r == 3, "At-Risk").otherwise("Churned")
 
 
-def _finish(scored: DataFrame) -> DataFrame:
+def _finish(scored: DataFrame, leading: list[str] | None = None) -> DataFrame:
     r, f, m = F.col("r_score"), F.col("f_score"), F.col("m_score")
     return scored.select(
-        "household_key", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
+        "household_key", *(leading or []), "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score",
         F.concat(r.cast("string"), f.cast("string"), m.cast("string")).alias("rfm_score"),
         segment(r, f).alias("rfm_segment"),
         lifecycle_stage(r).alias("lifecycle_stage"))
@@ -130,7 +130,6 @@ def segment_distribution(rfm: DataFrame) -> DataFrame:
 
     The numbering window runs over the grouped result, at most one row per
     segment and stage pair."""
-    from pyspark.sql import Window
     grouped = rfm.groupBy("rfm_segment", "lifecycle_stage").agg(
         F.count(F.lit(1)).alias("households"), F.avg("recency_days").alias("avg_recency_days"))
     order = Window.orderBy("avg_recency_days", "rfm_segment", "lifecycle_stage")
@@ -173,3 +172,38 @@ def segment_migration(fact: DataFrame, lookback_days: int = 90, cfg: RetailConfi
     before = dim_rfm(fact, cfg, earlier).select("household_key", F.col("rfm_segment").alias("from_segment"))
     return (now.join(before, "household_key", "left")
             .groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("households")))
+
+
+def rfm_history(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The RFM table scored as of every month end, from the first to the last
+    month of the fact, for households with a line on or before that month end.
+
+    As of month end ``e``: recency is ``e`` minus the last purchase, frequency
+    the distinct baskets and monetary the sales of lines up to ``e``; F and M
+    are rank scores among that month's households. Lines are reduced to
+    household-month sums and to each basket's first month, accumulated by one
+    window per household (at most one row per month), and all months are
+    ranked in one grouped pass.
+    """
+    month = F.trunc("date", "month")
+    monthly = fact.groupBy("household_key", month.alias("month")).agg(
+        F.sum("sales_value").alias("s"), F.max("date").alias("last_in_month"))
+    new_baskets = (fact.groupBy("household_key", "basket_id").agg(F.min("date").alias("first_date"))
+                   .groupBy("household_key", F.trunc("first_date", "month").alias("month"))
+                   .agg(F.count(F.lit(1)).alias("nb")))
+    last_month = monthly.agg(F.max("month")).scalar()
+    spine = (monthly.groupBy("household_key").agg(F.min("month").alias("first_month"))
+             .select("household_key", F.explode(F.sequence(F.col("first_month"), last_month,
+                                                           F.expr("interval 1 month"))).alias("month")))
+    by_hh = Window.partitionBy("household_key").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    month_end = F.last_day("month")
+    cumulative = (spine.join(monthly, ["household_key", "month"], "left")
+                  .join(new_baskets, ["household_key", "month"], "left")
+                  .select("household_key", month_end.alias("month_end"),
+                          F.datediff(month_end, F.max("last_in_month").over(by_hh)).cast("int").alias("recency_days"),
+                          F.sum(F.coalesce(F.col("nb"), F.lit(0))).over(by_hh).cast("long").alias("frequency"),
+                          F.sum(F.coalesce(F.col("s"), F.lit(0))).over(by_hh).cast(MONEY_SUM).alias("monetary")))
+    metrics = checkpointed(cumulative).withColumn("r_score", recency_score(F.col("recency_days"), cfg))
+    scored = rank_scores(metrics, "household_key", {"frequency": "f_score", "monetary": "m_score"},
+                         group_cols=["month_end"])
+    return _finish(scored, ["month_end"])

@@ -365,3 +365,60 @@ SEGMENT_MIGRATION_SQL = with_ctes(
 SELECT b.segment AS from_segment, n.segment AS to_segment, count(*) AS households
 FROM seg_now n LEFT JOIN seg_before b ON n.household_key = b.household_key
 GROUP BY b.segment, n.segment"""
+
+
+def rfm_history(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The RFM table scored as of every month end: how each household's
+    recency, frequency, spend, segment and stage evolved, month by month."""
+    return rfm_ops.rfm_history(Star.load(spark, data_dir, cfg=cfg).fact, cfg)
+
+
+RFM_HISTORY_SQL = with_ctes(FACT_SQL_CTES) + """,
+monthly AS (SELECT household_key, CAST(date_trunc('month', date) AS DATE) AS month, sum(sales_value) AS s,
+                   max(date) AS last_in_month
+            FROM fact GROUP BY 1, 2),
+first_seen AS (SELECT household_key, CAST(date_trunc('month', min(date)) AS DATE) AS month
+               FROM fact GROUP BY household_key, basket_id),
+new_baskets AS (SELECT household_key, month, count(*) AS nb FROM first_seen GROUP BY 1, 2),
+months AS (SELECT CAST(m AS DATE) AS month
+           FROM range((SELECT min(month) FROM monthly), (SELECT max(month) FROM monthly) + INTERVAL 1 MONTH,
+                      INTERVAL 1 MONTH) r(m)),
+spine AS (SELECT h.household_key, mo.month
+          FROM (SELECT household_key, min(month) AS first_month FROM monthly GROUP BY 1) h
+          JOIN months mo ON mo.month >= h.first_month),
+cum AS (
+    SELECT s.household_key, CAST(last_day(s.month) AS DATE) AS month_end,
+           CAST(date_diff('day', max(m.last_in_month) OVER w, last_day(s.month)) AS INTEGER) AS recency_days,
+           CAST(sum(coalesce(n.nb, 0)) OVER w AS BIGINT) AS frequency,
+           CAST(sum(coalesce(m.s, 0)) OVER w AS DECIMAL(20,2)) AS monetary
+    FROM spine s
+    LEFT JOIN monthly m ON s.household_key = m.household_key AND s.month = m.month
+    LEFT JOIN new_baskets n ON s.household_key = n.household_key AND s.month = n.month
+    WINDOW w AS (PARTITION BY s.household_key ORDER BY s.month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+ranked AS (
+    SELECT *,
+           CASE WHEN recency_days <= 7 THEN 5 WHEN recency_days <= 14 THEN 4 WHEN recency_days <= 30 THEN 3
+                WHEN recency_days <= 60 THEN 2 ELSE 1 END AS r_score,
+           row_number() OVER (PARTITION BY month_end ORDER BY frequency, household_key) AS f_rank,
+           row_number() OVER (PARTITION BY month_end ORDER BY monetary, household_key) AS m_rank,
+           count(*) OVER (PARTITION BY month_end) AS n
+    FROM cum
+),
+scored AS (
+    SELECT household_key, month_end, recency_days, frequency, monetary, r_score,
+           CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * (f_rank - 1) + n - 2) // (n - 1)) END AS INTEGER)
+               AS f_score,
+           CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * (m_rank - 1) + n - 2) // (n - 1)) END AS INTEGER)
+               AS m_score
+    FROM ranked
+)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
+       CASE WHEN r_score = 5 AND f_score = 4 THEN 'Champions'
+            WHEN r_score >= 4 AND f_score >= 3 THEN 'Loyalists'
+            WHEN r_score >= 4 THEN 'Potential Loyal'
+            WHEN r_score = 3 THEN 'At Risk (Intervention)'
+            WHEN r_score = 2 THEN 'Hibernating'
+            ELSE 'Lost' END AS rfm_segment,
+       CASE WHEN r_score >= 4 THEN 'Active' WHEN r_score = 3 THEN 'At-Risk' ELSE 'Churned' END AS lifecycle_stage
+FROM scored"""
