@@ -12,13 +12,13 @@ from tillscope.sources.tables import read_raw_tables
 
 
 def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      cfg: RetailConfig = DEFAULT_CONFIG, verbose: bool = False) -> DataFrame:
+                      cfg: RetailConfig = DEFAULT_CONFIG, verbose: bool = True) -> DataFrame:
     """Clean the raw log into the transaction fact and write it, replacing any
     earlier version; returns the written fact.
 
     The raw log and catalog are read with their declared schemas (ids as 64-bit
-    integers). The cleaning audit is computed alongside and printed when
-    ``verbose``.
+    integers). The cleaning audit (rows in, removed per rule, rows out, revenue
+    kept) is printed unless ``verbose`` is off.
     """
     out_dir = out_dir or default_out_dir(spark, "fact_transactions")
     raw = read_raw_tables(spark, data_dir)
