@@ -82,10 +82,11 @@ def _lift(post: Column, pre: Column) -> Column:
     return div0(post - pre, pre)
 
 
-def _cohort_sums(pre_post: DataFrame, group_cols: list[str]) -> DataFrame:
+def _cohort_sums(pre_post: DataFrame, group_cols: list[str], extra: list[Column] | None = None) -> DataFrame:
     t = F.col("cohort") == "treatment"
     c = F.col("cohort") == "control"
     return pre_post.groupBy(*group_cols).agg(
+        *(extra or []),
         zero_money(F.sum(F.when(t, F.col("pre_sales")))).alias("t_pre"),
         zero_money(F.sum(F.when(t, F.col("post_sales")))).alias("t_post"),
         zero_money(F.sum(F.when(c, F.col("pre_sales")))).alias("c_pre"),
@@ -163,3 +164,27 @@ def campaign_scorecard(campaigns: DataFrame, campaign_table: DataFrame, redempti
         F.coalesce(F.col("treatment_households"), zero).alias("treatment_households"),
         F.coalesce(F.col("control_households"), zero).alias("control_households"),
         "net_lift", "is_cannibalizing")
+
+
+def campaign_response_by_segment(pre_post: DataFrame, campaigns: DataFrame, history: DataFrame) -> DataFrame:
+    """Cohort response per campaign and RFM segment at the campaign's start.
+
+    Each cohort member takes its segment from the RFM history at the last month
+    end before the campaign starts (NULL when it had no purchase by then). Per
+    (campaign, segment): treatment and control households, the response rate
+    (treatment share of the cohort) and the redeemer, control and net lift
+    rates from pooled pre/post sales. All inputs are household or campaign
+    grain, so the joins are bounded per household.
+    """
+    anchor = campaigns.select("campaign", F.last_day(F.add_months("start_date", -1)).alias("month_end"))
+    labels = history.select("household_key", "month_end", "rfm_segment")
+    labelled = (pre_post.join(anchor, "campaign")
+                .join(labels, ["household_key", "month_end"], "left"))
+    t = F.col("cohort") == "treatment"
+    sums = _cohort_sums(labelled, ["campaign", "rfm_segment"],
+                        [F.count_if(t).alias("treatment_households"), F.count_if(~t).alias("control_households")])
+    return (_rate_lifts(sums)
+            .select("campaign", "rfm_segment", "treatment_households", "control_households",
+                    div0(F.col("treatment_households"),
+                         F.col("treatment_households") + F.col("control_households")).alias("response_rate"),
+                    "redeemer_lift", "control_lift", "net_lift"))

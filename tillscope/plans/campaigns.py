@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.operators import attribution as ops, measures
+from tillscope.operators import attribution as ops, measures, rfm
 from tillscope.plans.common import CAMPAIGN_SQL_CTES, CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES, with_ctes
+from tillscope.plans.customers import RFM_HISTORY_SQL_CTES
 from tillscope.plans.star import Star
 
 
@@ -217,3 +218,37 @@ SELECT hh.household_key,
 FROM hh LEFT JOIN demo d ON hh.household_key = d.household_key
 LEFT JOIN dim_rfm r ON hh.household_key = r.household_key
 LEFT JOIN dim_customer_current c ON hh.household_key = c.household_key"""
+
+
+def campaign_response_by_segment(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which RFM segments respond to each campaign: cohort sizes, response rate
+    and difference-in-differences lifts per campaign and segment at its start."""
+    star = Star.load(spark, data_dir, cfg=cfg)
+    history = rfm.rfm_history(star.fact, cfg)
+    return ops.campaign_response_by_segment(_pre_post(star), star.campaigns, history)
+
+
+CAMPAIGN_RESPONSE_BY_SEGMENT_SQL = with_ctes(FACT_SQL_CTES, CAMPAIGN_SQL_CTES, COHORT_SQL_CTES,
+                                             RFM_HISTORY_SQL_CTES) + """,
+labelled AS (
+    SELECT p.*, h.rfm_segment
+    FROM pre_post p JOIN dim_campaign d ON p.campaign = d.campaign
+    LEFT JOIN rfm_history h ON h.household_key = p.household_key
+        AND h.month_end = CAST(last_day(d.start_date - INTERVAL 1 MONTH) AS DATE)
+),
+sums AS (
+    SELECT campaign, rfm_segment,
+           count(*) FILTER (WHERE cohort = 'treatment') AS treatment_households,
+           count(*) FILTER (WHERE cohort = 'control') AS control_households,
+           coalesce(sum(pre_sales) FILTER (WHERE cohort = 'treatment'), 0) AS t_pre,
+           coalesce(sum(post_sales) FILTER (WHERE cohort = 'treatment'), 0) AS t_post,
+           coalesce(sum(pre_sales) FILTER (WHERE cohort = 'control'), 0) AS c_pre,
+           coalesce(sum(post_sales) FILTER (WHERE cohort = 'control'), 0) AS c_post
+    FROM labelled GROUP BY campaign, rfm_segment
+)
+SELECT campaign, rfm_segment, treatment_households, control_households,
+       coalesce(treatment_households / NULLIF(treatment_households + control_households, 0), 0) AS response_rate,
+       rl AS redeemer_lift, cl AS control_lift, rl - cl AS net_lift
+FROM (SELECT *, coalesce(CAST(t_post - t_pre AS DOUBLE) / NULLIF(CAST(t_pre AS DOUBLE), 0), 0) AS rl,
+                coalesce(CAST(c_post - c_pre AS DOUBLE) / NULLIF(CAST(c_pre AS DOUBLE), 0), 0) AS cl
+      FROM sums)"""

@@ -373,7 +373,8 @@ def rfm_history(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_
     return rfm_ops.rfm_history(Star.load(spark, data_dir, cfg=cfg).fact, cfg)
 
 
-RFM_HISTORY_SQL = with_ctes(FACT_SQL_CTES) + """,
+# RFM scored as of every month end, as the CTE block ``rfm_history``.
+RFM_HISTORY_SQL_CTES = """
 monthly AS (SELECT household_key, CAST(date_trunc('month', date) AS DATE) AS month, sum(sales_value) AS s,
                    max(date) AS last_in_month
             FROM fact GROUP BY 1, 2),
@@ -412,8 +413,8 @@ scored AS (
            CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, (4 * (m_rank - 1) + n - 2) // (n - 1)) END AS INTEGER)
                AS m_score
     FROM ranked
-)
-SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
+),
+rfm_history AS (SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm_score,
        CASE WHEN r_score = 5 AND f_score = 4 THEN 'Champions'
             WHEN r_score >= 4 AND f_score >= 3 THEN 'Loyalists'
             WHEN r_score >= 4 THEN 'Potential Loyal'
@@ -421,4 +422,7 @@ SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score A
             WHEN r_score = 2 THEN 'Hibernating'
             ELSE 'Lost' END AS rfm_segment,
        CASE WHEN r_score >= 4 THEN 'Active' WHEN r_score = 3 THEN 'At-Risk' ELSE 'Churned' END AS lifecycle_stage
-FROM scored"""
+FROM scored
+)"""
+
+RFM_HISTORY_SQL = with_ctes(FACT_SQL_CTES, RFM_HISTORY_SQL_CTES) + "SELECT * FROM rfm_history"
