@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.functions.columns import MONEY_SUM, div0
 from tillscope.functions.distributed import skew_safe_join
+from tillscope.operators.promotions import promotion_codes, units_per_key
 
 
 def star_slice(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], by: Sequence[str] = (),
@@ -83,3 +84,37 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
                              F.lag("status").over(by_hh).alias("from_status"))
     return (moves.where(F.col("from_status").isNotNull())
             .groupBy("month_start", "from_status", "to_status").agg(F.count(F.lit(1)).alias("households")))
+
+
+def store_performance(fact: DataFrame, current: DataFrame, causal: DataFrame) -> DataFrame:
+    """Per store (lines without a store form a NULL store): sales KPIs, the
+    share of its shoppers now at risk, and the promotional lift of its units.
+
+    Lines are reduced to (store, household, basket) and the household state is
+    joined at (store, household) grain - at most one row per store a household
+    visits; promotion units come from product-store-week sums.
+    """
+    baskets = fact.groupBy("store_id", "household_key", "basket_id").agg(F.sum("sales_value").alias("s"),
+                                                                         F.count(F.lit(1)).alias("n"))
+    shoppers = (baskets.groupBy("store_id", "household_key").agg(F.sum("s").alias("s"), F.sum("n").alias("n"),
+                                                                 F.count(F.lit(1)).alias("b"))
+                .join(current.select("household_key", "current_status"), "household_key", "left"))
+    kpis = shoppers.groupBy("store_id").agg(
+        F.sum("s").cast(MONEY_SUM).alias("total_gross_sales"), F.sum("n").alias("total_transactions"),
+        F.count(F.lit(1)).alias("households"),
+        F.count_if(F.col("current_status") == "At-Risk").alias("at_risk_households"))
+    distinct_baskets = baskets.groupBy("store_id").agg(F.countDistinct("basket_id").alias("total_baskets"))
+    keyed = units_per_key(fact).join(promotion_codes(causal), ["product_id", "store_id", "week_no"], "left")
+    base = (F.col("display") == "0") & (F.col("mailer") == "0")
+    units = keyed.groupBy("store_id").agg(F.coalesce(F.sum("units"), F.lit(0)).alias("total_units"),
+                                          F.coalesce(F.sum(F.when(base, F.col("units"))), F.lit(0)).alias("base"))
+    # One row per store on each side; stores are joined null-safely so lines
+    # without a store keep their own row.
+    out = (kpis.alias("k").join(distinct_baskets.alias("d"), F.col("k.store_id").eqNullSafe(F.col("d.store_id")))
+           .join(units.alias("u"), F.col("k.store_id").eqNullSafe(F.col("u.store_id"))))
+    return out.select(
+        F.col("k.store_id").alias("store_id"), "total_gross_sales", "total_transactions", "total_baskets",
+        "households", div0(F.col("total_gross_sales"), F.col("total_baskets")).alias("average_order_value"),
+        "at_risk_households", div0(F.col("at_risk_households"), F.col("households")).alias("at_risk_share"),
+        F.col("total_units").cast("long").alias("total_units"), F.col("base").cast("long").alias("baseline_units"),
+        div0(F.col("total_units") - F.col("base"), F.col("base")).alias("promotional_lift"))

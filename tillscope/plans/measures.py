@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import year_month
-from tillscope.operators import measures as ops
+from tillscope.operators import measures as ops, slicing
 from tillscope.plans.common import (CALENDAR_SQL_CTES, CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES,
                                     with_ctes)
 from tillscope.plans.customers import AS_OF_SQL
@@ -174,3 +174,38 @@ DAILY_SALES_SQL = with_ctes(FACT_SQL_CTES) + """
 SELECT date, CAST(sum(sales_value) AS DECIMAL(20,2)) AS sales, count(*) AS lines,
        count(DISTINCT basket_id) AS baskets, count(DISTINCT household_key) AS households
 FROM fact GROUP BY date"""
+
+
+def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: gross sales, lines, baskets, shoppers, average basket value,
+    shoppers now at risk and their share, and promotional lift of units."""
+    star = Star.load(spark, data_dir)
+    return slicing.store_performance(star.fact, star.current, star.raw.causal_data)
+
+
+STORE_PERFORMANCE_SQL = with_ctes(FACT_SQL_CTES, CURRENT_SQL_CTES) + """,
+codes AS (
+    SELECT product_id, store_id, week_no, min(display) AS display, min(mailer) AS mailer
+    FROM (SELECT DISTINCT product_id, store_id, week_no, display, mailer FROM causal_data)
+    GROUP BY 1, 2, 3 HAVING count(*) = 1
+),
+units AS (
+    SELECT u.store_id, sum(u.units) AS total_units,
+           coalesce(sum(u.units) FILTER (WHERE c.display = '0' AND c.mailer = '0'), 0) AS base
+    FROM (SELECT product_id, store_id, week_no, coalesce(sum(quantity), 0) AS units FROM fact GROUP BY 1, 2, 3) u
+    LEFT JOIN codes c ON u.product_id = c.product_id AND u.store_id = c.store_id AND u.week_no = c.week_no
+    GROUP BY u.store_id
+),
+kpis AS (
+    SELECT f.store_id, CAST(sum(f.sales_value) AS DECIMAL(20,2)) AS total_gross_sales, count(*) AS total_transactions,
+           count(DISTINCT f.basket_id) AS total_baskets, count(DISTINCT f.household_key) AS households,
+           count(DISTINCT f.household_key) FILTER (WHERE c.current_status = 'At-Risk') AS at_risk_households
+    FROM fact f LEFT JOIN dim_customer_current c ON f.household_key = c.household_key
+    GROUP BY f.store_id
+)
+SELECT k.store_id, total_gross_sales, total_transactions, total_baskets, households,
+       coalesce(CAST(total_gross_sales AS DOUBLE) / NULLIF(total_baskets, 0), 0) AS average_order_value,
+       at_risk_households, coalesce(at_risk_households / NULLIF(households, 0), 0) AS at_risk_share,
+       CAST(total_units AS BIGINT) AS total_units, CAST(base AS BIGINT) AS baseline_units,
+       coalesce(CAST(total_units - base AS DOUBLE) / NULLIF(base, 0), 0) AS promotional_lift
+FROM kpis k JOIN units u ON k.store_id IS NOT DISTINCT FROM u.store_id"""
