@@ -188,3 +188,42 @@ def campaign_response_by_segment(pre_post: DataFrame, campaigns: DataFrame, hist
                     div0(F.col("treatment_households"),
                          F.col("treatment_households") + F.col("control_households")).alias("response_rate"),
                     "redeemer_lift", "control_lift", "net_lift"))
+
+
+def coupon_product_uplift(cohorts: DataFrame, campaigns: DataFrame, coupon: DataFrame, fact: DataFrame,
+                          cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Whether coupons move their own products: per campaign, its treatment
+    households' sales of the campaign's couponed products and of all other
+    products in the windows before and after it, and the lift of each.
+
+    Sales are summed per household, day and product; each treatment member is
+    expanded into its window days and joined on (household, day); the
+    campaign's coupon products (a distinct catalog-sized list) then mark each
+    product as couponed or not.
+    """
+    w = cfg.campaign_window_days
+    members = cohorts.where(F.col("cohort") == "treatment").select("campaign", "household_key")
+    days = (members.join(campaigns.select("campaign", "start_day", "end_day"), "campaign")
+            .select("campaign", "household_key", "start_day", "end_day",
+                    F.explode(F.sequence(F.lit(1), F.lit(w))).alias("k"))
+            .select("campaign", "household_key", F.explode(F.array(
+                F.struct((F.col("start_day") - F.col("k")).alias("day"), F.lit(True).alias("pre")),
+                F.struct((F.col("end_day") + F.col("k")).alias("day"), F.lit(False).alias("pre")))).alias("d"))
+            .select("campaign", "household_key", "d.day", "d.pre"))
+    per_product = fact.groupBy("household_key", "day", "product_id").agg(F.sum("sales_value").alias("s"))
+    couponed = coupon.select("campaign", "product_id").distinct().withColumn("is_coupon", F.lit(True))
+    lines = (days.join(per_product, ["household_key", "day"])
+             .join(couponed, ["campaign", "product_id"], "left"))
+    c = F.coalesce(F.col("is_coupon"), F.lit(False))
+    pre = F.col("pre")
+    sums = lines.groupBy("campaign").agg(
+        F.sum(F.when(c & pre, F.col("s"))).alias("coupon_pre"), F.sum(F.when(c & ~pre, F.col("s"))).alias("coupon_post"),
+        F.sum(F.when(~c & pre, F.col("s"))).alias("other_pre"), F.sum(F.when(~c & ~pre, F.col("s"))).alias("other_post"))
+    counts = members.groupBy("campaign").agg(F.count(F.lit(1)).alias("treatment_households"))
+    out = (campaigns.select("campaign").join(counts, "campaign", "left").join(sums, "campaign", "left")
+           .select("campaign", F.coalesce(F.col("treatment_households"), F.lit(0)).cast("long")
+                   .alias("treatment_households"),
+                   *[zero_money(F.col(x)).alias(x) for x in ("coupon_pre", "coupon_post", "other_pre", "other_post")]))
+    return (out.withColumn("coupon_lift", _lift(F.col("coupon_post"), F.col("coupon_pre")))
+            .withColumn("other_lift", _lift(F.col("other_post"), F.col("other_pre")))
+            .withColumn("relative_lift", F.col("coupon_lift") - F.col("other_lift")))

@@ -252,3 +252,43 @@ SELECT campaign, rfm_segment, treatment_households, control_households,
 FROM (SELECT *, coalesce(CAST(t_post - t_pre AS DOUBLE) / NULLIF(CAST(t_pre AS DOUBLE), 0), 0) AS rl,
                 coalesce(CAST(c_post - c_pre AS DOUBLE) / NULLIF(CAST(c_pre AS DOUBLE), 0), 0) AS cl
       FROM sums)"""
+
+
+def coupon_product_uplift(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per campaign: treatment households' sales of its couponed products and of
+    their other products before and after it, and the lift of each."""
+    star = Star.load(spark, data_dir, cfg=cfg)
+    return ops.coupon_product_uplift(_cohorts(star), star.campaigns, star.raw.coupon, star.fact, cfg)
+
+
+COUPON_PRODUCT_UPLIFT_SQL = with_ctes(FACT_SQL_CTES, CAMPAIGN_SQL_CTES, COHORT_SQL_CTES) + """,
+members AS (SELECT campaign, household_key FROM cohorts WHERE cohort = 'treatment'),
+couponed AS (SELECT DISTINCT campaign, product_id FROM coupon),
+lines AS (
+    SELECT m.campaign, f.sales_value, f.day < c.start_day AS pre, cp.product_id IS NOT NULL AS is_coupon
+    FROM members m JOIN campaign_desc c ON m.campaign = c.campaign
+    JOIN fact f ON f.household_key = m.household_key
+         AND (f.day BETWEEN c.start_day - 30 AND c.start_day - 1 OR f.day BETWEEN c.end_day + 1 AND c.end_day + 30)
+    LEFT JOIN couponed cp ON cp.campaign = m.campaign AND cp.product_id = f.product_id
+),
+sums AS (
+    SELECT campaign,
+           sum(sales_value) FILTER (WHERE is_coupon AND pre) AS coupon_pre,
+           sum(sales_value) FILTER (WHERE is_coupon AND NOT pre) AS coupon_post,
+           sum(sales_value) FILTER (WHERE NOT is_coupon AND pre) AS other_pre,
+           sum(sales_value) FILTER (WHERE NOT is_coupon AND NOT pre) AS other_post
+    FROM lines GROUP BY campaign
+),
+base AS (
+    SELECT c.campaign, (SELECT count(*) FROM members m WHERE m.campaign = c.campaign) AS treatment_households,
+           CAST(coalesce(s.coupon_pre, 0) AS DECIMAL(20,2)) AS coupon_pre,
+           CAST(coalesce(s.coupon_post, 0) AS DECIMAL(20,2)) AS coupon_post,
+           CAST(coalesce(s.other_pre, 0) AS DECIMAL(20,2)) AS other_pre,
+           CAST(coalesce(s.other_post, 0) AS DECIMAL(20,2)) AS other_post
+    FROM campaign_desc c LEFT JOIN sums s ON s.campaign = c.campaign
+)
+SELECT campaign, treatment_households, coupon_pre, coupon_post, other_pre, other_post,
+       cl AS coupon_lift, ol AS other_lift, cl - ol AS relative_lift
+FROM (SELECT *, coalesce(CAST(coupon_post - coupon_pre AS DOUBLE) / NULLIF(CAST(coupon_pre AS DOUBLE), 0), 0) AS cl,
+                coalesce(CAST(other_post - other_pre AS DOUBLE) / NULLIF(CAST(other_pre AS DOUBLE), 0), 0) AS ol
+      FROM base)"""
