@@ -187,17 +187,19 @@ def _sketch(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(least, columns=["first", "second"])
 
 
-def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> tuple[dict, list[float]]:
-    """Voters and classifier weights learned from texts labelled 1 (toxic) or 0.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                 label_col: str = "toxic") -> tuple[dict, list[float]]:
+    """Voters and classifier weights learned from documents labelled 1 (toxic) or 0.
 
-    At most ``SAMPLE_TEXTS`` rows are used, chosen by a hash, and few of each group of copies,
+    At most ``SAMPLE_TEXTS`` labels are used, chosen by a hash, and few of each group of copies,
     whose common words would pass for marks; the driver receives candidate words, votes and
     signals, no texts. Without toxic or without clean labels every score is 0.5.
     """
-    checkpoint_root(labelled.sparkSession)
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
-    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(SAMPLE_TEXTS).repartition("text")
-    sample = drawn.withColumn("sketch", F.pandas_udf(_sketch, "first long, second long")("text")).select("text", "label", "sketch.*") \
+    checkpoint_root(docs.sparkSession)
+    drawn = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label")) \
+        .orderBy(F.xxhash64(id_col), "label").limit(SAMPLE_TEXTS)  # few enough to be sent everywhere
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(drawn), id_col)
+    sample = texts.repartition(id_col).withColumn("sketch", F.pandas_udf(_sketch, "first long, second long")("text")).select("text", "label", "sketch.*") \
         .dropDuplicates(["label", "first"]).dropDuplicates(["label", "second"]).select("text", "label").checkpoint()
     voters = find_voters(sample.where("label = 1").select("text"), sample.where("label = 0").select("text"))
     totals = {row.label: row.n for row in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -244,7 +246,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def learned_from(spark: SparkSession, data_dir: str, docs: DataFrame) -> tuple[dict, list[float]]:
     """The model that the labels of all documents outside the held-out quarter give."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(~held_out()).select("doc_id", "toxic")
-    return fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return fit_toxicity(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
