@@ -60,7 +60,7 @@ def test_skew_safe_join_matches_a_plain_join(spark, bound):
     big = spark.createDataFrame([(1 if i % 3 else i, i) for i in range(300)], "k long, v long")
     small = spark.createDataFrame([(k, f"label{k}") for k in range(0, 300, 6)], "k long, label string")
     for how in ("inner", "left"):
-        got = sorted(skew_safe_join(big, small, ["k"], how, max_broadcast_rows=bound, salts=4).collect())
+        got = sorted(skew_safe_join(big, small, ["k"], how, max_broadcast_bytes=bound, salts=4).collect())
         want = sorted(big.join(small, ["k"], how).collect())
         assert got == want
 
@@ -70,5 +70,5 @@ def test_salted_paths_of_the_household_joins(spark, data_root):
     from tillscope.plans.star import Star
     star = Star.load(spark, f"{data_root}/odd")
     for build in (lambda b: slicing.kpis_by_household_labels(star.fact, star.households, ["age_desc"], b),
-                  lambda b: lifecycle.at_risk_drillthrough(star.fact, star.current, max_broadcast_rows=b)):
+                  lambda b: lifecycle.at_risk_drillthrough(star.fact, star.current, max_broadcast_bytes=b)):
         assert sorted(build(0).collect(), key=str) == sorted(build(2_000_000).collect(), key=str)

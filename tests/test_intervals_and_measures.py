@@ -109,15 +109,14 @@ def test_campaign_labels_are_exact(spark):
     assert got == {1: ("Personalized", 10), 2: (None, 4), 3: ("Mass", 0)}
 
 
-@pytest.mark.parametrize("bound", [0, 1_000_000])
-def test_department_measures_agree_for_small_and_large_catalogs(spark, data_root, bound):
+def test_department_measures_agree_for_small_and_large_catalogs(spark, data_root, monkeypatch):
     from tillscope.plans.star import Star
     star = Star.load(spark, f"{data_root}/odd")
-    seg = measures.segment_sales_contribution(star.fact, star.raw.product, star.rfm, catalog_broadcast_rows=bound)
-    risk = measures.at_risk_sales_by_department(star.fact, star.raw.product, star.current, star.as_of,
-                                                catalog_broadcast_rows=bound)
     seg_ref = measures.segment_sales_contribution(star.fact, star.raw.product, star.rfm)
     risk_ref = measures.at_risk_sales_by_department(star.fact, star.raw.product, star.current, star.as_of)
+    monkeypatch.setattr(measures, "bounded_broadcast", lambda df: df)  # as for a catalog beyond the bound
+    seg = measures.segment_sales_contribution(star.fact, star.raw.product, star.rfm)
+    risk = measures.at_risk_sales_by_department(star.fact, star.raw.product, star.current, star.as_of)
     assert sorted(seg.collect(), key=str) == sorted(seg_ref.collect(), key=str)
     assert sorted(risk.collect(), key=str) == sorted(risk_ref.collect(), key=str)
 

@@ -3,6 +3,7 @@ tables that keeps blanks, the text 'None' and NULLs apart."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F, types as T
 
 from compare import diff
@@ -33,3 +34,24 @@ def test_narrow_id_columns_are_widened(spark, scratch):
     df = read_raw_table(spark, scratch, "coupon_redempt")
     assert isinstance(df.schema["coupon_upc"].dataType, T.LongType)
     assert df.select(F.sum("coupon_upc")).first()[0] == 3
+
+
+def test_csv_columns_are_matched_by_name(spark, scratch):
+    with open(f"{scratch}/coupon_redempt.csv", "w") as file:
+        file.write("DAY,household_key,CAMPAIGN,coupon_upc\n421,1,NA,5\n,2,3,6\n")
+    got = [tuple(r) for r in read_raw_table(spark, scratch, "coupon_redempt").orderBy("household_key").collect()]
+    assert got == [(1, 421, 5, None), (2, None, 6, 3)]
+
+
+def test_csv_keeps_text_exactly(spark, scratch):
+    rows = [(1, "None", "NA", " x ", 'a "b", c', "", None, "ä\\")]
+    schema = "household_key long, age_desc string, marital_status_code string, income_desc string, homeowner_desc string, " \
+             "hh_comp_desc string, household_size_desc string, kid_category_desc string"
+    write_table(spark.createDataFrame(rows, schema), f"{scratch}/hh_demographic.csv", fmt="csv")
+    assert [tuple(r) for r in read_raw_table(spark, scratch, "hh_demographic", "csv").collect()] == rows
+
+
+def test_missing_column_is_named(spark, scratch):
+    spark.createDataFrame([(1, 2)], "coupon_upc long, product_id long").write.parquet(f"{scratch}/coupon.parquet")
+    with pytest.raises(ValueError, match="coupon lacks the column.* campaign"):
+        read_raw_table(spark, scratch, "coupon")

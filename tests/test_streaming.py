@@ -90,7 +90,7 @@ def test_month_append_equals_full_rebuild_and_reruns_cleanly(spark, data_root, s
 
 def test_versioned_table_upserts_and_replays(spark, scratch):
     from tillscope.streaming.tables import VersionedTable
-    table = VersionedTable(spark, f"{scratch}/state", ["k"], buckets=4)
+    table = VersionedTable(spark, f"{scratch}/state", ["k"], compact_every=2)
     def rows(data):
         return spark.createDataFrame(data, "k long, v long")
     table.upsert(rows([(i, 0) for i in range(20)]), 0)
@@ -99,3 +99,17 @@ def test_versioned_table_upserts_and_replays(spark, scratch):
     table.upsert(rows([(2, 2)]), 2)
     got = {r.k: r.v for r in table.latest().collect()}
     assert got == {**{i: 0 for i in range(20)}, 1: 1, 2: 2, 25: 1}
+    # Each batch wrote only what it brought, and a replayed one nothing more.
+    written = {r.version: r["count"] for r in spark.read.parquet(f"{scratch}/state/changes").groupBy("version").count().collect()}
+    assert written == {0: 20, 1: 3, 2: 1}
+
+
+def test_month_append_keeps_very_long_lapses(spark, scratch):
+    # A household that comes back once after 999 days is dated from its last purchase, not taken for new.
+    lines = [(1, 1, dt.date(2021, 1, 5)), (2, 2, dt.date(2023, 10, 1)), (1, 3, dt.date(2023, 10, 31))]
+    fact = spark.createDataFrame([(h, b, d) for h, b, d in lines + [(3, 9, dt.date(2021, 1, 4))]],
+                                 "household_key long, basket_id long, date date").withColumn("sales_value", F.lit(2).cast("decimal(10,2)"))
+    built = snapshots.build_snapshots_incrementally(spark, fact, f"{scratch}/long").collect()
+    full = lifecycle.fact_monthly_snapshots(fact)
+    assert diff(built, full.collect(), full.columns) is None
+    assert {r.lapsed_days for r in built if r.household_key == 3 and r.month_start >= dt.date(2023, 9, 1)} == {999, 1030}

@@ -11,10 +11,11 @@ import argparse
 import inspect
 import sys
 
-from tillscope.plans import (campaigns, cleaning, customers, incremental, intervals, measures, promotions,
-                             quality, star_tables)
+from tillscope.plans import (campaigns, cleaning, customers, imports, incremental, intervals, measures, promotions,
+                             quality, retention, star_tables)
 
-MODULES = (cleaning, quality, star_tables, customers, intervals, measures, campaigns, promotions, incremental)
+MODULES = (imports, cleaning, quality, star_tables, customers, intervals, retention, measures, campaigns, promotions,
+           incremental)
 
 
 def available_jobs() -> dict:

@@ -123,21 +123,33 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     return out.select(*cols)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave the join
-    strategy to Spark. Counting stops after ``max_rows + 1`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Tables up to this size are sent to every executor.
+BROADCAST_BYTES = 64 * 1024 ** 2
+
+
+def fits_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Whether ``df`` takes at most ``max_bytes``, taking 24 bytes for a text
+    and 8 for any other value. Counting stops beyond that."""
+    row_bytes = 8 + sum({"string": 24}.get(kind, 8) for _, kind in df.dtypes)
+    max_rows = max_bytes // row_bytes
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Broadcast ``df`` when it takes at most ``max_bytes``, else leave the join strategy
+    to Spark, which splits skewed partitions of a shuffled join."""
+    return F.broadcast(df) if fits_broadcast(df, max_bytes) else df
 
 
 def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str = "inner",
-                   max_broadcast_rows: int = 2_000_000, salts: int = 32,
+                   max_broadcast_bytes: int = BROADCAST_BYTES, salts: int = 32,
                    spread_by: Sequence[str] | None = None) -> DataFrame:
     """Join a large table to a keyed table where one key may hold a large share
     of the large side's rows.
 
-    A ``small`` side of at most ``max_broadcast_rows`` rows is broadcast, so
-    the large side is not shuffled at all. Otherwise the join is salted: each
+    ``small`` is materialised once, so that counting it does not run its plan
+    twice. Up to ``max_broadcast_bytes`` it is broadcast, and the large side is
+    not shuffled at all. Otherwise the join is salted: each
     large-side row gets one of ``salts`` salt values from a hash of
     ``spread_by`` (default: all its non-key columns) and the keyed side is
     repeated once per salt, so a hot key's rows spread over ``salts`` tasks.
@@ -145,7 +157,8 @@ def skew_safe_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: s
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports inner and left joins")
-    if small.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    small = checkpointed(small)
+    if fits_broadcast(small, max_broadcast_bytes):
         return big.join(F.broadcast(small), list(keys), how)
     spread = list(spread_by or [c for c in big.columns if c not in keys])
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*spread), F.lit(salts)).cast("int"))

@@ -12,10 +12,11 @@ campaign.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.functions.columns import div0, zero_money
+from tillscope.functions.columns import MONEY_SUM, div0, zero_money
+from tillscope.functions.distributed import skew_safe_join
 
 
 def campaign_cohorts(campaigns: DataFrame, campaign_table: DataFrame, redemptions: DataFrame) -> DataFrame:
@@ -227,3 +228,57 @@ def coupon_product_uplift(cohorts: DataFrame, campaigns: DataFrame, coupon: Data
     return (out.withColumn("coupon_lift", _lift(F.col("coupon_post"), F.col("coupon_pre")))
             .withColumn("other_lift", _lift(F.col("other_post"), F.col("other_pre")))
             .withColumn("relative_lift", F.col("coupon_lift") - F.col("other_lift")))
+
+
+def campaign_effect_significance(pre_post: DataFrame) -> DataFrame:
+    """Mean sales change per treatment household against control households, with its standard
+    error, for campaigns with two of each and complete windows."""
+    change = (F.col("post_sales") - F.col("pre_sales")).cast("double")
+    of = lambda cohort: F.when(F.col("cohort") == cohort, change)
+    sums = pre_post.where("window_complete").groupBy("campaign").agg(*[
+        f(of(cohort)).alias(f"{cohort}_{name}") for cohort in ("treatment", "control")
+        for name, f in (("households", F.count), ("change", F.avg), ("variance", F.var_samp))])
+    error = F.sqrt(F.col("treatment_variance") / F.col("treatment_households")
+                   + F.col("control_variance") / F.col("control_households"))
+    return (sums.where("treatment_households >= 2 and control_households >= 2")
+            .withColumn("effect", F.col("treatment_change") - F.col("control_change")).withColumn("standard_error", error)
+            .withColumn("z_score", F.try_divide("effect", "standard_error"))
+            .select("campaign", "treatment_households", "control_households", "treatment_change", "control_change", "effect",
+                    "standard_error", "z_score", F.coalesce(F.abs("z_score") > 1.96, F.lit(False)).alias("is_significant")))
+
+
+def redeemer_lift_by_start_quarter(campaigns: DataFrame, redemptions: DataFrame, fact: DataFrame,
+                                   cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Redeemers' sales before the first start and after the last end of all campaigns that
+    start in a quarter; a household that redeemed several of them counts once."""
+    quarter = F.concat(F.year("start_date"), F.lit("-Q"), F.quarter("start_date"))
+    placed = campaigns.withColumn("start_quarter", quarter)
+    spans = placed.groupBy("start_quarter").agg(
+        F.count("*").alias("campaigns"), F.min("start_date").alias("first_start"), F.max("end_date").alias("last_end"),
+        F.min("start_day").alias("start_day"), F.max("end_day").alias("end_day"))
+    redeemers = redemptions.join(placed.select("campaign", "start_quarter"), "campaign") \
+        .select("start_quarter", "household_key").distinct()
+    counts = redeemers.groupBy("start_quarter").agg(F.count("*").alias("redeemers"))
+    # A quarter's campaigns are one long campaign for the sales windows.
+    sums = window_sales(redeemers.withColumnRenamed("start_quarter", "campaign"),
+                        spans.withColumnRenamed("campaigns", "n").withColumnRenamed("start_quarter", "campaign"),
+                        fact, ["campaign"], cfg).withColumnRenamed("campaign", "start_quarter")
+    out = spans.join(counts, "start_quarter", "left").join(sums, "start_quarter", "left").select(
+        "start_quarter", "campaigns", "first_start", "last_end", F.coalesce("redeemers", F.lit(0)).cast("long").alias("redeemers"),
+        zero_money("pre_sales").alias("pre_sales"), zero_money("post_sales").alias("post_sales"))
+    return out.withColumn("redeemer_lift", _lift(F.col("post_sales"), F.col("pre_sales")))
+
+
+def win_back_coupons(fact: DataFrame, current: DataFrame, campaigns: DataFrame, coupon: DataFrame, best: int = 3) -> DataFrame:
+    """For each at-risk household, the valid coupons that cover most of its past sales."""
+    latest = current.agg(F.max("last_purchase_date")).scalar()
+    covered = coupon.join(campaigns.where(F.col("end_date") >= latest).select("campaign"), "campaign", "left_semi") \
+        .select("coupon_upc", "product_id").distinct()
+    members = current.where("current_status = 'At-Risk'").select("household_key")
+    bought = skew_safe_join(fact.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("s")),
+                            members, ["household_key"])
+    ranked = Window.partitionBy("household_key").orderBy(F.desc("past_sales"), "coupon_upc")  # at most one row per coupon
+    return (bought.join(covered, "product_id").groupBy("household_key", "coupon_upc")
+            .agg(F.sum("s").cast(MONEY_SUM).alias("past_sales"), F.count("*").alias("products_bought"))
+            .where("past_sales > 0").withColumn("coupon_rank", F.row_number().over(ranked)).where(F.col("coupon_rank") <= best)
+            .select("household_key", "coupon_rank", "coupon_upc", "past_sales", "products_bought"))

@@ -28,11 +28,6 @@ from tillscope.sources.schemas import RAW_TRANSACTION_COLUMNS
 # Reasons, in rule order, recorded for lines the cleaning rejects.
 REASONS = ("fuel_keyword", "unit_price", "quantity_cap", "retail_discount", "after_cutoff")
 
-# Fuel product ids are a small part of a bounded catalog; above this many ids
-# the flag join falls back to a shuffle join.
-FUEL_IDS_BROADCAST_ROWS = 1_000_000
-
-
 def is_fuel(commodity: Column, cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
     return F.coalesce(commodity.rlike("(?i)" + cfg.fuel_pattern), F.lit(False))
 
@@ -45,8 +40,7 @@ def fuel_product_ids(product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) ->
 def with_fuel_flag(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Raw lines plus ``is_fuel``. Only the fuel ids are broadcast (after a size
     check), so the log is read once and never shuffled for the flag."""
-    ids = bounded_broadcast(fuel_product_ids(product, cfg).withColumn("is_fuel", F.lit(True)),
-                            FUEL_IDS_BROADCAST_ROWS)
+    ids = bounded_broadcast(fuel_product_ids(product, cfg).withColumn("is_fuel", F.lit(True)))
     return (trans.join(ids, "product_id", "left")
             .select(*RAW_TRANSACTION_COLUMNS, F.coalesce(F.col("is_fuel"), F.lit(False)).alias("is_fuel")))
 
@@ -111,7 +105,7 @@ def clean_transactions(trans: DataFrame, product: DataFrame, cfg: RetailConfig =
     The cutoff and discount rules are stated on stored columns so Parquet can
     skip row groups; the fuel rule is a broadcast anti join with the fuel ids.
     """
-    fuel_ids = bounded_broadcast(fuel_product_ids(product, cfg), FUEL_IDS_BROADCAST_ROWS)
+    fuel_ids = bounded_broadcast(fuel_product_ids(product, cfg))
     kept = (trans
             .where(F.col("day") <= cfg.cutoff_day)
             .where(F.col("retail_disc") <= 0)

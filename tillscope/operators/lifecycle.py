@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.functions.distributed import skew_safe_join
+from tillscope.functions.distributed import BROADCAST_BYTES, checkpointed, skew_safe_join
 from tillscope.functions.columns import (MONEY_SUM, dashboard_stage, day_to_date, lifecycle_status,
                                          month_start, zero_money)
 
@@ -21,12 +21,11 @@ def last_purchases(fact: DataFrame) -> DataFrame:
 
 
 def dim_customer_current(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Last purchase, days lapsed at the latest fact date and status per household."""
-    last = last_purchases(fact)
-    latest = last.agg(F.max("last_purchase_date")).scalar()
-    lapsed = F.datediff(latest, F.col("last_purchase_date")).cast("int")
-    return last.select("household_key", "last_purchase_date", lapsed.alias("current_lapsed_days"),
-                       lifecycle_status(lapsed, cfg, "Unknown").alias("current_status"))
+    """Last purchase, days lapsed at the latest fact date and status per household.
+
+    The household table is materialised, as it is read for the latest date and
+    for the rows; the fact is read once."""
+    return current_state_from_last(checkpointed(last_purchases(fact)), cfg)
 
 
 def current_state_from_last(last: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -94,7 +93,7 @@ def fact_monthly_snapshots(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG)
     month range (read as scalars), so no cross join is planned; household
     months are then completed by one window per household.
     """
-    monthly = monthly_activity(fact)
+    monthly = checkpointed(monthly_activity(fact))  # read for the range, the households and the rows
     bounds = monthly.agg(F.struct(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))).scalar()
     first, last = bounds.getField("lo"), bounds.getField("hi")
     spine = (monthly.select("household_key").distinct()
@@ -118,16 +117,14 @@ def status_trend(snapshots: DataFrame) -> DataFrame:
     return snapshots.groupBy("month_start", "status").agg(F.count(F.lit(1)).alias("households"))
 
 
-# Households in one status are broadcast to the line-level join up to this many;
-# beyond it the join is salted so a household with many lines spreads out.
-MEMBERS_BROADCAST_ROWS = 2_000_000
-
-
 def at_risk_drillthrough(fact: DataFrame, current: DataFrame, status: str = "At-Risk",
-                         max_broadcast_rows: int = MEMBERS_BROADCAST_ROWS) -> DataFrame:
-    """Every clean line of the households now in ``status``, with their state."""
+                         max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Every clean line of the households now in ``status``, with their state.
+
+    Beyond the broadcast bound the join is salted, so a household with many
+    lines spreads out."""
     members = current.where(F.col("current_status") == status).select(
         "household_key", "current_lapsed_days", "last_purchase_date")
-    return skew_safe_join(fact, members, ["household_key"], "inner", max_broadcast_rows).select(
+    return skew_safe_join(fact, members, ["household_key"], "inner", max_broadcast_bytes).select(
         "household_key", "current_lapsed_days", "last_purchase_date", "basket_id", "date", "product_id",
         "quantity", "sales_value")

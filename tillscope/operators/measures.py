@@ -12,45 +12,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
+from tillscope.functions.distributed import bounded_broadcast, checkpointed
 from tillscope.functions.columns import MONEY_SUM, div0, lifecycle_status, year_month, zero_money
 
-# Catalogs up to this many products are broadcast to line-level joins (a few
-# tens of MB of ids and names); larger ones are met only at product grain.
-CATALOG_BROADCAST_ROWS = 1_000_000
+def household_department_sales(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Sales per (household, department), NULL for products missing from the catalog.
 
-
-def catalog_fits_broadcast(product: DataFrame, max_rows: int = CATALOG_BROADCAST_ROWS) -> bool:
-    """Whether the catalog has at most ``max_rows`` rows (counting stops there)."""
-    return product.limit(max_rows + 1).count() <= max_rows
-
-
-def household_department_sales(fact: DataFrame, product: DataFrame,
-                               max_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
-    """Sales per (household, department) - or, for a catalog too large to
-    broadcast, per (household, product_id) with ``department`` left for later.
-
-    With a small catalog the department is attached to each line by a broadcast
-    join and lines collapse map-side to household-department; otherwise lines
-    collapse to household-product and the catalog is met after the household
-    has been replaced by a coarser key.
+    Ids and departments of a retail catalog are small enough to be broadcast, so
+    lines collapse map-side; a catalog beyond the broadcast bound is joined by a
+    shuffle, whose skewed partitions Spark splits.
     """
-    if catalog_fits_broadcast(product, max_rows):
-        return (fact.join(F.broadcast(department_lookup(product)), "product_id", "left")
-                .groupBy("household_key", "department").agg(F.sum("sales_value").alias("s")))
-    return fact.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("s"))
-
-
-def _finish_departments(rows: DataFrame, product: DataFrame, keys: list[str]) -> DataFrame:
-    """Sum ``s`` per ``keys`` + department, attaching departments if still missing."""
-    if "department" not in rows.columns:
-        rows = by_department(rows.groupBy(*keys, "product_id").agg(F.sum("s").alias("s")), product)
-    return rows.groupBy(*keys, "department").agg(F.sum("s").alias("s"))
+    return (fact.join(bounded_broadcast(department_lookup(product)), "product_id", "left")
+            .groupBy("household_key", "department").agg(F.sum("sales_value").alias("s")))
 
 
 def department_lookup(product: DataFrame, *extra: str) -> DataFrame:
     """``product_id -> department`` (and ``extra`` columns). It is joined only to
-    data already reduced to product grain, so both sides are catalog-sized and
-    Spark's size statistics choose the join."""
+    lines through a checked broadcast, or to data already reduced to product
+    grain, where Spark's size statistics choose the join."""
     return product.select("product_id", "department", *extra)
 
 
@@ -96,17 +75,15 @@ def at_risk_headline(fact: DataFrame, as_of: Column, cfg: RetailConfig = DEFAULT
 
 
 def at_risk_sales_by_department(fact: DataFrame, product: DataFrame, current: DataFrame, as_of: Column,
-                                cfg: RetailConfig = DEFAULT_CONFIG,
-                                catalog_broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+                                cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """At-risk households' window sales per department.
 
-    Window lines are summed per household (and department or product) before
+    Window lines are summed per household and department before
     the join with the at-risk set, so a household adds a bounded number of rows
     to that join however many lines it has.
     """
-    per_hh = household_department_sales(fact.where(ltm_filter(as_of, cfg)), product, catalog_broadcast_rows)
-    at_risk = per_hh.join(at_risk_members(current), "household_key")
-    sums = (_finish_departments(at_risk, product, []).groupBy("department")
+    per_hh = household_department_sales(fact.where(ltm_filter(as_of, cfg)), product)
+    sums = (per_hh.join(at_risk_members(current), "household_key").groupBy("department")
             .agg(F.sum("s").cast(MONEY_SUM).alias("at_risk_sales")))
     return per_department(sums, product, "at_risk_sales")
 
@@ -154,18 +131,15 @@ def private_label_share(fact: DataFrame, product: DataFrame) -> DataFrame:
         .withColumn("private_label_share", div0(F.col("private_sales"), F.col("department_sales"))))
 
 
-def segment_sales_contribution(fact: DataFrame, product: DataFrame, rfm: DataFrame,
-                               catalog_broadcast_rows: int = CATALOG_BROADCAST_ROWS) -> DataFrame:
+def segment_sales_contribution(fact: DataFrame, product: DataFrame, rfm: DataFrame) -> DataFrame:
     """Each RFM segment's share of sales within each department.
 
-    Lines are summed per household (and department or product) before they
+    Lines are summed per household and department before they
     are labelled with the household's segment, so that join is bounded per
     household; departments' totals are read over the small grouped result.
     """
-    per_hh = household_department_sales(fact, product, catalog_broadcast_rows)
-    labelled = per_hh.join(rfm.select("household_key", "rfm_segment"), "household_key")
-    seg = (_finish_departments(labelled, product, ["rfm_segment"])
-           .select("rfm_segment", "department", F.col("s").cast(MONEY_SUM).alias("segment_sales")))
+    labelled = household_department_sales(fact, product).join(rfm.select("household_key", "rfm_segment"), "household_key")
+    seg = labelled.groupBy("rfm_segment", "department").agg(F.sum("s").cast(MONEY_SUM).alias("segment_sales"))
     dept_total = F.sum("segment_sales").over(Window.partitionBy("department")).cast(MONEY_SUM)
     return (seg.withColumn("department_sales", dept_total)
             .withColumn("share", div0(F.col("segment_sales"), F.col("department_sales"))))
@@ -233,3 +207,25 @@ def campaign_counts_by_type(campaigns: DataFrame, campaign_table: DataFrame, red
         F.coalesce(F.sum("sent"), F.lit(0)).cast("long").alias("coupons_sent"),
         F.coalesce(F.sum("redeemed"), F.lit(0)).cast("long").alias("coupons_redeemed"))
         .withColumn("redemption_rate", div0(F.col("coupons_redeemed"), F.col("coupons_sent"))))
+
+
+def basket_affinity(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Pairs of commodities bought together: support, confidence both ways and lift.
+
+    A basket holds a commodity once, so its list is bounded by the catalog's
+    commodities; its pairs are counted map-side before the shuffle.
+    """
+    names = product.select("product_id", F.upper(F.trim("commodity_desc")).alias("commodity"))
+    held = fact.select("basket_id", "product_id").join(bounded_broadcast(names), "product_id")
+    baskets = checkpointed(held.groupBy("basket_id").agg(F.array_sort(F.collect_set("commodity")).alias("held")))
+    single = baskets.select(F.explode("held").alias("commodity")).groupBy("commodity").agg(F.count("*").alias("n"))
+    after = lambda i: F.slice("held", i + 2, F.greatest(F.size("held") - i - 1, F.lit(0)))
+    pairs = baskets.select(F.explode(F.flatten(F.transform("held", lambda a, i: F.transform(
+        after(i), lambda b: F.struct(a.alias("commodity_a"), b.alias("commodity_b")))))).alias("p")) \
+        .groupBy("p.commodity_a", "p.commodity_b").agg(F.count("*").alias("baskets_both"))
+    count = lambda side: single.select(F.col("commodity").alias(f"commodity_{side}"), F.col("n").alias(f"baskets_{side}"))
+    every = baskets.agg(F.count("*")).scalar()
+    both, a, b = F.col("baskets_both"), F.col("baskets_a"), F.col("baskets_b")
+    return pairs.join(count("a"), "commodity_a").join(count("b"), "commodity_b").select(
+        "commodity_a", "commodity_b", "baskets_a", "baskets_b", "baskets_both", (both / every).alias("support"),
+        (both / a).alias("confidence_ab"), (both / b).alias("confidence_ba"), (both / a / (b / every)).alias("lift"))

@@ -30,6 +30,13 @@ def household_activity(fact: DataFrame) -> DataFrame:
         F.sum("sales_value").cast(MONEY_SUM).alias("monetary"))
 
 
+def household_trips(fact: DataFrame) -> DataFrame:
+    """Sales per household, basket and day, materialised: all that RFM scores and
+    sales windows need of the fact, for jobs that read it several times."""
+    return checkpointed(fact.groupBy("household_key", "basket_id", "date", "day").agg(
+        F.sum("sales_value").alias("sales_value")))
+
+
 def rfm_metrics(fact: DataFrame, as_of: Column | None = None) -> DataFrame:
     """Household aggregate plus ``recency_days`` to ``as_of`` (default: the
     latest fact date).
@@ -167,6 +174,7 @@ def segment_migration(fact: DataFrame, lookback_days: int = 90, cfg: RetailConfi
     segment at that date). Households without lines by the earlier date have
     a NULL earlier segment; both scorings rank all households of their date.
     """
+    fact = household_trips(fact)
     earlier = F.date_sub(fact.agg(F.max("date")).scalar(), lookback_days)
     now = dim_rfm(fact, cfg).select("household_key", F.col("rfm_segment").alias("to_segment"))
     before = dim_rfm(fact, cfg, earlier).select("household_key", F.col("rfm_segment").alias("from_segment"))

@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.functions.columns import MONEY_SUM, div0
-from tillscope.functions.distributed import skew_safe_join
+from tillscope.functions.distributed import BROADCAST_BYTES, checkpointed, skew_safe_join
+from tillscope.operators.lifecycle import current_state_from_last
 from tillscope.operators.promotions import promotion_codes, units_per_key
 
 
@@ -26,25 +27,60 @@ def star_slice(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], by:
     with the ``by`` attributes.
 
     ``dimensions`` pairs each dimension with its key in the fact (one row per
-    key). ``where`` maps an attribute to a predicate on it; the qualifying keys
-    of each dimension filter the fact through a semi join, and each ``by``
-    attribute is attached through a left join (NULL for keys missing from the
-    dimension). Spark chooses each join from the tables' sizes.
+    key). ``where`` maps an attribute to a predicate on it. Attributes are
+    attached by joins that spread a key with very many lines; keys missing from
+    a dimension have NULL attributes and pass no predicate on them.
     """
     where = dict(where or {})
     out = fact
     for dim, key in dimensions:
-        attrs = [c for c in dim.columns if c != key]
-        preds = [pred(F.col(c)) for c, pred in where.items() if c in attrs]
-        if preds:
-            out = out.join(dim.where(reduce(lambda a, b: a & b, preds)).select(key), key, "left_semi")
-        labels = [c for c in by if c in attrs]
-        if labels:
-            out = out.join(dim.select(key, *labels), key, "left")
+        needed = [c for c in dim.columns if c != key and (c in by or c in where)]
+        if needed:
+            out = skew_safe_join(out, dim.select(key, *needed), [key], "left")
     missing = [c for c in [*by, *where] if c not in out.columns]
     if missing:
         raise ValueError(f"no dimension has the attributes {missing}")
-    return out
+    if where:
+        out = out.where(reduce(lambda a, b: a & b, [pred(F.col(c)) for c, pred in where.items()]))
+    return out.drop(*[c for c in where if c not in by and c not in fact.columns])
+
+
+def sliced_sales_measures(fact: DataFrame, product: DataFrame, households: DataFrame, as_of: Column, by: Sequence[str],
+                          where: dict[str, Sequence[str]], year: int) -> DataFrame:
+    """Sales measures of one year for every combination of the attributes ``by``.
+
+    ``by`` and ``where`` (allowed values by attribute) name columns of ``product``
+    or ``households``. A measure against a wider total gives up only the filter
+    it speaks of: ``category_share`` is taken of all products, ``segment_share``
+    of all households, and ``sales_yoy`` compares with the dates one year before
+    those that ``year`` has up to ``as_of``.
+    """
+    of_product = [c for c in product.columns if c != "product_id"]
+    of_household = [c for c in households.columns if c != "household_key"]
+    names = list(dict.fromkeys([*by, *where]))
+    lines = star_slice(fact.select("household_key", "product_id", "basket_id", "date", "sales_value"),
+                       [(product, "product_id"), (households, "household_key")], by=list(dict.fromkeys([*names, "brand"])))
+    passes = lambda attributes: reduce(lambda a, b: a & b, [F.coalesce(F.col(c).isin(list(v)), F.lit(False))
+                                                            for c, v in where.items() if c in attributes], F.lit(True))
+    products, members = passes(of_product), passes(of_household)
+    now = F.year("date") == year
+    before = (F.year("date") == year - 1) & (F.col("date") <= F.add_months(as_of, -12))
+    chosen = products & members
+    sales = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("sales_value"))), F.lit(0))
+    cells = lines.groupBy(*by).agg(
+        sales(chosen & now).alias("s"), F.count_if(chosen & now).alias("total_transactions"),
+        F.countDistinct(F.when(chosen & now, F.col("basket_id"))).alias("total_baskets"),
+        sales(chosen & now & (F.col("brand") == "Private")).alias("private"), sales(chosen & before).alias("prior"),
+        sales(members & now).alias("any_product"), sales(products & now).alias("any_household"))
+    # One row per combination from here on.
+    over = lambda attributes: Window.partitionBy(*[c for c in by if c in attributes])
+    return cells.withColumn("all_products", F.sum("any_product").over(over(of_household))) \
+        .withColumn("all_households", F.sum("any_household").over(over(of_product))) \
+        .where("total_transactions > 0") \
+        .select(*by, F.col("s").cast(MONEY_SUM).alias("total_gross_sales"), "total_transactions", "total_baskets",
+                div0("s", "total_baskets").alias("average_order_value"), div0("s", "all_products").alias("category_share"),
+                div0("s", "all_households").alias("segment_share"), div0("private", "s").alias("private_label_share"),
+                (F.col("s") - F.col("prior")).cast(MONEY_SUM).alias("sales_yoy"))
 
 
 def household_baskets(fact: DataFrame) -> DataFrame:
@@ -54,7 +90,7 @@ def household_baskets(fact: DataFrame) -> DataFrame:
 
 
 def kpis_by_household_labels(fact: DataFrame, labels: DataFrame, by: list[str],
-                             max_broadcast_rows: int = 2_000_000) -> DataFrame:
+                             max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Gross sales, lines, distinct baskets, households and average basket value
     per combination of household label columns ``by``.
 
@@ -64,7 +100,7 @@ def kpis_by_household_labels(fact: DataFrame, labels: DataFrame, by: list[str],
     household with a large share of baskets is spread over many tasks.
     """
     joined = skew_safe_join(household_baskets(fact), labels.select("household_key", *by), ["household_key"],
-                            "left", max_broadcast_rows, spread_by=["basket_id"])
+                            "left", max_broadcast_bytes, spread_by=["basket_id"])
     return (joined.groupBy(*by)
             .agg(F.sum("s").cast(MONEY_SUM).alias("total_gross_sales"),
                  F.sum("n").alias("total_transactions"),
@@ -86,16 +122,19 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
             .groupBy("month_start", "from_status", "to_status").agg(F.count(F.lit(1)).alias("households")))
 
 
-def store_performance(fact: DataFrame, current: DataFrame, causal: DataFrame) -> DataFrame:
+def store_performance(fact: DataFrame, causal: DataFrame) -> DataFrame:
     """Per store (lines without a store form a NULL store): sales KPIs, the
     share of its shoppers now at risk, and the promotional lift of its units.
 
-    Lines are reduced to (store, household, basket) and the household state is
-    joined at (store, household) grain - at most one row per store a household
-    visits; promotion units come from product-store-week sums.
+    Lines are reduced once to (store, household, basket), which gives sales,
+    baskets and every household's last purchase. The household state is joined
+    at (store, household) grain - at most one row per store a household visits.
+    Promotion units come from product-store-week sums, a second reading.
     """
-    baskets = fact.groupBy("store_id", "household_key", "basket_id").agg(F.sum("sales_value").alias("s"),
-                                                                         F.count(F.lit(1)).alias("n"))
+    baskets = checkpointed(fact.groupBy("store_id", "household_key", "basket_id").agg(
+        F.sum("sales_value").alias("s"), F.count(F.lit(1)).alias("n"), F.max("date").alias("last_date")))
+    last = baskets.groupBy("household_key").agg(F.max("last_date").alias("last_purchase_date"))
+    current = current_state_from_last(last)
     shoppers = (baskets.groupBy("store_id", "household_key").agg(F.sum("s").alias("s"), F.sum("n").alias("n"),
                                                                  F.count(F.lit(1)).alias("b"))
                 .join(current.select("household_key", "current_status"), "household_key", "left"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
+from tillscope.functions.columns import lifecycle_status
 from tillscope.operators import attribution as ops, measures, rfm
 from tillscope.plans.common import CAMPAIGN_SQL_CTES, CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES, with_ctes
 from tillscope.plans.customers import RFM_HISTORY_SQL_CTES
@@ -192,11 +193,12 @@ def household_360(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct("campaign").alias("campaigns_enrolled"))
     redeemed = star.redemptions.groupBy("household_key").agg(F.count(F.lit(1)).alias("redemptions"))
     zero = F.lit(0).cast("long")
+    # Recency is measured to the same date as the current state.
+    scores = star.rfm.select("household_key", "rfm_segment", "r_score", "f_score", "m_score", "monetary",
+                             lifecycle_status("recency_days", star.cfg).alias("current_status"),
+                             F.col("recency_days").alias("current_lapsed_days"))
     return (star.households.select("household_key", "age_desc", "income_desc")
-            .join(star.rfm.select("household_key", "rfm_segment", "r_score", "f_score", "m_score", "monetary"),
-                  "household_key", "left")
-            .join(star.current.select("household_key", "current_status", "current_lapsed_days"),
-                  "household_key", "left")
+            .join(scores, "household_key", "left")
             .join(enrolled, "household_key", "left").join(redeemed, "household_key", "left")
             .select("household_key", "age_desc", "income_desc", "rfm_segment", "r_score", "f_score", "m_score",
                     "monetary", "current_status", "current_lapsed_days",
@@ -224,8 +226,9 @@ def campaign_response_by_segment(spark: SparkSession, data_dir: str, cfg: Retail
     """Which RFM segments respond to each campaign: cohort sizes, response rate
     and difference-in-differences lifts per campaign and segment at its start."""
     star = Star.load(spark, data_dir, cfg=cfg)
-    history = rfm.rfm_history(star.fact, cfg)
-    return ops.campaign_response_by_segment(_pre_post(star), star.campaigns, history)
+    trips = rfm.household_trips(star.fact)
+    pre_post = ops.cohort_pre_post(_cohorts(star), star.campaigns, trips, cfg)
+    return ops.campaign_response_by_segment(pre_post, star.campaigns, rfm.rfm_history(trips, cfg))
 
 
 CAMPAIGN_RESPONSE_BY_SEGMENT_SQL = with_ctes(FACT_SQL_CTES, CAMPAIGN_SQL_CTES, COHORT_SQL_CTES,
@@ -292,3 +295,20 @@ SELECT campaign, treatment_households, coupon_pre, coupon_post, other_pre, other
 FROM (SELECT *, coalesce(CAST(coupon_post - coupon_pre AS DOUBLE) / NULLIF(CAST(coupon_pre AS DOUBLE), 0), 0) AS cl,
                 coalesce(CAST(other_post - other_pre AS DOUBLE) / NULLIF(CAST(other_pre AS DOUBLE), 0), 0) AS ol
       FROM base)"""
+
+
+def campaign_effect_significance(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Which campaigns changed redeemers' sales beyond chance."""
+    return ops.campaign_effect_significance(_pre_post(Star.load(spark, data_dir, cfg=cfg)))
+
+
+def redeemer_lift_by_start_quarter(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Sales lift of redeemers over all campaigns that start in a quarter, taken together."""
+    star = Star.load(spark, data_dir, cfg=cfg)
+    return ops.redeemer_lift_by_start_quarter(star.campaigns, star.redemptions, star.fact, cfg)
+
+
+def win_back_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three valid coupons that suit each at-risk household best."""
+    star = Star.load(spark, data_dir)
+    return ops.win_back_coupons(star.fact, star.current, star.campaigns, star.raw.coupon)

@@ -124,7 +124,7 @@ FROM dim_rfm WHERE lifecycle_stage IN ('At-Risk', 'Churned') AND m_score >= 4"""
 def threshold_sensitivity(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Households each candidate churn threshold would flag now."""
     star = Star.load(spark, data_dir, cfg=cfg)
-    return interval_ops.threshold_sensitivity(rfm_ops.rfm_metrics(star.fact), cfg)
+    return interval_ops.threshold_sensitivity(star.current.withColumnRenamed("current_lapsed_days", "recency_days"), cfg)
 
 
 THRESHOLD_SENSITIVITY_SQL = with_ctes(FACT_SQL_CTES, RFM_SQL_CTES) + """

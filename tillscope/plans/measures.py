@@ -180,7 +180,7 @@ def store_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per store: gross sales, lines, baskets, shoppers, average basket value,
     shoppers now at risk and their share, and promotional lift of units."""
     star = Star.load(spark, data_dir)
-    return slicing.store_performance(star.fact, star.current, star.raw.causal_data)
+    return slicing.store_performance(star.fact, star.raw.causal_data)
 
 
 STORE_PERFORMANCE_SQL = with_ctes(FACT_SQL_CTES, CURRENT_SQL_CTES) + """,
@@ -209,3 +209,24 @@ SELECT k.store_id, total_gross_sales, total_transactions, total_baskets, househo
        CAST(total_units AS BIGINT) AS total_units, CAST(base AS BIGINT) AS baseline_units,
        coalesce(CAST(total_units - base AS DOUBLE) / NULLIF(base, 0), 0) AS promotional_lift
 FROM kpis k JOIN units u ON k.store_id IS NOT DISTINCT FROM u.store_id"""
+
+
+def basket_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which product categories are bought together more often than chance."""
+    star = Star.load(spark, data_dir)
+    return ops.basket_affinity(star.fact, star.raw.product)
+
+
+# The dashboard's opening slice: fresh food and staples for segments worth keeping.
+SLICE_BY = ("department", "rfm_segment")
+SLICE_WHERE = {"department": ("GROCERY", "PRODUCE", "MEAT"),
+               "rfm_segment": ("Champions", "Loyalists", "At Risk (Intervention)")}
+
+
+def sliced_sales_measures(spark: SparkSession, data_dir: str, by: tuple[str, ...] = SLICE_BY,
+                          where: dict[str, tuple[str, ...]] | None = None, year: int = 2025) -> DataFrame:
+    """Sales measures of a year by any product and household attributes, under filters on others."""
+    star = Star.load(spark, data_dir)
+    households = star.households.join(star.rfm.select("household_key", "rfm_segment", "lifecycle_stage"), "household_key", "left")
+    return slicing.sliced_sales_measures(star.fact, star.raw.product, households, star.as_of, by,
+                                         SLICE_WHERE if where is None else where, year)

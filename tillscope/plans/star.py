@@ -22,7 +22,7 @@ class Star:
         self.cfg = cfg
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, fmt: str = "parquet",
+    def load(cls, spark: SparkSession, data_dir: str, fmt: str | None = None,
              cfg: RetailConfig = DEFAULT_CONFIG) -> "Star":
         return cls(read_raw_tables(spark, data_dir, fmt), cfg)
 

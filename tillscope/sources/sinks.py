@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 # Headed CSV that keeps text byte for byte: blanks at either end are data
-# (some catalog and demographic values carry a trailing blank).
-CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# (some catalog and demographic values carry a trailing blank), quotes in text
+# are doubled, and empty text is quoted while NULL is not.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# The reader tells NULL from empty text only if its mark for NULL is no empty text.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0001"}
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
@@ -35,7 +39,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS, multiLine=True)
+        reader = reader.options(**CSV_READ_OPTIONS, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(path)

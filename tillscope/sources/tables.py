@@ -12,45 +12,55 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.sources.schemas import RAW_SCHEMAS
-from tillscope.sources.sinks import CSV_OPTIONS
+from tillscope.sources.sinks import CSV_READ_OPTIONS
 
-# Cell texts read as missing in CSV input.
-CSV_NULL_TOKENS = ("", "NA", "None", "NULL")
+# Cell texts that mean a missing value in columns other than text. In text
+# columns they are kept: there the word 'None' is a value that cleaning rules read.
+CSV_NULL_TOKENS = ("", "NA", "NONE", "NULL")
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in order, cast to the declared types."""
+def conform(df: DataFrame, schema: T.StructType, name: str = "the table") -> DataFrame:
+    """Select the declared columns in order, found by name in any case, cast to the
+    declared types. A column that ``df`` lacks is an error."""
     present = {c.lower(): c for c in df.columns}
-    cols = []
-    for field in schema.fields:
-        source = present.get(field.name.lower())
-        if source is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.col(source).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
-
-
-def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw table with its declared schema."""
+    missing = [f.name for f in schema.fields if f.name.lower() not in present]
+    if missing:
+        raise ValueError(f"{name} lacks the column(s) {', '.join(missing)}")
+    return df.select(*[F.col(f"`{present[f.name.lower()]}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, name: str = "the table",
+                 multi_line: bool = False) -> DataFrame:
+    """A headed CSV under its declared schema. ``multi_line`` admits line breaks inside
+    quoted text, at the price of one task for each file."""
+    raw = spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line).csv(path)
+    text = {f.name.lower() for f in schema.fields if isinstance(f.dataType, T.StringType)}
+    cells = [F.col(f"`{c}`") if c.lower() in text else
+             F.when(~F.upper(F.trim(f"`{c}`")).isin(*CSV_NULL_TOKENS), F.trim(f"`{c}`")).alias(c) for c in raw.columns]
+    return conform(raw.select(*cells), schema, name)
+
+
+def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw table with its declared schema. Without ``fmt`` it is read as
+    Parquet if the folder has it so, else as CSV."""
     schema = RAW_SCHEMAS[name]
-    path = table_path(data_dir, name, fmt)
-    if fmt == "parquet":
-        return conform(spark.read.parquet(path), schema)
-    if fmt == "csv":
-        # A CSV has no types of its own: read text, then cast. The literal
-        # 'None' stays text here; cleaning rules decide what it means.
-        text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = spark.read.schema(text_schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
-        return conform(raw, schema)
-    raise ValueError(f"unsupported format {fmt!r}")
+    if fmt not in (None, "parquet", "csv"):
+        raise ValueError(f"unsupported format {fmt!r}")
+    if fmt != "csv":
+        try:
+            return conform(spark.read.parquet(table_path(data_dir, name)), schema, name)
+        except AnalysisException as error:
+            if fmt or error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return read_raw_csv(spark, table_path(data_dir, name, "csv"), schema, name)
 
 
 @dataclass
@@ -59,7 +69,7 @@ class RawTables:
 
     spark: SparkSession
     data_dir: str
-    fmt: str = "parquet"
+    fmt: str | None = None
 
     def table(self, name: str) -> DataFrame:
         return read_raw_table(self.spark, self.data_dir, name, self.fmt)
@@ -97,5 +107,5 @@ class RawTables:
         return self.table("causal_data")
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> RawTables:
+def read_raw_tables(spark: SparkSession, data_dir: str, fmt: str | None = None) -> RawTables:
     return RawTables(spark, data_dir, fmt)

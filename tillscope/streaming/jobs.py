@@ -82,7 +82,8 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, work_dir: str, cata
     Late lines update their own date; none are dropped (no watermark). Sums and
     line counts are one streaming aggregate; distinct baskets and households
     are counted after a streaming de-duplication of (date, kind, id) pairs, so
-    the state holds one small row per distinct pair rather than sets per day.
+    the state holds one small row per distinct pair rather than sets per day. That
+    state grows with the baskets: exact counts with lines of any lateness need it.
     """
     use_rocksdb_state(spark)
     catalog = catalog_dir or source_dir
@@ -95,9 +96,8 @@ def daily_sales_stream(spark: SparkSession, source_dir: str, work_dir: str, cata
              .dropDuplicates(["date", "kind", "id"]))
     distinct = pairs.groupBy("date").agg(F.count_if(F.col("kind") == "b").alias("baskets"),
                                          F.count_if(F.col("kind") == "h").alias("households"))
-    # One row per calendar day: a few buckets are plenty.
-    totals_table = VersionedTable(spark, f"{work_dir}/daily_totals", ["date"], buckets=8)
-    distinct_table = VersionedTable(spark, f"{work_dir}/daily_distinct", ["date"], buckets=8)
+    totals_table = VersionedTable(spark, f"{work_dir}/daily_totals", ["date"])
+    distinct_table = VersionedTable(spark, f"{work_dir}/daily_distinct", ["date"])
     for name, stream, table in (("daily_totals", totals, totals_table),
                                 ("daily_distinct", distinct, distinct_table)):
         writer = (stream.writeStream.outputMode("update")

@@ -1,8 +1,9 @@
 """Month-by-month maintenance of the household snapshot table.
 
-Instead of rebuilding all history, each step adds one month from the two
-previous months' snapshot rows (for the carried last purchase and the rolling
-three-month spend) and the clean lines of the new month. Households first seen
+Instead of rebuilding all history, each step adds one month from the previous
+month's snapshot rows and the clean lines of the new month. Stored rows carry what
+the next step needs beside the published columns: the last purchase and the spend
+of the month before. Households first seen
 in the new month get back-filled rows for every earlier month, exactly as the
 full rebuild would give them.
 
@@ -30,12 +31,14 @@ def _add_months(d: dt.date, n: int) -> dt.date:
     return dt.date(d.year + m // 12, m % 12 + 1, 1)
 
 
-# Stored layout of the table: the snapshot columns plus the writing step.
+# Stored layout of the table: the snapshot columns, what is carried to the next
+# month, and the writing step.
 STORED_SCHEMA = T.StructType([
     T.StructField("household_key", T.LongType()), T.StructField("month_start", T.DateType()),
     T.StructField("month_end", T.DateType()), T.StructField("monthly_spend", MONEY_SUM),
     T.StructField("monthly_visits", T.LongType()), T.StructField("rolling_3m_spend", MONEY_SUM),
     T.StructField("lapsed_days", T.IntegerType()), T.StructField("status", T.StringType()),
+    T.StructField("last_purchase_date", T.DateType()), T.StructField("previous_spend", MONEY_SUM),
     T.StructField(STEP, T.DateType())])
 
 
@@ -53,49 +56,44 @@ def append_month(spark: SparkSession, fact: DataFrame, path: str, month: dt.date
     month_lit = F.lit(month)
     month_end = F.last_day(month_lit)
     table = _existing(spark, path)
-    prev1_month, prev2_month = _add_months(month, -1), _add_months(month, -2)
-    # Month m-1 rows were all written by step m-1; month m-2 rows by steps m-2
-    # (households seen by then) and m-1 (back-fills), so two partitions suffice.
-    earlier = None if table is None else table.where(
-        (F.col(STEP) >= F.lit(prev2_month)) & (F.col(STEP) < F.lit(month)))
-    if earlier is None:
-        prev1 = spark.createDataFrame([], "household_key long, s1 decimal(20,2), l1 int, e1 date")
-        prev2 = spark.createDataFrame([], "household_key long, s2 decimal(20,2)")
+    previous = _add_months(month, -1)
+    if table is None:
+        prev = spark.createDataFrame([], "household_key long, s1 decimal(20,2), s2 decimal(20,2), last_before date")
     else:
-        prev1 = earlier.where(F.col("month_start") == F.lit(prev1_month)).select(
-            "household_key", F.col("monthly_spend").alias("s1"), F.col("lapsed_days").alias("l1"),
-            F.col("month_end").alias("e1"))
-        prev2 = earlier.where(F.col("month_start") == F.lit(prev2_month)).select(
-            "household_key", F.col("monthly_spend").alias("s2"))
+        # All rows of the month before were written by its own step.
+        prev = table.where((F.col(STEP) == F.lit(previous)) & (F.col("month_start") == F.lit(previous))).select(
+            "household_key", F.col("monthly_spend").alias("s1"), F.col("previous_spend").alias("s2"),
+            F.col("last_purchase_date").alias("last_before"))
     lines = fact.where(F.col("date").between(month_lit, month_end))
     if "fact_month" in fact.columns:
         lines = fact.where(F.col("fact_month") == month_lit)
     current = lines.groupBy("household_key").agg(F.sum("sales_value").cast(MONEY_SUM).alias("spend"),
                                                  F.countDistinct("basket_id").alias("visits"),
                                                  F.max("date").alias("last_in_month"))
-    members = (prev1.join(current, "household_key", "full").join(prev2, "household_key", "left"))
-    # A carried lapse of 999 means no purchase yet; any other value dates the last purchase.
-    carried = F.when(F.col("l1") != cfg.unknown_lapse_days, F.date_sub(F.col("e1"), F.col("l1")))
-    last_any = F.coalesce(F.col("last_in_month"), carried)
+    members = prev.join(current, "household_key", "full")
+    last_any = F.coalesce("last_in_month", "last_before")
     spend = zero_money(F.col("spend"))
     lapsed = F.coalesce(F.datediff(month_end, last_any), F.lit(cfg.unknown_lapse_days)).cast("int")
     rows = members.select(
         "household_key", month_lit.alias("month_start"), month_end.alias("month_end"), spend.alias("monthly_spend"),
         F.coalesce(F.col("visits"), F.lit(0)).cast("long").alias("monthly_visits"),
         (spend + zero_money(F.col("s1")) + zero_money(F.col("s2"))).cast(MONEY_SUM).alias("rolling_3m_spend"),
-        lapsed.alias("lapsed_days")).withColumn("status", snapshot_status(F.col("lapsed_days"), cfg))
+        lapsed.alias("lapsed_days"), snapshot_status(lapsed, cfg).alias("status"),
+        last_any.alias("last_purchase_date"), zero_money("s1").alias("previous_spend"))
     out = rows
     if month > first_month:
-        new_households = current.join(prev1, "household_key", "left_anti").select("household_key")
+        new_households = current.join(prev, "household_key", "left_anti").select("household_key")
         backfill = (new_households
-                    .select("household_key", F.explode(F.sequence(F.lit(first_month), F.lit(prev1_month),
+                    .select("household_key", F.explode(F.sequence(F.lit(first_month), F.lit(previous),
                                                                   F.expr("interval 1 month"))).alias("month_start"))
                     .select("household_key", "month_start", F.last_day("month_start").alias("month_end"),
                             F.lit(0).cast(MONEY_SUM).alias("monthly_spend"),
                             F.lit(0).cast("long").alias("monthly_visits"),
                             F.lit(0).cast(MONEY_SUM).alias("rolling_3m_spend"),
                             F.lit(cfg.unknown_lapse_days).cast("int").alias("lapsed_days"))
-                    .withColumn("status", snapshot_status(F.col("lapsed_days"), cfg)))
+                    .withColumn("status", snapshot_status(F.col("lapsed_days"), cfg))
+                    .withColumn("last_purchase_date", F.lit(None).cast("date"))
+                    .withColumn("previous_spend", F.lit(0).cast(MONEY_SUM)))
         out = out.unionByName(backfill)
     out = out.withColumn(STEP, month_lit)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(STEP).parquet(path))

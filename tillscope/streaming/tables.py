@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.sources.schemas import RAW_SCHEMAS
 
 VERSION = "version"
-BUCKET = "bucket"
 
 
 def raw_stream(spark: SparkSession, source_dir: str, name: str, glob: str | None = None,
@@ -32,48 +31,48 @@ def run_to_end(writer, name: str):
 
 
 class VersionedTable:
-    """A keyed table maintained by upserts, versioned per micro-batch.
+    """A keyed table maintained by upserts that write only the rows they bring.
 
-    Rows live in ``buckets`` hash buckets of the key. ``upsert(rows, batch_id)``
-    rewrites only the buckets that ``rows`` touch: each gets a new version
-    ``batch_id`` holding its previous newest version with the upserted keys
-    replaced. Rewriting a version is idempotent, so a micro-batch replayed after
-    a restart changes nothing; readers take each bucket's newest version.
+    ``upsert(rows, batch_id)`` writes ``rows`` as the changes of that batch. Doing so
+    again replaces them, so a micro-batch replayed after a restart changes nothing.
+    Readers take each key's newest row. Every ``compact_every`` batches those rows are
+    also written together as a base; reading then starts from the newest base, and
+    changes before it are no longer opened.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], buckets: int = 64):
-        self.spark, self.path, self.keys, self.buckets = spark, path, keys, buckets
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 50):
+        self.spark, self.path, self.keys, self.compact_every = spark, path, keys, compact_every
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
-
-    def _all(self) -> DataFrame | None:
+    def _part(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path)
+            return self.spark.read.parquet(f"{self.path}/{name}")
         except AnalysisException:
             return None
 
-    @staticmethod
-    def _newest(table: DataFrame) -> DataFrame:
-        newest = table.groupBy(BUCKET).agg(F.max(VERSION).alias(VERSION))
-        return table.join(newest, [BUCKET, VERSION], "left_semi")
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        (rows.withColumn(VERSION, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION)
+         .parquet(f"{self.path}/{name}"))
+
+    def _newest(self, before: int | None = None) -> DataFrame | None:
+        """Each key's newest row, from bases older than ``before`` if given."""
+        changes, bases = self._part("changes"), self._part("bases")
+        if changes is None:
+            return None
+        every = changes
+        if bases is not None:
+            older = bases if before is None else bases.where(F.col(VERSION) < before)
+            start = older.agg(F.max(VERSION)).first()[0]
+            if start is not None:
+                every = bases.where(F.col(VERSION) == start).unionByName(changes.where(F.col(VERSION) > start))
+        columns = [c for c in changes.columns if c != VERSION]
+        newest = every.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), VERSION).alias("row"))
+        return newest.select("row.*")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        rows = rows.withColumn(BUCKET, self._bucket())
-        touched = rows.select(BUCKET).distinct()
-        table = self._all()
-        merged = rows
-        if table is not None:
-            previous = self._newest(table.where(F.col(VERSION) < batch_id)
-                                    .join(touched, BUCKET, "left_semi")).drop(VERSION)
-            merged = previous.join(rows.select(*self.keys), self.keys, "left_anti").unionByName(rows)
-        # One writer per bucket: each touched bucket becomes one file per version.
-        (merged.withColumn(VERSION, F.lit(batch_id).cast("long")).repartition(self.buckets, BUCKET)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET, VERSION).parquet(self.path))
+        self._write(rows, "changes", batch_id)
+        if (batch_id + 1) % self.compact_every == 0 and (newest := self._newest(batch_id)) is not None:
+            self._write(newest, "bases", batch_id)
 
     def latest(self) -> DataFrame | None:
-        table = self._all()
-        if table is None:
-            return None
-        return self._newest(table).drop(BUCKET, VERSION)
+        return self._newest()
