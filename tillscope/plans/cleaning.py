@@ -20,7 +20,7 @@ def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     integers). The cleaning audit (rows in, removed per rule, rows out, revenue
     kept) is printed unless ``verbose`` is off.
     """
-    out_dir = out_dir or default_out_dir(spark, "fact_transactions")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "fact_transactions")
     raw = read_raw_tables(spark, data_dir)
     if verbose:
         print_cleaning_report(ops.cleaning_report(raw.transaction_data, raw.product, cfg))
@@ -63,7 +63,7 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     """Split the raw log into the clean fact and a quarantine of rejected lines,
     each with the first rule it failed; write both and check that together they
     hold every raw line exactly once. Returns the quarantine table."""
-    out_dir = out_dir or default_out_dir(spark, "quarantine_bad_lines")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "quarantine_bad_lines")
     raw = read_raw_tables(spark, data_dir)
     fact = write_and_read(ops.clean_transactions(raw.transaction_data, raw.product, cfg), spark, out_dir,
                           "fact_transactions")

@@ -6,17 +6,20 @@ compute; tests run them in DuckDB as an independent check of the Spark plans.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.session import work_path
 from tillscope.sources.sinks import read_table, write_table
 
 
-def default_out_dir(spark: SparkSession, job: str) -> str:
-    """Where ``job`` writes its tables when no ``out_dir`` is given: a folder of
-    its own under the session's shared folder, so jobs never replace files
-    another job's result is still reading."""
-    return work_path(spark, "tables", job)
+def default_out_dir(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Where ``job`` writes its tables when no ``out_dir`` is given: a folder for this
+    job and input under the session's shared folder, so no run replaces files that
+    the result of another job or of another input still reads."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, "tables", f"{job}-{source}")
 
 
 def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:

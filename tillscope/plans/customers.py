@@ -15,7 +15,7 @@ def dim_rfm(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Score every purchasing household by recency, frequency and spend, label
     its segment and stage, and write the RFM table (replacing any earlier)."""
-    out_dir = out_dir or default_out_dir(spark, "dim_rfm")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "dim_rfm")
     return write_and_read(Star.load(spark, data_dir, cfg=cfg).rfm, spark, out_dir, "dim_rfm")
 
 
@@ -137,7 +137,7 @@ GROUP BY w.threshold, w.lo, w.hi"""
 def dim_customer_current(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Current lifecycle state per household; written, replacing any earlier."""
-    out_dir = out_dir or default_out_dir(spark, "dim_customer_current")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "dim_customer_current")
     return write_and_read(Star.load(spark, data_dir, cfg=cfg).current, spark, out_dir, "dim_customer_current")
 
 
@@ -218,7 +218,7 @@ WHERE c.current_status = 'At-Risk'"""
 def fact_monthly_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Household-by-month history; written, replacing any earlier version."""
-    out_dir = out_dir or default_out_dir(spark, "fact_monthly_snapshots")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "fact_monthly_snapshots")
     snapshots = ops.fact_monthly_snapshots(Star.load(spark, data_dir, cfg=cfg).fact, cfg)
     return write_and_read(snapshots, spark, out_dir, "fact_monthly_snapshots")
 

@@ -31,7 +31,7 @@ def column_report(table: DataFrame, name: str) -> DataFrame:
 def import_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the eight raw tables, delivered as CSV, as typed tables that every other job can
     read, replacing earlier ones, and report on their columns."""
-    out_dir = out_dir or default_out_dir(spark, "import_raw_csv")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "import_raw_csv")
     tables = {name: read_raw_table(spark, data_dir, name, "csv") for name in RAW_SCHEMAS}  # headers are checked first
     reports = []
     for name, table in tables.items():

@@ -23,7 +23,7 @@ def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_status_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every household's lifecycle status as dated periods; written, replacing any earlier table."""
-    out_dir = out_dir or default_out_dir(spark, "customer_status_history")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "customer_status_history")
     history = ops.customer_status_history(Star.load(spark, data_dir).fact)
     return write_and_read(history, spark, out_dir, "customer_status_history")
 

@@ -56,7 +56,7 @@ DIM_CALENDAR_SQL = with_ctes(CALENDAR_SQL_CTES) + "SELECT * FROM dim_calendar"
 
 def fact_redemptions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dated redemptions up to the cutoff; written, replacing any earlier version."""
-    out_dir = out_dir or default_out_dir(spark, "fact_redemptions")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "fact_redemptions")
     return write_and_read(Star.load(spark, data_dir).redemptions, spark, out_dir, "fact_redemptions")
 
 
@@ -65,7 +65,7 @@ FACT_REDEMPTIONS_SQL = with_ctes(CAMPAIGN_SQL_CTES) + "SELECT * FROM fact_redemp
 
 def campaign_enrollment(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Household-to-campaign bridge; written as ``fact_campaign_enrollment``."""
-    out_dir = out_dir or default_out_dir(spark, "campaign_enrollment")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "campaign_enrollment")
     return write_and_read(Star.load(spark, data_dir).enrollment, spark, out_dir, "fact_campaign_enrollment")
 
 
@@ -105,7 +105,7 @@ def star_dimensions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the household, product, campaign and calendar dimensions and the
     redemption fact, each replacing its earlier version; return rows written
     per table plus the households with a known age."""
-    out_dir = out_dir or default_out_dir(spark, "star_dimensions")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "star_dimensions")
     star = Star.load(spark, data_dir, cfg=cfg)
     tables = {
         "dim_household": star.households,
@@ -164,7 +164,7 @@ def lifecycle_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     never appended, so a rerun or a restart after a failure leaves the same ten
     tables.
     """
-    out_dir = out_dir or default_out_dir(spark, "lifecycle_refresh")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "lifecycle_refresh")
     star = Star.load(spark, data_dir, cfg=cfg)
     raw = star.raw
     if verbose:
@@ -197,7 +197,7 @@ def star_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Returns, per table, the rows written and read and whether the read-back
     table has the same count and the same order-free checksum of all values.
     """
-    out_dir = out_dir or default_out_dir(spark, "star_csv_export")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "star_csv_export")
     star = Star.load(spark, data_dir, cfg=cfg)
     base = output_path(spark, out_dir, "csv")
     fact = write_and_read(star.fact, spark, out_dir, "fact_transactions")
