@@ -6,9 +6,13 @@ linked only if the weighted Jaccard similarity of the two whole texts reaches th
 threshold. Linked texts, and all that are linked to them in turn, form one class.
 
 Equal texts are one text here: they share a digest, are compared once and cost no pairs.
-Within a band's bucket, texts are compared with centres, not each with each: first with
-the text that meets most others, then those still unlinked with four times as many
-centres in every round, until each has a link or has met the whole bucket.
+Within a band's bucket, texts are compared with a centre, not each with each: the text that
+meets most others, which in a group of edited copies is the one closest to the original.
+Texts left without a link meet again in finer buckets, of more samples each, whose members
+are closer to one another; there each has two centres. So comparisons grow with the number
+of texts and not with the square of a group. The price: a text is missed if none of the
+texts it resembles is a centre it meets, and two classes stay apart if only such a pair
+would join them.
 """
 
 from __future__ import annotations
@@ -23,7 +27,9 @@ from tillscope.llm.weighted_shingles import (FREQUENCY_GROUPS, band_keys, freque
                                              weights, word_hashes)
 from tillscope.session import checkpoint_root
 
-BANDS, ROWS = 14, 4
+#: Bands and samples in each.
+BANDS = (12, 4)
+FINER_BANDS = (24, 8)
 THRESHOLD = 0.8
 
 
@@ -53,20 +59,20 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
 
 
-def _buckets(texts: DataFrame, rarity) -> DataFrame:
-    """(bucket, node, degree) of every text that shares a bucket with another one;
-    the degree counts the others it meets in all its buckets."""
+def _buckets(texts: DataFrame, rarity, n_bands: int, rows: int) -> DataFrame:
+    """(bucket, size, node, degree) of every text that shares a bucket with another one;
+    the degree sums the sizes of all its buckets."""
 
     @F.pandas_udf("array<long>")
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([band_keys(samples(*weights(words, rarity.value), BANDS * ROWS), BANDS)
+            yield pd.Series([band_keys(samples(*weights(words, rarity.value), n_bands * rows), n_bands)
                              if len(words) else [] for words in word_hashes(batch)], dtype=object)
 
     entries = texts.select(F.explode(bands("text")).alias("bucket"), "node").distinct()
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     by_node = Window.partitionBy("node")  # a node has one row per band
-    return entries.join(shared, "bucket").select("bucket", "node", F.sum("size").over(by_node).alias("degree"))
+    return entries.join(shared, "bucket").select("bucket", "size", "node", F.sum("size").over(by_node).alias("degree"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
@@ -85,30 +91,28 @@ def _verified(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> D
     centres = texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
     return (pairs.join(texts, "node").join(centres, "centre")
             .withColumn("similarity", alike("text", "centre_text"))
-            .where(F.col("similarity") >= threshold).select("node", "centre", "similarity"))
+            .where(F.col("similarity") >= threshold))
 
 
 def _links(members: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Verified pairs of texts, found in rounds with more and more centres per bucket."""
-    links, active, slots = None, members, 1
-    while True:
-        slot = F.pmod(F.xxhash64("node", F.lit(slots)), F.lit(slots))
-        centres = (members if slots == 1 else members.join(active.select("bucket").distinct(), "bucket")) \
-            .groupBy("bucket", slot.alias("slot")).agg(F.max(F.struct("degree", "node")).alias("top")) \
+    """Verified pairs of texts: each with the centres of its buckets, then those without a
+    link with the centres of finer buckets."""
+
+    def met(nodes: DataFrame, among: DataFrame, slots: int) -> DataFrame:
+        slot = F.pmod(F.xxhash64("node"), F.lit(slots)).alias("slot")
+        centres = among.groupBy("bucket", slot).agg(F.max(F.struct("degree", "node")).alias("top")) \
             .select("bucket", F.col("top.node").alias("centre"))
-        met = active.join(centres, "bucket").select("bucket", "node", "centre")
-        pairs = met.where("node != centre").select("node", "centre").distinct()
-        found = _verified(pairs, texts, rarity, threshold).checkpoint()
-        links = found if links is None else links.union(found)
-        settled = met.join(found.select("node", "centre", F.lit(True).alias("linked")), ["node", "centre"], "left") \
-            .groupBy("bucket", "node") \
-            .agg(F.max(F.col("linked").isNotNull() | (F.col("node") == F.col("centre"))).alias("done"))
-        waiting = settled.where("not done").select("bucket", "node")
-        crowded = waiting.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-        active = waiting.join(crowded, "bucket").checkpoint()
-        if active.isEmpty():
-            return links
-        slots *= 4
+        pairs = nodes.join(centres, "bucket").where("node != centre").select("node", "centre").distinct()
+        return _verified(pairs, texts, rarity, threshold).select("node", "centre").checkpoint()
+
+    first = met(members, members, 1)
+    linked = first.select("node").union(first.select("centre")).distinct()
+    # In a bucket of two, all there is has been compared.
+    waiting = members.where("size > 2").select("node").distinct().join(linked, "node", "anti").checkpoint()
+    if waiting.isEmpty():
+        return first
+    finer = _buckets(texts, rarity, *FINER_BANDS).checkpoint()
+    return first.union(met(finer.join(waiting, "node"), finer, 2))
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -143,13 +147,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_digest(text_col).alias("node"))
     rarity = spark.sparkContext.broadcast(word_rarity(rows.select("text")))
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("first")).checkpoint()
-    members = _buckets(rows.where("node is not null").select("text", "node"), rarity).checkpoint()
+    members = _buckets(rows.where("node is not null").select("text", "node"), rarity, *BANDS).checkpoint()
     wanted = members.select("node").distinct().join(nodes, "node")
     # The id beside the digest spreads the rows of a text with very many copies.
     texts = rows.alias("r").join(wanted.alias("w"), (F.col("r.node") == F.col("w.node"))
                                  & F.col("r.id").eqNullSafe(F.col("w.first"))) \
         .select("r.node", "r.text").dropDuplicates(["node"]).checkpoint()
-    links = _links(members, texts, rarity, threshold).select("node", "centre").distinct().checkpoint()
+    links = _links(members, texts, rarity, threshold).distinct().checkpoint()
     linked = links.select("node").union(links.select("centre")).groupBy("node").agg(F.count("*").alias("n_links"))
     components = _components(links).join(linked, "node")
     placed = nodes.join(components, "node", "left") \

@@ -117,10 +117,11 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gamma(2, 1) values r, the logarithms of others, and uniform values."""
+    """The grid's step r, its shift beta, and where a shingle's race begins: log c + r beta - r,
+    for random r and c of Gamma(2, 1) and uniform beta."""
     random = np.random.Generator(np.random.PCG64(20))
-    return (random.gamma(2, 1, DRAWS).astype(np.float32), np.log(random.gamma(2, 1, DRAWS)).astype(np.float32),
-            random.random(DRAWS, np.float32))
+    r, log_c, beta = random.gamma(2, 1, DRAWS), np.log(random.gamma(2, 1, DRAWS)), random.random(DRAWS)
+    return tuple(x.astype(np.float32) for x in (r, beta, log_c + r * beta - r))
 
 
 def samples(shingles: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
@@ -131,17 +132,20 @@ def samples(shingles: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
     shingle whose grid cell comes first under an exponential race is the sample,
     together with the cell.
     """
-    r, log_c, beta = _draws()
+    grids, shifts, begins = _draws()
     seeds = mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(_BASE)) | np.uint64(1)
     best = np.full(n, np.inf, np.float32)
     out = np.zeros(n, np.uint64)
     columns = np.arange(n)
-    for start in range(0, len(shingles), 2048):
-        part = shingles[start:start + 2048]
+    for start in range(0, len(shingles), 512):
+        part = shingles[start:start + 512]
         draw = ((part[:, None] * seeds) >> np.uint64(48)).astype(np.int64)
-        grid, shift = r[draw], beta[draw]
-        cell = np.floor(np.log(weight[start:start + 2048])[:, None] / grid + shift)
-        race = log_c[draw] - grid * (cell - shift) - grid
+        grid = grids[draw]
+        cell = np.log(weight[start:start + 512])[:, None] / grid
+        cell += shifts[draw]
+        np.floor(cell, out=cell)
+        grid *= cell
+        race = begins[draw] - grid
         first = race.argmin(axis=0)
         value = race[first, columns]
         sample = mix(part[first] + cell[first, columns].astype(np.int64).astype(np.uint64) * np.uint64(_BASE))
