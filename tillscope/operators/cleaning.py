@@ -71,7 +71,7 @@ def fails_retail_discount() -> Column:
 
 
 def fails_cutoff(cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
-    return F.coalesce(F.col("day") > cfg.cutoff_day, F.lit(False))
+    return ~F.coalesce(F.col("day") <= cfg.cutoff_day, F.lit(False))
 
 
 def rejection_reason(cfg: RetailConfig = DEFAULT_CONFIG) -> Column:
