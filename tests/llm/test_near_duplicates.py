@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
-from tillscope.llm import weighted_shingles as shingles
+from tillscope.llm import near_duplicates, weighted_shingles as shingles
 from tillscope.llm.near_duplicates import near_duplicate_classes, without_near_duplicates, word_rarity
 
 SCHEMA = "doc_id long, text string, node string, size int"
@@ -46,6 +47,31 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert {r.doc_id for r in without_near_duplicates(docs).collect()} == set(got.values())
 
 
+@pytest.mark.parametrize("part_texts", [1000, 20])
+def test_every_link_in_a_group_counts(spark, monkeypatch, part_texts):
+    monkeypatch.setattr(near_duplicates, "PART_TEXTS", part_texts)
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    base = [word() for _ in range(400)]
+    texts = []
+    for _ in range(25):  # pairs are alike at 0.9, texts of different pairs mostly at less than 0.8
+        words = list(base)
+        for at in rng.sample(range(400), 12):
+            words[at] = word()
+        texts.append(" ".join(words))
+        words[rng.randrange(400)] = word()
+        texts.append(" ".join(words))
+    for i in range(30):  # a chain: each text is alike to its neighbours only
+        texts.append(" ".join(base[::-1][8 * i:8 * i + 150]))
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], SCHEMA)
+    rarity = word_rarity(docs.select("text"))
+    sets = [shingles.weights(words, rarity) for words in shingles.word_hashes(texts)]
+    links = [sum(i != j and shingles.similarity(a, b) >= 0.8 for j, b in enumerate(sets)) for i, a in enumerate(sets)]
+    got = {r.doc_id: r for r in near_duplicate_classes(docs).collect()}
+    assert min(links) > 0 and [got[i].n_links for i in range(len(texts))] == links
+    assert all(got[i].class_id == got[i - i % 2].class_id for i in range(50)) and {got[i].class_id for i in range(50, 80)} == {50}
+
+
 def test_copies_missing_texts_and_repeated_rows(spark):
     rows = [(5, "same text here", "a", 1), (3, "same text here", "b", 2), (3, "same text here", "b", 2), (7, None, "c", 3),
             (8, "", "d", 4), (9, "", None, None), (None, "alone", "e", 5), (6, "!!", "f", 6), (4, "!!", "g", 7)]

@@ -6,31 +6,31 @@ linked only if the weighted Jaccard similarity of the two whole texts reaches th
 threshold. Linked texts, and all that are linked to them in turn, form one class.
 
 Equal texts are one text here: they share a digest, are compared once and cost no pairs.
-Within a band's bucket, texts are compared with a centre, not each with each: the text that
-meets most others, which in a group of edited copies is the one closest to the original.
-Texts left without a link meet again in finer buckets, of more samples each, whose members
-are closer to one another; there each has two centres. So comparisons grow with the number
-of texts and not with the square of a group. The price: a text is missed if none of the
-texts it resembles is a centre it meets, and two classes stay apart if only such a pair
-would join them.
+All other texts that share a band's bucket are compared with one another, each two of them
+once, in the first bucket they share. A large bucket is dealt into parts, and each two parts
+are compared by a task of their own, which sums what all their texts share in tables and
+returns a row per text, not per pair. So only the work inside a group of similar texts grows
+with its square. A pair that shares no bucket is missed: about 2 in 1000 at the threshold.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tillscope.llm.weighted_shingles import (FREQUENCY_GROUPS, band_keys, frequency_group, samples, similarity,
-                                             weights, word_hashes)
+from tillscope.llm.weighted_shingles import (FREQUENCY_GROUPS, band_keys, frequency_group, numbered, samples,
+                                             shared_weight, weights, word_hashes)
 from tillscope.session import checkpoint_root
 
 #: Bands and samples in each.
-BANDS = (12, 4)
-FINER_BANDS = (24, 8)
+BANDS, ROWS = 12, 4
 THRESHOLD = 0.8
+#: A part of a bucket has about this many texts and characters at most.
+PART_TEXTS, PART_CHARS = 1000, 1 << 24
 
 
 def text_digest(text: str | Column) -> Column:
@@ -59,60 +59,70 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + counts[-1]) / (1 + counts[:-1]))).astype(np.float32)
 
 
-def _buckets(texts: DataFrame, rarity, n_bands: int, rows: int) -> DataFrame:
-    """(bucket, size, node, degree) of every text that shares a bucket with another one;
-    the degree sums the sizes of all its buckets."""
+def _buckets(texts: DataFrame, rarity) -> DataFrame:
+    """(bucket, node, parts, buckets) of every text that shares a bucket with another one:
+    how many parts the bucket is dealt into, and all buckets of the text. Of buckets with the
+    same texts one is kept."""
 
     @F.pandas_udf("array<long>")
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield pd.Series([band_keys(samples(*weights(words, rarity.value), n_bands * rows), n_bands)
+            yield pd.Series([band_keys(samples(*weights(words, rarity.value), BANDS * ROWS), BANDS)
                              if len(words) else [] for words in word_hashes(batch)], dtype=object)
 
-    entries = texts.select(F.explode(bands("text")).alias("bucket"), "node").distinct()
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    entries = texts.select(F.explode(bands("text")).alias("bucket"), "node", F.length("text").alias("chars")).distinct().checkpoint()
+    mark = lambda seed: F.bit_xor(F.xxhash64("node", F.lit(seed))).alias(f"mark_{seed}")
+    parts = F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("chars") / PART_CHARS)).cast("int")
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("size"), parts.alias("parts"), mark(0), mark(1)) \
+        .where("size > 1").groupBy("mark_0", "mark_1").agg(F.min(F.struct("bucket", "parts")).alias("kept")).select("kept.*")
     by_node = Window.partitionBy("node")  # a node has one row per band
-    return entries.join(shared, "bucket").select("bucket", "size", "node", F.sum("size").over(by_node).alias("degree"))
+    return entries.join(shared, "bucket").select("bucket", "node", "parts", F.collect_list("bucket").over(by_node).alias("buckets"))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
-    """The pairs (node, centre) whose whole texts are alike."""
-
-    @F.pandas_udf("double")
-    def alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for left, right in batches:
-            known, scores = {}, []  # a centre comes with many nodes
-            for a, b in zip(left, right):
-                if b not in known:
-                    known = {b: weights(next(word_hashes([b])), rarity.value)}
-                scores.append(similarity(weights(next(word_hashes([a])), rarity.value), known[b]))
-            yield pd.Series(scores, dtype="float64")
-
-    centres = texts.select(F.col("node").alias("centre"), F.col("text").alias("centre_text"))
-    return (pairs.join(texts, "node").join(centres, "centre")
-            .withColumn("similarity", alike("text", "centre_text"))
-            .where(F.col("similarity") >= threshold))
+def _first_linked(alike: np.ndarray) -> np.ndarray:
+    """For each row of a table of links, the first row that it reaches over any of them."""
+    first = np.arange(len(alike))
+    while True:
+        lower = np.minimum(first, np.where(alike, first, len(alike)).min(axis=1))
+        lower = lower[lower]
+        if (lower == first).all():
+            return first
+        first = lower
 
 
 def _links(members: DataFrame, texts: DataFrame, rarity, threshold: float) -> DataFrame:
-    """Verified pairs of texts: each with the centres of its buckets, then those without a
-    link with the centres of finer buckets."""
-
-    def met(nodes: DataFrame, among: DataFrame, slots: int) -> DataFrame:
-        slot = F.pmod(F.xxhash64("node"), F.lit(slots)).alias("slot")
-        centres = among.groupBy("bucket", slot).agg(F.max(F.struct("degree", "node")).alias("top")) \
-            .select("bucket", F.col("top.node").alias("centre"))
-        pairs = nodes.join(centres, "bucket").where("node != centre").select("node", "centre").distinct()
-        return _verified(pairs, texts, rarity, threshold).select("node", "centre").checkpoint()
-
-    first = met(members, members, 1)
-    linked = first.select("node").union(first.select("centre")).distinct()
-    # In a bucket of two, all there is has been compared.
-    waiting = members.where("size > 2").select("node").distinct().join(linked, "node", "anti").checkpoint()
-    if waiting.isEmpty():
-        return first
-    finer = _buckets(texts, rarity, *FINER_BANDS).checkpoint()
-    return first.union(met(finer.join(waiting, "node"), finer, 2))
+    """(node, centre, links): for each two parts of a bucket, the texts with links that no
+    earlier bucket has, how many, and one text for all that are linked there."""
+
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in zip(*(batch[c] for c in batch)))
+        for (bucket, low, high), cell in groupby(rows, key=lambda row: row[:3]):
+            part, node, buckets, text = (list(column) for column in list(zip(*cell))[3:])
+            n = len(node)
+            owner, keys = np.repeat(np.arange(n), [len(b) for b in buckets]), np.concatenate(buckets)
+            earlier = keys < bucket
+            new = shared_weight(owner[earlier], keys[earlier], np.ones(earlier.sum()), n) == 0
+            new &= ~np.eye(n, dtype=bool) if low == high else np.not_equal.outer(part, part)
+            needed = new.any(axis=1)
+            if not needed.any():
+                continue
+            sets = [numbered(words, rarity.value) for words in word_hashes([t if x else "" for t, x in zip(text, needed)])]
+            owner = np.repeat(np.arange(n), [len(shingles) for shingles, _ in sets])
+            shingles, weight = (np.concatenate(x) for x in zip(*sets))
+            common = shared_weight(owner, shingles, weight, n)
+            whole = np.bincount(owner, weight, n)
+            alike = new & (common > 0) & (common >= threshold * (np.add.outer(whole, whole) - common))
+            links, first = alike.sum(axis=1), _first_linked(alike)
+            yield pd.DataFrame([(node[i], node[first[i]], links[i]) for i in np.flatnonzero(links)],
+                               columns=["node", "centre", "links"])
+
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    cell = ["bucket", "low", "high"]
+    return members.join(texts, "node").withColumn("part", part) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
+        .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                "part", "node", "buckets", "text") \
+        .repartition(*cell).sortWithinPartitions(*cell).mapInPandas(compared, "node binary, centre binary, links long")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -147,15 +157,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), text_digest(text_col).alias("node"))
     rarity = spark.sparkContext.broadcast(word_rarity(rows.select("text")))
     nodes = rows.where("node is not null").groupBy("node").agg(F.min("id").alias("first")).checkpoint()
-    members = _buckets(rows.where("node is not null").select("text", "node"), rarity, *BANDS).checkpoint()
+    members = _buckets(rows.where("node is not null").select("text", "node"), rarity).checkpoint()
     wanted = members.select("node").distinct().join(nodes, "node")
     # The id beside the digest spreads the rows of a text with very many copies.
     texts = rows.alias("r").join(wanted.alias("w"), (F.col("r.node") == F.col("w.node"))
                                  & F.col("r.id").eqNullSafe(F.col("w.first"))) \
         .select("r.node", "r.text").dropDuplicates(["node"]).checkpoint()
-    links = _links(members, texts, rarity, threshold).distinct().checkpoint()
-    linked = links.select("node").union(links.select("centre")).groupBy("node").agg(F.count("*").alias("n_links"))
-    components = _components(links).join(linked, "node")
+    links = _links(members, texts, rarity, threshold).checkpoint()
+    linked = links.groupBy("node").agg(F.sum("links").alias("n_links"))
+    components = _components(links.where("node != centre")).join(linked, "node")
     placed = nodes.join(components, "node", "left") \
         .select("node", "first", F.coalesce("component", "node").alias("component"),
                 F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -22,6 +22,8 @@ FREQUENCY_GROUPS = 1 << 16
 GROUP_CHARS = 1 << 19
 #: Random triples that samples draw from; one sample of one shingle takes one of them.
 DRAWS = 1 << 16
+#: So many items are laid out in one table when what sets share is summed.
+COLUMNS = 2048
 
 _BASE = 0x9E3779B97F4A7C15
 
@@ -91,11 +93,10 @@ def frequency_group(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(48)).astype(np.int64)
 
 
-def weights(words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct shingles of a text, ascending, and their weights. ``rarity`` has the
-    inverse document frequency of each group of words."""
+def _counted(words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of a text, ascending, the weight of one of each, and how often they occur."""
     if not len(words):
-        return words, np.zeros(0, np.float32)
+        return words, np.zeros(0, np.float32), np.zeros(0, np.int64)
     span = min(WORDS, len(words))
     n = len(words) - span + 1
     shingles, rare = np.zeros(n, np.uint64), np.zeros(n, np.float32)
@@ -104,7 +105,42 @@ def weights(words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarr
         shingles = shingles * np.uint64(0xFF51AFD7ED558CCD) + words[i:i + n]
         rare = rare + each[i:i + n]
     distinct, first, counts = np.unique(mix(shingles), return_index=True, return_counts=True)
-    return distinct, counts.astype(np.float32) * rare[first] / np.float32(span)
+    return distinct, rare[first] / np.float32(span), counts
+
+
+def weights(words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles of a text, ascending, and their weights. ``rarity`` has the
+    inverse document frequency of each group of words."""
+    distinct, one, counts = _counted(words, rarity)
+    return distinct, counts.astype(np.float32) * one
+
+
+def numbered(words: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All shingles of a text, equal ones told apart by a number, and the weight of each. What
+    two texts share of these weighs as much as the smaller weights of ``weights`` together."""
+    distinct, one, counts = _counted(words, rarity)
+    turn = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return mix(np.repeat(distinct, counts) + turn.astype(np.uint64) * np.uint64(_BASE)), np.repeat(one, counts)
+
+
+def shared_weight(owner: np.ndarray, item: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+    """For each two of ``n`` owners, the weight of the items that both have. An owner has an
+    item once, and an item weighs the same everywhere."""
+    _, column, counts = np.unique(item, return_inverse=True, return_counts=True)
+    common = counts > 1  # what only one owner has is shared with nobody
+    kept = np.flatnonzero(common[column])
+    column = (np.cumsum(common) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    owner, column, weight = owner[kept][order], column[order], weight[kept][order]
+    out = np.zeros((n, n))
+    for start in range(0, int(common.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (start, start + COLUMNS))
+        table = np.zeros((n, column[b - 1] - start + 1))
+        table[owner[a:b], column[a:b] - start] = 1
+        value = np.zeros(table.shape[1])
+        value[column[a:b] - start] = weight[a:b]
+        out += (table * value) @ table.T
+    return out
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
