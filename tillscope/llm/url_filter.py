@@ -1,9 +1,9 @@
 """URL filtering by host rules and by templates of paths.
 
 Fixed rules decide first. For all other pages, each host's paths form a tree of segments,
-which is walked from the host down: numbers become wildcards, so do segments too rare among
-their siblings, and siblings are merged when their labels do not differ statistically. A
-path thus falls under a template. Pages that the rules decide are its labelled examples: a
+which is walked from the host down: numbers become wildcards, and siblings are merged when
+their labels do not differ statistically. Segments too rare for that test become a wildcard
+where their labels do not contradict most of their rare siblings. A path thus falls under a template. Pages that the rules decide are its labelled examples: a
 template is rejected when the smoothed share of blocked pages among them is high enough.
 """
 
@@ -21,9 +21,9 @@ from tillscope.session import checkpoint_root
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 #: Segments of a path that may stay literal; those after them keep only their shape.
 DEPTH = 3
-#: A literal segment needs so many pages, and this share of its parent's.
-LEAST_PAGES, LEAST_SHARE = 5, 0.01
-#: Unlabelled pages are taken for clean: so many imagined examples with this share of blocked ones.
+#: With fewer pages, a segment is rare.
+LEAST_PAGES = 5
+#: Unlabelled pages, and so many imagined ones, count as examples with this share of blocked ones.
 PRIOR_PAGES, PRIOR_BLOCKED = 2.0, 0.1
 REJECTED = 0.5
 
@@ -60,8 +60,9 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "#"), "[^/]{40,}", "*")
 
 
-def _purity(blocked: str, allowed: str) -> Column:
-    return (F.col(blocked) + PRIOR_PAGES * PRIOR_BLOCKED) / (F.col(blocked) + F.col(allowed) + PRIOR_PAGES)
+def _purity() -> Column:
+    unlabelled = F.col("pages") - F.col("blocked") - F.col("allowed")
+    return (F.col("blocked") + (unlabelled + PRIOR_PAGES) * PRIOR_BLOCKED) / (F.col("pages") + PRIOR_PAGES)
 
 
 def path_templates(shapes: DataFrame) -> DataFrame:
@@ -71,16 +72,19 @@ def path_templates(shapes: DataFrame) -> DataFrame:
     for level in range(1, DEPTH + 1):
         tree = tree.withColumn("_segment", F.coalesce(F.get("_segments", F.lit(level)), F.lit("")))
         branches = tree.groupBy("host", "template", "_segment").agg(*sums)
-        parents = branches.groupBy("host", "template").agg(F.sum("pages").alias("_all"))
+        rare, mostly_blocked = F.col("pages") < LEAST_PAGES, F.col("blocked") > F.col("allowed")
+        # A rare branch without labels is judged by how many rare siblings are blocked, not by their pages.
+        share = (F.count_if(rare & mostly_blocked) + PRIOR_PAGES * PRIOR_BLOCKED) / (F.count_if(rare) + PRIOR_PAGES)
+        parents = branches.groupBy("host", "template").agg((share > REJECTED).alias("_usual"))
         # Labels differ when the purities of two branches fall on different sides by more than chance.
-        margin = F.sqrt(_purity("blocked", "allowed") * (1 - _purity("blocked", "allowed"))
-                        / (F.col("blocked") + F.col("allowed") + PRIOR_PAGES))
-        leaning = F.when(_purity("blocked", "allowed") - margin > REJECTED, "blocked") \
-            .when((_purity("blocked", "allowed") + margin < REJECTED) & (F.col("allowed") > 0), "allowed") \
-            .when(F.col("blocked") + F.col("allowed") > 0, "mixed").otherwise("unknown")
-        rare = (F.col("pages") < LEAST_PAGES) | (F.col("pages") < LEAST_SHARE * F.col("_all"))
+        margin = F.sqrt(_purity() * (1 - _purity()) / (F.col("pages") + PRIOR_PAGES))
+        labelled = F.col("blocked") + F.col("allowed") > 0
+        leaning = F.when(_purity() - margin > REJECTED, "blocked") \
+            .when((_purity() + margin < REJECTED) & (F.col("allowed") > 0), "allowed") \
+            .when(labelled, "mixed").otherwise("unknown")
+        unusual = labelled & (mostly_blocked != F.col("_usual"))
         judged = branches.join(parents, ["host", "template"]) \
-            .withColumn("_kind", F.when(rare, "rare").otherwise(leaning))
+            .withColumn("_kind", F.when(rare & unusual, "unusual").when(rare, "rare").otherwise(leaning))
         names = judged.groupBy("host", "template", "_kind").agg(F.min("_segment").alias("_first"),
                                                                 F.max("_segment").alias("_last"))
         name = F.when((F.col("_kind") == "rare") & (F.col("_first") != F.col("_last")), "*") \
@@ -113,8 +117,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, url_c
         F.count("*").alias("pages"), F.count_if(known == "block").alias("blocked"),
         F.count_if(known == "allow").alias("allowed")).checkpoint()
     placed = path_templates(shapes)
-    purity = placed.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")) \
-        .select("host", "template", (_purity("blocked", "allowed") > REJECTED).alias("_rejected"))
+    purity = placed.groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("pages", "blocked", "allowed")]) \
+        .select("host", "template", (_purity() > REJECTED).alias("_rejected"))
     verdicts = placed.join(purity, ["host", "template"]).select(
         F.col("host").alias("_host"), F.col("shape").alias("_shape"), F.col("template").alias("_template"), "_rejected") \
         .checkpoint()
