@@ -54,6 +54,17 @@ def test_fingerprints_see_order_and_repeats(spark):
     assert len(found["blank"]) == 1 and len(found["repeats"]) == 64
 
 
+def test_fingerprints_of_scripts_without_spaces(spark):
+    rng = np.random.default_rng(8)
+    for first in (0x4E00, 0x3041, 0x0E01):  # Chinese, Japanese, Thai; made up of random letters
+        text = "".join(map(chr, first + rng.integers(0, 46, 1000)))
+        other = "".join(map(chr, first + rng.integers(0, 46, 1000)))
+        frame = spark.createDataFrame([(text, text[:500] + other[:500], other)], "a string, b string, c string")
+        near = lambda x: likeness(fingerprint(F.col("a")), fingerprint(F.col(x)))
+        half, none = frame.select(near("b"), near("c")).first()
+        assert half > 0.3 and half > none + 0.1
+
+
 def test_mixing_meets_its_limit(spark):
     rows = [(i, "one two three four", "big" if i < 4000 else "mid" if i < 5000 else None, "p") for i in range(5200)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, place string")

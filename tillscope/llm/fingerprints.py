@@ -1,7 +1,7 @@
 """Fingerprints of texts by order MinHash: alike if much of a text is kept, in its order.
 
 A text's k-mers are pairs of neighbouring words, numbered by occurrence, so that repeats
-count. A hash deals them into buckets. From each bucket the two of smallest hash are taken
+count. In scripts without spaces between words, each character counts as a word. A hash deals them into buckets. From each bucket the two of smallest hash are taken
 and hashed together in the order in which they stand in the text. Unlike plain MinHash,
 which only sees which k-mers two texts share, such entries also change when text moves.
 
@@ -20,6 +20,10 @@ PLACE = (1 << PLACE_BITS) - 1
 BUCKET_BITS = 6
 #: An entry is 32 bits: the bucket above, the hash of its k-mers below.
 ENTRY_BITS = 32 - BUCKET_BITS
+#: Characters of scripts that put no spaces between words.
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+#: What stands between two words.
+_BREAK = rf"\s+|(?={_UNSPACED})|(?<={_UNSPACED})"
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -72,7 +76,7 @@ def fingerprint(text: Column) -> Column:
     Equal texts have equal fingerprints. NULL and empty texts have no entries. The last word
     also forms a k-mer with the text's end; white space alone counts as one word.
     """
-    words = F.filter(F.split(text, r"\s+"), lambda w: w != "")
+    words = F.filter(F.split(text, _BREAK), lambda w: w != "")
     hashes = _let(words, lambda w: F.transform(F.when(F.size(w) > 0, w).otherwise(F.array(F.lit(" "))), lambda x: F.xxhash64(x)))
     pairs = _let(hashes, lambda h: F.transform(h, lambda x, i: _packed(F.xxhash64(x, F.get(h, i + 1)), i)))
     numbered = _let(F.sort_array(pairs), lambda s: F.transform(s, lambda item, i: _numbered(s, item, i)))
