@@ -7,8 +7,9 @@ their shape, the words and signs around them and the kind of file, and is decode
 the Viterbi algorithm. Its training tags are the rules' own findings in a sample of the
 documents, with half of the words around them hidden so that shape counts as well.
 
-Only tokens with a digit can be part of a tagged secret. All others are outside with
-certainty, so decoding the runs of tokens with digits gives the tags of the whole chain.
+Tokens are looked at if they have a digit or mixed case, are long, or stand after an
+assignment sign, a quote or a word that hints at secrets. Nothing tells the other ones from
+plain words: they are outside, and the runs between them are decoded one by one.
 """
 
 from __future__ import annotations
@@ -31,12 +32,15 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-_DIGITS = re.compile(r"[0-9]+")
 _BEFORE = re.compile(r"[A-Za-z0-9+/_.=-]*\Z")
 _AFTER = re.compile(r"[A-Za-z0-9+/_.=-]*")
 _WORD = re.compile(r"[A-Za-z]+")
 #: Words near which strings are often secrets.
 HINTS = frozenset("password passwd pwd secret token key apikey auth bearer credential credentials private access".split())
+#: Where a token may be a secret: at the last character of a match, or after a hint.
+_TELLING = re.compile(rf"""[0-9]+|[a-z][A-Z]|[=:]\x20*["']?[A-Za-z]|(?<![A-Za-z])["'][A-Za-z]|[A-Za-z]{{20}}"""
+                      rf"""|(?<![A-Za-z])(?P<hint>(?i:{'|'.join(sorted(HINTS))}))(?![A-Za-z])""")
+_TOKEN = re.compile(r"[+/_.=-]*[A-Za-z0-9]")
 #: Characters looked at before and after a token.
 NEAR = 32
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -53,17 +57,32 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Tokens that may be secrets, in order."""
+    end = 0
+    for telling in _TELLING.finditer(text):
+        if telling["hint"]:  # the next two tokens, as in "password is ..."
+            after = max(end, _AFTER.match(text, telling.end()).end())
+            if "=" in text[telling.end():after]:
+                continue  # a name and its value in one token, found at the sign
+            for _ in range(2):
+                if token := _TOKEN.search(text, after, after + NEAR):
+                    after = end = _AFTER.match(text, token.end()).end()
+                    yield token.start(), end
+        elif (at := telling.end() - 1) >= end:
+            start = max(end, at - len(_BEFORE.search(text[max(end, at - 512):at])[0]))
+            end = _AFTER.match(text, at).end()
+            yield start, end
+
+
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of neighbouring tokens that each have a digit, with no word between them."""
+    """Runs of neighbouring candidates, with no word between them."""
     run, end = [], 0
-    for digits in _DIGITS.finditer(text):
-        if digits.start() < end:
-            continue
-        start = max(end, digits.start() - len(_BEFORE.search(text[max(end, digits.start() - 512):digits.start()])[0]))
+    for start, stop in _candidates(text):
         if run and (start - end > NEAR or _WORD.search(text, end, start)):
             yield run
             run = []
-        end = _AFTER.match(text, digits.end()).end()
+        end = stop
         run.append((start, end))
     if run:
         yield run
@@ -79,7 +98,8 @@ def _features(text: str, start: int, end: int, file_kind: str, hide_words: bool
              f"hex {all(c in '0123456789abcdef' for c in token)}"]
     if hide_words:
         return ["any", *shape]
-    words = [w.lower() for w in _WORD.findall(before)[-2:]]
+    name = token.rstrip("=").rpartition("=")[0]  # of an assignment without spaces
+    words = [w.lower() for w in _WORD.findall(f"{before} {name}" if name else before)[-2:]]
     return ["any", *shape, f"file {file_kind}", f"hint {any(w in HINTS for w in words)}",
             f"sign {next((c for c in reversed(before.rstrip(' ')) if not c.isalnum()), '-') if before[-1:] in ' =:' else '-'}",
             f"quoted {before[-1:] in ('\"', chr(39)) and after[:1] == before[-1:]}",
