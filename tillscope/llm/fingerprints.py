@@ -21,7 +21,7 @@ BUCKET_BITS = 6
 #: An entry is 32 bits: the bucket above, the hash of its k-mers below.
 ENTRY_BITS = 32 - BUCKET_BITS
 #: Characters of scripts that put no spaces between words.
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+_UNSPACED = r"[\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{3007}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]"
 #: What stands between two words.
 _BREAK = rf"\s+|(?={_UNSPACED})|(?<={_UNSPACED})"
 
@@ -76,7 +76,7 @@ def fingerprint(text: Column) -> Column:
     Equal texts have equal fingerprints. NULL and empty texts have no entries. The last word
     also forms a k-mer with the text's end; white space alone counts as one word.
     """
-    words = F.filter(F.split(text, _BREAK), lambda w: w != "")
+    words = F.filter(F.when(text.rlike(_UNSPACED), F.split(text, _BREAK)).otherwise(F.split(text, r"\s+")), lambda w: w != "")
     hashes = _let(words, lambda w: F.transform(F.when(F.size(w) > 0, w).otherwise(F.array(F.lit(" "))), lambda x: F.xxhash64(x)))
     pairs = _let(hashes, lambda h: F.transform(h, lambda x, i: _packed(F.xxhash64(x, F.get(h, i + 1)), i)))
     numbered = _let(F.sort_array(pairs), lambda s: F.transform(s, lambda item, i: _numbered(s, item, i)))
