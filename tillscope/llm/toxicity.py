@@ -193,7 +193,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
 
     At most ``SAMPLE_TEXTS`` labels are used, chosen by a hash, and few of each group of copies,
     whose common words would pass for marks; the driver receives candidate words, votes and
-    signals, no texts. Without toxic or without clean labels every score is 0.5.
+    signals, no texts. Where the labels give no word that marks toxic texts, as without toxic or
+    without clean ones, nothing speaks against any text: every score is 0.
     """
     checkpoint_root(docs.sparkSession)
     drawn = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).alias("label")) \
@@ -202,9 +203,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = texts.repartition(id_col).withColumn("sketch", F.pandas_udf(_sketch, "first long, second long")("text")).select("text", "label", "sketch.*") \
         .dropDuplicates(["label", "first"]).dropDuplicates(["label", "second"]).select("text", "label").checkpoint()
     voters = find_voters(sample.where("label = 1").select("text"), sample.where("label = 0").select("text"))
-    totals = {row.label: row.n for row in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not voters:
-        return {}, [math.log((totals.get(1, 0) + 1) / (totals.get(0, 0) + 1)), 0, 0, 0, 0, 0, 0]
+        return {}, [-math.inf, 0, 0, 0, 0, 0, 0]
+    totals = {row.label: row.n for row in sample.groupBy("label").agg(F.count("*").alias("n")).collect()}
 
     def voted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lexicon = Lexicon(voters)
