@@ -18,7 +18,7 @@ broadcast after a size check, so the log is never shuffled for cleaning.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Observation, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY, MONEY_SUM, day_to_date, div_or_null
@@ -121,20 +121,35 @@ def quarantine(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT
             .select(*RAW_TRANSACTION_COLUMNS, "reason"))
 
 
-def cleaning_report(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One-row audit: rows in, removed per rule, rows out and revenue kept."""
-    lines = with_reason(trans, product, cfg)
+def _audit_columns() -> list[Column]:
+    """Rows in, removed per rule, rows out and revenue, over lines that carry ``reason``."""
     reason = F.col("reason")
     removed = [F.count_if(reason == r).alias(f"removed_{name}") for r, name in zip(
         REASONS, ("keyword", "price", "cap", "discount", "cutoff"))]
-    agg = lines.agg(
-        F.count(F.lit(1)).alias("rows_in"), *removed,
-        F.count_if(reason.isNull()).alias("rows_out"),
-        F.coalesce(F.sum("sales_value"), F.lit(0)).cast(MONEY_SUM).alias("revenue_in"),
-        F.coalesce(F.sum(F.when(reason.isNull(), F.col("sales_value"))), F.lit(0)).cast(MONEY_SUM)
-        .alias("revenue_out"))
-    return agg.withColumn("revenue_kept_pct",
-                          F.lit(100.0) * div_or_null(F.col("revenue_out"), F.col("revenue_in")))
+    return [F.count(F.lit(1)).alias("rows_in"), *removed, F.count_if(reason.isNull()).alias("rows_out"),
+            F.coalesce(F.sum("sales_value"), F.lit(0)).cast(MONEY_SUM).alias("revenue_in"),
+            F.coalesce(F.sum(F.when(reason.isNull(), F.col("sales_value"))), F.lit(0)).cast(MONEY_SUM).alias("revenue_out")]
+
+
+def cleaning_report(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One-row audit: rows in, removed per rule, rows out and revenue kept."""
+    return with_reason(trans, product, cfg).agg(*_audit_columns()).withColumn(
+        "revenue_kept_pct", F.lit(100.0) * div_or_null(F.col("revenue_out"), F.col("revenue_in")))
+
+
+def audited_transactions(trans: DataFrame, product: DataFrame, audit: Observation,
+                         cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The transaction fact, whose ``audit`` holds the figures of ``cleaning_report`` once the fact has
+    been written: both come from one reading of the log."""
+    lines = with_reason(trans, product, cfg).observe(audit, *_audit_columns())
+    return lines.where(F.col("reason").isNull()).select(*fact_columns(cfg))
+
+
+def audit_figures(audit: Observation) -> dict:
+    """The row of ``cleaning_report`` from the ``audit`` of a written fact."""
+    figures = audit.get
+    revenue_in = float(figures["revenue_in"])
+    return {**figures, "revenue_kept_pct": 100.0 * float(figures["revenue_out"]) / revenue_in if revenue_in else None}
 
 
 def outlier_impact(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY_SUM, lifecycle_status, zero_money
 from tillscope.functions.distributed import checkpointed
+from tillscope.functions.periods import with_period_value
 from tillscope.operators.intervals import purchase_intervals, visit_days
 
 
@@ -71,6 +72,17 @@ def customer_status_history(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG)
         .select("household_key", "valid_from", "valid_to", "status", (F.col("valid_to") == latest).alias("is_current"))
 
 
+def sales_by_prior_status(fact: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Monthly sales by the status each household had on the day before it bought, ``New`` on the
+    day of its first purchase."""
+    baskets = checkpointed(fact.groupBy("household_key", "date", "basket_id").agg(
+        F.sum("sales_value").alias("s"), F.count("*").alias("n")).withColumn("day_before", F.date_sub("date", 1)))
+    labelled = with_period_value(baskets, customer_status_history(baskets, cfg), "household_key", "day_before", "status")
+    return labelled.groupBy(F.trunc("date", "month").alias("month_start"), F.coalesce("status", F.lit("New")).alias("status_before")).agg(
+        F.sum("s").cast(MONEY_SUM).alias("sales"), F.sum("n").alias("lines"),
+        F.countDistinct("basket_id").alias("baskets"), F.countDistinct("household_key").alias("households"))
+
+
 FEATURES = ("lapse", "usual_gap", "lapse_in_gaps", "visits_30", "visits_90", "visits", "sales_90", "age")
 
 

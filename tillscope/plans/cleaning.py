@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.operators import cleaning as ops
 from tillscope.plans.common import FACT_SQL_CTES, default_out_dir, output_path, with_ctes, write_and_read
 from tillscope.sources.sinks import read_table, write_table
-from tillscope.sources.tables import read_raw_tables
+from tillscope.sources.tables import RawTables, read_raw_tables
 
 
 def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -18,22 +18,24 @@ def fact_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     The raw log and catalog are read with their declared schemas (ids as 64-bit
     integers). The cleaning audit (rows in, removed per rule, rows out, revenue
-    kept) is printed unless ``verbose`` is off.
+    kept) is taken while the fact is written, and printed unless ``verbose`` is off.
     """
-    out_dir = out_dir or default_out_dir(spark, data_dir, "fact_transactions")
     raw = read_raw_tables(spark, data_dir)
-    if verbose:
-        print_cleaning_report(ops.cleaning_report(raw.transaction_data, raw.product, cfg))
-    return write_and_read(ops.clean_transactions(raw.transaction_data, raw.product, cfg), spark, out_dir,
-                          "fact_transactions")
+    out_dir = out_dir or default_out_dir(spark, data_dir, "fact_transactions")
+    return write_audited_fact(raw, out_dir, cfg, verbose)
 
 
-FACT_TRANSACTIONS_SQL = with_ctes(FACT_SQL_CTES) + "SELECT * FROM fact"
+def write_audited_fact(raw: RawTables, out_dir: str | None, cfg: RetailConfig = DEFAULT_CONFIG, verbose: bool = True) -> DataFrame:
+    """Write the transaction fact and print its cleaning audit, in one reading of the log."""
+    if not verbose:
+        return write_and_read(ops.clean_transactions(raw.transaction_data, raw.product, cfg), raw.spark, out_dir, "fact_transactions")
+    audit = Observation("cleaning")
+    fact = write_and_read(ops.audited_transactions(raw.transaction_data, raw.product, audit, cfg), raw.spark, out_dir, "fact_transactions")
+    print("cleaning report: " + ", ".join(f"{k}={v}" for k, v in ops.audit_figures(audit).items()))
+    return fact
 
 
-def print_cleaning_report(report: DataFrame) -> None:
-    row = report.first()
-    print("cleaning report: " + ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+FACT_TRANSACTIONS_SQL = with_ctes(FACT_SQL_CTES) + "SELECT * FROM fact"
 
 
 def cleaning_report(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:

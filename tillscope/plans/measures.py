@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import year_month
-from tillscope.operators import measures as ops, slicing
+from tillscope.operators import measures as ops, reach, slicing
 from tillscope.plans.common import (CALENDAR_SQL_CTES, CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES,
-                                    with_ctes)
+                                    default_out_dir, with_ctes, write_and_read)
 from tillscope.plans.customers import AS_OF_SQL
 from tillscope.plans.star import Star
 
@@ -230,3 +232,61 @@ def sliced_sales_measures(spark: SparkSession, data_dir: str, by: tuple[str, ...
     households = star.households.join(star.rfm.select("household_key", "rfm_segment", "lifecycle_stage"), "household_key", "left")
     return slicing.sliced_sales_measures(star.fact, star.raw.product, households, star.as_of, by,
                                          SLICE_WHERE if where is None else where, year)
+
+
+def sales_pivot_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales measures for every combination of period, department and current customer status, with
+    all subtotals: one table behind the dashboard's filters."""
+    star = Star.load(spark, data_dir)
+    return reach.sales_pivot(star.fact, star.raw.product, star.current)
+
+
+SALES_PIVOT_WITH_TOTALS_SQL = with_ctes(FACT_SQL_CTES, CURRENT_SQL_CTES) + """,
+labelled AS (
+    SELECT f.sales_value, f.basket_id, p.department, c.current_status,
+           unnest(['all', strftime(f.date, '%Y'), year(f.date) || '-Q' || quarter(f.date), strftime(f.date, '%Y-%m')]) AS period
+    FROM fact f LEFT JOIN product p ON f.product_id = p.product_id
+    JOIN dim_customer_current c ON f.household_key = c.household_key
+)
+SELECT period, grouping(department) = 1 AS all_departments, department, grouping(current_status) = 1 AS all_statuses,
+       current_status, CAST(sum(sales_value) AS DECIMAL(20,2)) AS total_gross_sales, count(*) AS total_transactions,
+       count(DISTINCT basket_id) AS total_baskets,
+       CAST(sum(sales_value) AS DOUBLE) / count(DISTINCT basket_id) AS average_order_value
+FROM labelled
+GROUP BY GROUPING SETS ((period, department, current_status), (period, department), (period, current_status), (period))"""
+
+
+# Groups of departments whose reach the category managers follow.
+DEPARTMENT_GROUPS = {"fresh": ("PRODUCE", "MEAT", "DELI", "BAKERY"), "pantry": ("GROCERY", "FROZEN")}
+
+
+def reach_to_date(spark: SparkSession, data_dir: str, groups: Mapping[str, Sequence[str]] = DEPARTMENT_GROUPS,
+                  out_dir: str | None = None) -> DataFrame:
+    """Distinct baskets and households that groups of departments have reached since January.
+
+    Writes the summary per month and department, then answers from it alone;
+    ``operators.reach.reach_to_date`` takes the written table and any other groups."""
+    out_dir = out_dir or default_out_dir(spark, data_dir, "reach_to_date")
+    star = Star.load(spark, data_dir)
+    summary = write_and_read(reach.reach_summary(star.fact, star.raw.product), spark, out_dir, "reach_summary")
+    return reach.reach_to_date(summary, groups)
+
+
+REACH_TO_DATE_SQL = with_ctes(FACT_SQL_CTES) + """,
+months AS (
+    SELECT CAST(unnest(generate_series(min(date_trunc('month', date)), max(date_trunc('month', date)), INTERVAL 1 MONTH)) AS DATE) AS m
+    FROM fact
+),
+department_groups AS (
+    SELECT 'fresh' AS department_group, unnest(['PRODUCE', 'MEAT', 'DELI', 'BAKERY']) AS department
+    UNION ALL SELECT 'pantry', unnest(['GROCERY', 'FROZEN'])
+),
+sold AS (
+    SELECT g.department_group, f.date, f.basket_id, f.household_key
+    FROM fact f JOIN product p ON f.product_id = p.product_id JOIN department_groups g ON p.department = g.department
+)
+SELECT g.department_group, strftime(m, '%Y-%m') AS year_month,
+       count(DISTINCT s.basket_id) AS total_baskets, count(DISTINCT s.household_key) AS total_households
+FROM months CROSS JOIN (SELECT DISTINCT department_group FROM department_groups) g
+LEFT JOIN sold s ON s.department_group = g.department_group AND year(s.date) = year(m) AND s.date < m + INTERVAL 1 MONTH
+GROUP BY 1, 2"""

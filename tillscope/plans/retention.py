@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillscope.functions.distributed import checkpointed
 from tillscope.operators import retention as ops
-from tillscope.plans.common import default_out_dir, write_and_read
+from tillscope.plans.common import FACT_SQL_CTES, default_out_dir, with_ctes, write_and_read
 from tillscope.plans.star import Star
 
 
@@ -28,6 +28,24 @@ def customer_status_history(spark: SparkSession, data_dir: str, out_dir: str | N
     return write_and_read(history, spark, out_dir, "customer_status_history")
 
 
+def sales_by_prior_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's sales comes from households that were slipping away before they bought."""
+    return ops.sales_by_prior_status(Star.load(spark, data_dir).fact)
+
+
+SALES_BY_PRIOR_STATUS_SQL = with_ctes(FACT_SQL_CTES) + """,
+visits AS (
+    SELECT household_key, date, date - 1 - lag(date) OVER (PARTITION BY household_key ORDER BY date) AS lapse
+    FROM (SELECT DISTINCT household_key, date FROM fact)
+)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month_start,
+       CASE WHEN lapse IS NULL THEN 'New' WHEN lapse <= 14 THEN 'Active' WHEN lapse <= 30 THEN 'At-Risk'
+            WHEN lapse < 999 THEN 'Churned' ELSE 'Unknown' END AS status_before,
+       CAST(sum(sales_value) AS DECIMAL(20,2)) AS sales, count(*) AS lines, count(DISTINCT basket_id) AS baskets,
+       count(DISTINCT household_key) AS households
+FROM fact JOIN visits USING (household_key, date) GROUP BY 1, 2"""
+
+
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which households still shopping will be lost in the next 30 days; prints how well the
     back-test ranks them."""

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.operators import cleaning, dimensions, lifecycle, rfm
+from tillscope.operators import dimensions, lifecycle, rfm
 from tillscope.plans.common import (CALENDAR_SQL_CTES, CAMPAIGN_SQL_CTES, FACT_SQL_CTES, default_out_dir, output_path,
                                     with_ctes, write_and_read)
+from tillscope.plans.cleaning import write_audited_fact
 from tillscope.plans.star import Star
 from tillscope.sources.sinks import read_table, write_table
 
@@ -166,11 +167,7 @@ def lifecycle_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = out_dir or default_out_dir(spark, data_dir, "lifecycle_refresh")
     star = Star.load(spark, data_dir, cfg=cfg)
-    raw = star.raw
-    if verbose:
-        from tillscope.plans.cleaning import print_cleaning_report
-        print_cleaning_report(cleaning.cleaning_report(raw.transaction_data, raw.product, cfg))
-    fact = write_and_read(star.fact, spark, out_dir, "fact_transactions")
+    fact = write_audited_fact(star.raw, out_dir, cfg, verbose)
     counts = [("fact_transactions", fact.count())]
     for name, build in star_table_builders(star, fact):
         counts.append((name, write_and_read(build(), spark, out_dir, name).count()))
