@@ -41,31 +41,34 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return saved.select(*[F.col(c).alias(c) for c in saved.columns])
 
 
-def with_positions(df: DataFrame, order_cols: Sequence[str], weight_col: str | None = None,
-                   group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
-    """Add ``_before`` (weight of all rows ordered before this one in its group),
-    ``_w`` (this row's weight) and ``_n`` (the group's total weight)."""
+def with_running_totals(df: DataFrame, order_cols: Sequence[str], value_cols: Sequence[str],
+                        group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Add, for each whole-number column ``v`` of ``value_cols``, ``v_before`` (its sum over all rows
+    ordered before this one in its group) and ``v_all`` (its sum over the group)."""
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
-    keys = [*group_cols, *order_cols]
-    staged = checkpointed(df.withColumn("_w", weight)
-                          .repartitionByRange(parts, *_cols(keys))
+    staged = checkpointed(df.repartitionByRange(parts, *_cols([*group_cols, *order_cols]))
                           .withColumn("_pid", F.spark_partition_id()))
     # One row per (partition, group): range partitioning keeps each group's
     # rows in consecutive partitions, so this has at most parts + groups rows.
-    totals = staged.groupBy("_pid", *group_cols).agg(F.sum("_w").alias("_pw"))
-    by_group = Window.partitionBy(*group_cols).orderBy("_pid")
-    totals = (totals
-              .withColumn("_off", F.coalesce(F.sum("_pw").over(
-                  by_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_n", F.sum("_pw").over(Window.partitionBy(*group_cols)))
-              .drop("_pw"))
+    totals = staged.groupBy("_pid", *group_cols).agg(*[F.sum(v).alias(f"_{v}") for v in value_cols])
+    earlier = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select("_pid", *group_cols, *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"{v}_off") for v in value_cols],
+                           *[F.sum(f"_{v}").over(Window.partitionBy(*group_cols)).alias(f"{v}_all") for v in value_cols])
     inside = Window.partitionBy("_pid", *group_cols).orderBy(*_cols(order_cols)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (staged.join(F.broadcast(totals), ["_pid", *group_cols])
-            .withColumn("_before", F.col("_off") + F.sum("_w").over(inside) - F.col("_w"))
-            .drop("_off", "_pid"))
+    before = {f"{v}_before": F.col(f"{v}_off") + F.sum(v).over(inside) - F.col(v) for v in value_cols}
+    return staged.join(F.broadcast(totals), ["_pid", *group_cols]).withColumns(before) \
+        .drop("_pid", *[f"{v}_off" for v in value_cols])
+
+
+def with_positions(df: DataFrame, order_cols: Sequence[str], weight_col: str | None = None,
+                   group_cols: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+    """Add ``_before`` (weight of all rows ordered before this one in its group),
+    ``_w`` (this row's weight) and ``_n`` (the group's total weight)."""
+    weight = F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long")
+    return with_running_totals(df.withColumn("_w", weight), order_cols, ["_w"], group_cols, num_partitions) \
+        .withColumnsRenamed({"_w_before": "_before", "_w_all": "_n"})
 
 
 def quartile_rank_score(position_before: Column, n: Column) -> Column:

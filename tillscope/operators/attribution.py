@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import MONEY_SUM, div0, zero_money
-from tillscope.functions.distributed import skew_safe_join
+from tillscope.functions.distributed import skew_safe_join, with_running_totals
+from tillscope.functions.periods import with_period_value
 
 
 def campaign_cohorts(campaigns: DataFrame, campaign_table: DataFrame, redemptions: DataFrame) -> DataFrame:
@@ -282,3 +283,48 @@ def win_back_coupons(fact: DataFrame, current: DataFrame, campaigns: DataFrame,
             .agg(F.sum("s").cast(MONEY_SUM).alias("past_sales"), F.count("*").alias("products_bought"))
             .where("past_sales > 0").withColumn("coupon_rank", F.row_number().over(ranked)).where(F.col("coupon_rank") <= best)
             .select("household_key", "coupon_rank", "coupon_upc", "past_sales", "products_bought"))
+
+
+def sales_up_to(asked: DataFrame, fact: DataFrame) -> DataFrame:
+    """``asked`` (with ``household_key`` and ``day``) and ``sales_to_date``, the household's sales from
+    the start of the log to that day; NULL before its first line."""
+    by_day = Window.partitionBy("household_key").orderBy("day")  # at most one row for each day of the log
+    running = household_day_sales(fact).select(
+        "household_key", "day", F.sum("s").over(by_day).cast(MONEY_SUM).alias("sales_to_date"),
+        F.coalesce(F.lead("day").over(by_day) - 1, F.lit(2 ** 31 - 1)).alias("until"))
+    return with_period_value(asked, running, "household_key", "day", "sales_to_date", "day", "until")
+
+
+def matched_campaign_effect(pre_post: DataFrame, campaigns: DataFrame, fact: DataFrame, days: int = 90,
+                            tolerance: int = 10) -> DataFrame:
+    """Per campaign, the change of treatment households against that of control households which
+    spent alike before it.
+
+    A household's past is its sales in the ``days`` before the campaign. It is matched with every
+    control household whose past differs from its own by at most one part in ``tolerance``. No pairs
+    are formed: controls are put in the order of their past with running totals of their changes,
+    and the totals at both ends of a household's range give the mean of its matches.
+    """
+    cents = lambda amount: (amount * 100).cast("long")
+    members = pre_post.where("window_complete").join(F.broadcast(campaigns.select("campaign", "start_day")), "campaign") \
+        .withColumn("change", cents(F.col("post_sales") - F.col("pre_sales")))
+    asked = members.withColumn("end", F.explode(F.array(F.lit(1), F.lit(days + 1)))).withColumn("day", F.col("start_day") - F.col("end"))
+    to_date = zero_money("sales_to_date")
+    known = sales_up_to(asked, fact).groupBy("campaign", "household_key", "cohort", "change").agg(
+        cents(F.sum(F.when(F.col("end") == 1, to_date).otherwise(-to_date))).alias("past"))
+    # In units of a tolerance-th of a cent, so that the ends of a range are whole numbers.
+    past, treated = F.col("past") * tolerance, F.col("cohort") == "treatment"
+    place = lambda at, kind: F.struct(at.alias("at"), F.lit(kind).alias("kind"))
+    places = F.when(treated, F.array(place(past - F.abs("past"), 0), place(past + F.abs("past"), 2))).otherwise(F.array(place(past, 1)))
+    ranked = with_running_totals(known.select("*", F.inline(places)).withColumns({
+        "n": F.when(treated, 0).otherwise(1), "changes": F.when(treated, 0).otherwise(F.col("change"))}),
+        ["at", "kind"], ["n", "changes"], ["campaign"])
+    between = lambda c: F.sum(F.when(F.col("kind") == 2, F.col(c)).otherwise(-F.col(c)))
+    matched = ranked.where(treated).groupBy("campaign", "household_key", "change").agg(
+        between("n_before").alias("n"), between("changes_before").alias("changes"))
+    found = F.col("n") > 0
+    mean = lambda value: F.avg(F.when(found, value / 100))
+    return matched.groupBy("campaign").agg(
+        F.count_if(found).alias("matched_households"), F.count_if(~found).alias("unmatched_households"),
+        mean(F.col("change")).alias("treatment_change"), mean(F.try_divide("changes", "n")).alias("control_change")) \
+        .where("matched_households > 0").withColumn("effect", F.col("treatment_change") - F.col("control_change"))

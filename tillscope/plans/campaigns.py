@@ -312,3 +312,31 @@ def win_back_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three valid coupons that suit each at-risk household best."""
     star = Star.load(spark, data_dir)
     return ops.win_back_coupons(star.fact, star.current, star.campaigns, star.raw.coupon)
+
+
+def matched_campaign_effect(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Campaign effect against control households that spent alike before it, since redeemers are
+    more engaged than others to begin with."""
+    star = Star.load(spark, data_dir, cfg=cfg)
+    return ops.matched_campaign_effect(_pre_post(star), star.campaigns, star.fact)
+
+
+MATCHED_CAMPAIGN_EFFECT_SQL = with_ctes(FACT_SQL_CTES, CAMPAIGN_SQL_CTES, COHORT_SQL_CTES) + """,
+members AS (
+    SELECT p.campaign, p.household_key, p.cohort, p.post_sales - p.pre_sales AS change,
+           coalesce(sum(f.sales_value), 0) AS past
+    FROM pre_post p JOIN dim_campaign c ON p.campaign = c.campaign
+    LEFT JOIN fact f ON f.household_key = p.household_key AND f.day BETWEEN c.start_day - 90 AND c.start_day - 1
+    WHERE p.window_complete GROUP BY ALL
+),
+matched AS (
+    SELECT t.campaign, t.household_key, any_value(t.change) AS change, avg(CAST(c.change AS DOUBLE)) AS control_change
+    FROM members t LEFT JOIN members c
+      ON c.cohort = 'control' AND c.campaign = t.campaign AND 10 * abs(c.past - t.past) <= abs(t.past)
+    WHERE t.cohort = 'treatment' GROUP BY t.campaign, t.household_key
+)
+SELECT campaign, count(control_change) AS matched_households, count(*) - count(control_change) AS unmatched_households,
+       avg(CAST(change AS DOUBLE)) FILTER (WHERE control_change IS NOT NULL) AS treatment_change,
+       avg(control_change) AS control_change,
+       avg(CAST(change AS DOUBLE)) FILTER (WHERE control_change IS NOT NULL) - avg(control_change) AS effect
+FROM matched GROUP BY campaign HAVING count(control_change) > 0"""

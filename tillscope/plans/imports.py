@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F, types as T
 
-from tillscope.plans.common import default_out_dir, output_path
+from tillscope.functions.distributed import checkpointed
+from tillscope.plans.common import default_out_dir, output_path, write_and_read
+from tillscope.sources.records import FAULTS, read_csv_records
 from tillscope.sources.schemas import RAW_SCHEMAS
 from tillscope.sources.sinks import read_table, write_table
-from tillscope.sources.tables import read_raw_table
+from tillscope.sources.tables import read_raw_table, table_path
 
 
 def column_report(table: DataFrame, name: str) -> DataFrame:
@@ -21,11 +24,14 @@ def column_report(table: DataFrame, name: str) -> DataFrame:
         (F.col(c) if c in numeric else F.lit(None)).cast("decimal(38,2)").alias("number")) for c in table.columns]))
     values = table.select(cells.alias("c")).groupBy("c.column_name", "c.value").agg(
         F.count("*").alias("n"), F.sum("c.number").alias("total"))
-    return values.groupBy("column_name").agg(
+    counts = values.groupBy("column_name").agg(
         F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-        F.count("value").alias("n_distinct"), F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(38,2)").alias("sum")) \
-        .select(F.lit(name).alias("table_name"), "column_name", "n_rows", "n_null", "n_distinct",
-                F.when(F.col("column_name").isin(*numeric), F.col("sum")).alias("total"))
+        F.count("value").alias("n_distinct"), F.sum("total").alias("sum"))
+    columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")  # also of an empty table
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    total = F.when(F.col("column_name").isin(*numeric), F.coalesce("sum", F.lit(0)).cast("decimal(38,2)"))
+    return columns.join(F.broadcast(counts), "column_name", "left") \
+        .select(F.lit(name).alias("table_name"), "column_name", count("n_rows"), count("n_null"), count("n_distinct"), total.alias("total"))
 
 
 def import_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,3 +45,33 @@ def import_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         write_table(table, path)
         reports.append(column_report(read_table(spark, path), name))
     return reduce(DataFrame.union, reports)
+
+
+def import_damaged_csv(spark: SparkSession, data_dir: str, names: Sequence[str] = ("transaction_data", "product"),
+                       out_dir: str | None = None) -> DataFrame:
+    """Load the sound records of raw tables delivered as CSV, and file the broken ones.
+
+    Each table is written with its declared types, and beside it ``<name>_rejects`` with the text
+    of every broken record and its fault. Returns records, line breaks within text and total sales
+    per table and outcome. Raises an error if a record is in neither table.
+    """
+    out_dir = out_dir or default_out_dir(spark, data_dir, "import_damaged_csv")
+    records = {name: read_csv_records(spark, table_path(data_dir, name, "csv"), RAW_SCHEMAS[name], name) for name in names}
+    reports = []
+    for name, delivered in records.items():
+        seen, columns = Observation(f"{name} records"), [f.name for f in RAW_SCHEMAS[name].fields]
+        write_table(delivered.observe(seen, F.count(F.lit(1)).alias("n")).where("fault IS NULL").select(columns),
+                    path := f"{output_path(spark, out_dir, name)}.parquet")
+        loaded = read_table(spark, path)
+        rejects = write_and_read(delivered.where("fault IS NOT NULL").select("fault", "record"), spark, out_dir, f"{name}_rejects")
+        text = [c for c, kind in loaded.dtypes if kind == "string"]
+        feeds = sum((F.coalesce(F.regexp_count(F.col(c), F.lit("\n")), F.lit(0)) for c in text), F.lit(0))
+        sales = F.coalesce(F.sum("sales_value"), F.lit(0)) if "sales_value" in columns else F.lit(None)
+        sound = loaded.agg(F.lit("loaded").alias("outcome"), F.count("*").alias("n_records"),
+                           F.coalesce(F.sum(feeds), F.lit(0)).cast("long").alias("n_line_feeds"), sales.cast("decimal(38,2)").alias("total_sales"))
+        faults = [F.struct(F.lit(fault).alias("outcome"), F.count_if(F.col("fault") == fault).alias("n_records")) for fault in FAULTS]
+        report = checkpointed(sound.unionByName(rejects.agg(F.inline(F.array(*faults))), allowMissingColumns=True))
+        if (kept := report.agg(F.sum("n_records")).first()[0]) != seen.get["n"]:
+            raise RuntimeError(f"{name}: {seen.get['n']} records delivered, {kept} filed")
+        reports.append(report.where("outcome != 'extra_field' OR n_records > 0").select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.union, reports)

@@ -60,7 +60,8 @@ def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str | Non
         except AnalysisException as error:
             if fmt or error.getCondition() != "PATH_NOT_FOUND":
                 raise
-    return read_raw_csv(spark, table_path(data_dir, name, "csv"), schema, name)
+    text = any(isinstance(f.dataType, T.StringType) for f in schema.fields)  # only text can hold line breaks
+    return read_raw_csv(spark, table_path(data_dir, name, "csv"), schema, name, multi_line=text)
 
 
 @dataclass
