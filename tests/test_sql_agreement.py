@@ -9,9 +9,9 @@ import os
 import pytest
 
 from compare import diff, duckdb_for
-from tillscope.plans import campaigns, cleaning, customers, intervals, measures, promotions, quality, retention, star_tables
+from tillscope.plans import campaigns, cleaning, customers, incremental, intervals, measures, promotions, quality, retention, star_tables
 
-MODULES = (campaigns, cleaning, customers, intervals, measures, promotions, quality, retention, star_tables)
+MODULES = (campaigns, cleaning, customers, incremental, intervals, measures, promotions, quality, retention, star_tables)
 
 
 def _pairs():

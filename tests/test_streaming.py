@@ -9,7 +9,9 @@ import os
 from pyspark.sql import functions as F
 
 from compare import diff
-from tillscope.operators import cleaning, dimensions, lifecycle
+from rows import products, transactions
+from tillscope.operators import cleaning, dimensions, lifecycle, retention
+from tillscope.sources.schemas import RAW_SCHEMAS
 from tillscope.sources.tables import read_raw_table
 from tillscope.streaming import jobs, snapshots
 
@@ -90,13 +92,15 @@ def test_month_append_equals_full_rebuild_and_reruns_cleanly(spark, data_root, s
 
 def test_versioned_table_upserts_and_replays(spark, scratch):
     from tillscope.streaming.tables import VersionedTable
-    table = VersionedTable(spark, f"{scratch}/state", ["k"], compact_every=2)
     def rows(data):
         return spark.createDataFrame(data, "k long, v long")
+    table = VersionedTable(spark, f"{scratch}/state", ["k"], rows([]).schema, compact_every=2)
+    assert table.latest().count() == 0
     table.upsert(rows([(i, 0) for i in range(20)]), 0)
     table.upsert(rows([(1, 1), (2, 1), (25, 1)]), 1)
     table.upsert(rows([(1, 1), (2, 1), (25, 1)]), 1)
     table.upsert(rows([(2, 2)]), 2)
+    assert {r.k: r.v for r in table.latest(before=1).collect()} == {i: 0 for i in range(20)}
     got = {r.k: r.v for r in table.latest().collect()}
     assert got == {**{i: 0 for i in range(20)}, 1: 1, 2: 2, 25: 1}
     # Each batch wrote only what it brought, and a replayed one nothing more.
@@ -113,3 +117,33 @@ def test_month_append_keeps_very_long_lapses(spark, scratch):
     full = lifecycle.fact_monthly_snapshots(fact)
     assert diff(built, full.collect(), full.columns) is None
     assert {r.lapsed_days for r in built if r.household_key == 3 and r.month_start >= dt.date(2023, 9, 1)} == {999, 1030}
+
+
+def test_lapse_alerts_follow_the_clock_and_late_lines(spark, scratch):
+    made_up = [[(1, 1), (2, 1)], [(2, 10)], [(2, 20)], [(3, 40)], [(1, 16)], [(4, 50)], [(1, 60), (2, 60)]]
+    landing, work = f"{scratch}/landing", f"{scratch}/work"
+    products(spark, [dict(product_id=1, commodity_desc="MILK")]).write.parquet(f"{scratch}/product.parquet")
+    os.makedirs(landing)
+    day = lambda n: dt.date(2024, 1, 1) + dt.timedelta(days=n - 1)
+    seen = []
+    for batch, lines in enumerate(made_up):
+        transactions(spark, [dict(household_key=h, day=d, basket_id=100 * h + d) for h, d in lines]).coalesce(1).write.parquet(f"{scratch}/part-{batch}")
+        file = next(f for f in os.listdir(f"{scratch}/part-{batch}") if f.endswith(".parquet"))
+        os.replace(f"{scratch}/part-{batch}/{file}", f"{landing}/lines-{batch}.parquet")
+        alerts = jobs.lapse_alert_stream(spark, landing, work, catalog_dir=scratch, glob="lines-*.parquet")  # restarts each time
+        seen += lines
+        fact = spark.createDataFrame([(h, day(d)) for h, d in seen], "household_key long, date date")
+        periods = retention.customer_status_history(fact).where("status != 'Active'").select("household_key", "valid_from", "status")
+        assert {tuple(r)[:3] for r in alerts.collect()} == {tuple(r) for r in periods.collect()}, batch
+    log = [tuple(r) for r in spark.read.parquet(f"{work}/lapse_alerts/changes").collect()]
+    # Household 1 seemed at risk from day 16 on until its late line of that day came in.
+    first = [r for r in log if r[:3] == (1, day(16), "At-Risk")]
+    assert sorted(r[4] for r in first) == [False, True]
+    assert len({r[:3] + (r[4],) for r in log}) == len(log)  # nothing is raised or withdrawn twice
+
+
+def test_streams_of_an_empty_log(spark, scratch):
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (jobs.current_state_stream, jobs.daily_sales_stream, jobs.lapse_alert_stream):
+        assert job(spark, scratch, f"{scratch}/{job.__name__}").count() == 0

@@ -7,7 +7,7 @@ whatever its share of lines; lines are aggregated to household-month first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.distributed import BROADCAST_BYTES, checkpointed, skew_safe_join
@@ -58,6 +58,22 @@ def recency_by_household_dashboard(fact: DataFrame, as_of, cfg: RetailConfig = D
                                        dashboard_stage(days, cfg).alias("lifecycle_stage"))
 
 
+def alert_days(cfg: RetailConfig = DEFAULT_CONFIG) -> tuple[int, int]:
+    """Days after a purchase on which a household becomes At-Risk and Churned."""
+    return cfg.active_max_days + 1, cfg.at_risk_max_days + 1
+
+
+def lapse_alerts(days: DataFrame, now: Column, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One alert for each date up to ``now`` on which a household became At-Risk or Churned, from its
+    shopping days: those at least so long after a purchase and before the next."""
+    next_day = F.lead("date").over(Window.partitionBy("household_key").orderBy("date"))
+    due = F.array(*[F.struct(F.date_add("date", after).alias("alert_date"), lifecycle_status(F.lit(after), cfg).alias("alert"))
+                    for after in alert_days(cfg)])
+    return days.withColumn("next_day", next_day).select("household_key", "date", "next_day", F.inline(due)) \
+        .where((F.col("alert_date") <= now) & (F.col("next_day").isNull() | (F.col("next_day") > F.col("alert_date")))) \
+        .select("household_key", "alert_date", "alert", F.col("date").alias("last_purchase_date"))
+
+
 def current_status_counts(current: DataFrame) -> DataFrame:
     status = F.col("current_status")
     return (current.agg(F.count_if(status == "Active").alias("active_households"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
+from tillscope.plans.common import FACT_SQL_CTES, with_ctes
 from tillscope.plans.star import Star
 from tillscope.session import fresh_work_path
 from tillscope.sources.sinks import read_table, write_table
@@ -36,6 +37,21 @@ def daily_sales_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.daily_sales_stream(spark, data_dir, fresh_work_path(spark, "daily_sales_stream"))
 
 
+def lapse_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert once when a household becomes at risk and once when it churns, from the streaming log."""
+    return jobs.lapse_alert_stream(spark, data_dir, fresh_work_path(spark, "lapse_alert_stream"))
+
+
+LAPSE_ALERT_STREAM_SQL = with_ctes(FACT_SQL_CTES) + """,
+visits AS (
+    SELECT household_key, date, lead(date) OVER (PARTITION BY household_key ORDER BY date) AS next_day
+    FROM (SELECT DISTINCT household_key, date FROM fact)
+)
+SELECT household_key, CAST(date + after AS DATE) AS alert_date, alert, date AS last_purchase_date
+FROM visits CROSS JOIN (VALUES (15, 'At-Risk'), (31, 'Churned')) a(after, alert)
+WHERE (next_day IS NULL OR next_day > date + after) AND date + after <= (SELECT max(date) FROM fact)"""
+
+
 def snapshot_month_append(spark: SparkSession, data_dir: str, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
     """Build the monthly snapshot table one month at a time from the clean fact.
 

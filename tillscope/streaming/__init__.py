@@ -2,8 +2,7 @@
 
 Raw tables are read as file streams with their declared schemas. Appending
 jobs write through Spark's file sink, whose commit log makes every micro-batch
-land exactly once across stops and restarts. Stateful jobs keep their state
-in Spark's state store and publish it to a versioned, hash-bucketed table:
-each micro-batch writes new versions of the buckets it touches, so a replayed
-batch overwrites its own versions instead of adding to the table.
+land exactly once across stops and restarts. Stateful jobs publish to a versioned
+table: each micro-batch writes only the rows it brings, so a replayed batch
+replaces its own rows instead of adding to the table.
 """

@@ -46,7 +46,9 @@ def _existing(spark: SparkSession, path: str) -> DataFrame | None:
     """The table written so far, read with its declared schema (no inference)."""
     try:
         return spark.read.schema(STORED_SCHEMA).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.sources.schemas import RAW_SCHEMAS
 
@@ -30,6 +30,16 @@ def run_to_end(writer, name: str):
     return query
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, without rows if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A keyed table maintained by upserts that write only the rows they bring.
 
@@ -37,42 +47,39 @@ class VersionedTable:
     again replaces them, so a micro-batch replayed after a restart changes nothing.
     Readers take each key's newest row. Every ``compact_every`` batches those rows are
     also written together as a base; reading then starts from the newest base, and
-    changes before it are no longer opened.
+    changes before it are no longer opened. ``schema`` is that of the rows, which a table
+    without any upsert has as well.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], compact_every: int = 50):
-        self.spark, self.path, self.keys, self.compact_every = spark, path, keys, compact_every
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: T.StructType, compact_every: int = 50):
+        self.spark, self.path, self.keys, self.schema, self.compact_every = spark, path, keys, schema, compact_every
 
-    def _part(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/{name}")
-        except AnalysisException:
-            return None
+    def _part(self, name: str) -> DataFrame:
+        return read_if_written(self.spark, f"{self.path}/{name}", T.StructType([*self.schema.fields, T.StructField(VERSION, T.LongType())]))
 
     def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
         (rows.withColumn(VERSION, F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION)
          .parquet(f"{self.path}/{name}"))
 
-    def _newest(self, before: int | None = None) -> DataFrame | None:
-        """Each key's newest row, from bases older than ``before`` if given."""
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that one batch has brought."""
+        return self._part("changes").where(F.col(VERSION) == batch_id).drop(VERSION)
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """Each key's newest row, now or as it was before batch ``before``."""
         changes, bases = self._part("changes"), self._part("bases")
-        if changes is None:
-            return None
-        every = changes
-        if bases is not None:
-            older = bases if before is None else bases.where(F.col(VERSION) < before)
-            start = older.agg(F.max(VERSION)).first()[0]
-            if start is not None:
-                every = bases.where(F.col(VERSION) == start).unionByName(changes.where(F.col(VERSION) > start))
-        columns = [c for c in changes.columns if c != VERSION]
-        newest = every.groupBy(*self.keys).agg(F.max_by(F.struct(*columns), VERSION).alias("row"))
+        if before is not None:
+            changes, bases = (part.where(F.col(VERSION) < before) for part in (changes, bases))
+        start = bases.agg(F.max(VERSION)).first()[0]
+        every = changes if start is None else \
+            bases.where(F.col(VERSION) == start).unionByName(changes.where(F.col(VERSION) > start))
+        newest = every.groupBy(*self.keys).agg(F.max_by(F.struct(*self.schema.fieldNames()), VERSION).alias("row"))
         return newest.select("row.*")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows, "changes", batch_id)
-        if (batch_id + 1) % self.compact_every == 0 and (newest := self._newest(batch_id)) is not None:
-            self._write(newest, "bases", batch_id)
-
-    def latest(self) -> DataFrame | None:
-        return self._newest()
+        self._write(rows.select(self.schema.fieldNames()), "changes", batch_id)
+        if (batch_id + 1) % self.compact_every == 0:
+            older = self.latest(batch_id)  # a base of this batch, from a replayed try, is not read while it is replaced
+            newer = self.changes(batch_id)
+            self._write(older.join(newer.select(self.keys), self.keys, "left_anti").unionByName(newer), "bases", batch_id)
