@@ -70,6 +70,15 @@ def test_report_balances(spark):
     assert r.revenue_out == kept_sales
 
 
+def test_audit_of_a_written_fact_equals_the_report(spark, scratch):
+    trans, catalog = _inputs(spark)
+    for lines in (trans, trans.limit(0)):
+        audit = Observation("test")
+        cleaning.audited_transactions(lines, catalog, audit).write.mode("overwrite").parquet(f"{scratch}/fact")
+        assert cleaning.audit_figures(audit) == cleaning.cleaning_report(lines, catalog).first().asDict()
+        assert spark.read.parquet(f"{scratch}/fact").count() == cleaning.clean_transactions(lines, catalog).count()
+
+
 def test_quarantine_and_fact_partition_the_log(spark):
     trans, catalog = _inputs(spark)
     bad = cleaning.quarantine(trans, catalog)

@@ -111,3 +111,65 @@ def test_sliced_measures_keep_wider_totals(spark):
     (got,) = slicing.sliced_sales_measures(fact, catalog, households, F.lit(_date(400)), ["department", "rfm_segment"],
                                            {"department": ["GROCERY"], "rfm_segment": ["Loyalists"]}, 2025).collect()
     assert tuple(got) == ("GROCERY", "Loyalists", money(30), 1, 1, 30.0, 0.5, 0.75, 1.0, money(26))
+
+
+def test_slices_by_calendar_attributes(spark):
+    catalog = products(spark, [dict(product_id=1, commodity_desc="X"), dict(product_id=2, commodity_desc="X", department="TOYS")])
+    households = spark.createDataFrame([(1, "Active"), (2, "Churned")], "household_key long, current_status string")
+    # Days 5 and 371 are in January, day 430 in March; day 5 a year earlier.
+    fact = _fact(spark, [(1, 371, 30, 1), (1, 371, 10, 2), (1, 430, 20, 1), (2, 371, 10, 1), (1, 5, 4, 1)])
+    calendar = dimensions.dim_calendar(fact).drop("day", "year", "year_month")
+    slices = lambda by, where: slicing.sliced_sales_measures(fact, catalog, households, F.lit(_date(430)), by, where, 2025, calendar).collect()
+    (january,) = slices(["quarter_name", "month_name"], {"month_name": ["January"], "current_status": ["Active"], "department": ["GROCERY"]})
+    assert tuple(january)[:3] == ("Q1", "January", money(30)) and january.category_share == 0.75 and january.segment_share == 0.75
+    assert january.sales_yoy == money(26)
+    assert {r.month_name: r.total_gross_sales for r in slices(["month_name"], {})} == {"January": money(50), "March": money(20)}
+
+
+def test_matching_removes_the_bias_of_eager_redeemers(spark):
+    # Every household's sales fall by a tenth of its past after the campaign; redeeming adds 5. Redeemers spend most.
+    past = {h: 100 + 10 * h for h in range(40)}
+    treated = {h for h in past if h >= 20 and h % 2}
+    lines = [(h, 110, amount) for h, amount in past.items()]
+    lines += [(h, 170, round(0.9 * amount, 2) + 5 * (h in treated)) for h, amount in past.items()] + [(99, 1, 1), (99, 300, 1)]
+    campaigns = spark.createDataFrame([(7, 130, 150)], "campaign int, start_day int, end_day int")
+    cohorts = spark.createDataFrame([(7, h, "treatment" if h in treated else "control") for h in past], "campaign int, household_key long, cohort string")
+    fact = _fact(spark, lines)
+    pre_post = attribution.cohort_pre_post(cohorts, campaigns, fact)
+    (got,) = attribution.matched_campaign_effect(pre_post, campaigns, fact).collect()
+    plain = {r.cohort: r.m for r in pre_post.groupBy("cohort").agg(F.avg(F.col("post_sales") - F.col("pre_sales")).alias("m")).collect()}
+    assert (got.matched_households, got.unmatched_households) == (10, 0) and abs(got.effect - 5) < 1
+    assert abs(float(plain["treatment"] - plain["control"]) - 5) > 5
+
+
+def test_matches_lie_within_a_tenth(spark):
+    members = [(1, "treatment", 100, 20), (2, "control", 95, 4), (3, "control", 110, 8), (4, "control", 200, 50), (5, "treatment", 0, 3)]
+    fact = _fact(spark, [(h, 50, past) for h, _, past, _ in members if past] + [(9, 1, 1)])
+    pre_post = spark.createDataFrame([(7, h, cohort, money(0), money(change), True) for h, cohort, _, change in members],
+                                     "campaign int, household_key long, cohort string, pre_sales decimal(20,2), post_sales decimal(20,2), window_complete boolean")
+    campaigns = spark.createDataFrame([(7, 130, 150)], "campaign int, start_day int, end_day int")
+    assert [tuple(r) for r in attribution.matched_campaign_effect(pre_post, campaigns, fact).collect()] == [(7, 1, 1, 20.0, 6.0, 14.0)]
+
+
+def test_households_have_their_own_thresholds(spark):
+    import random
+    rng = random.Random(6)
+    lines = []
+    for h in range(300):  # half return after a week on average, half after a month
+        day, usual = rng.randint(1, 20), 7 if h % 2 else 30
+        while day <= 700:
+            lines.append((h, day, 1))
+            day += 1 + int(rng.expovariate(1 / (usual - 0.5)))
+    fact = _fact(spark, lines)
+    thresholds = retention.household_churn_thresholds(fact)
+    rows = thresholds.collect()
+    typical = lambda odd: sorted(r.threshold_days for r in rows if r.household_key % 2 == odd)[len(rows) // 4]
+    assert 12 < typical(1) < 22 and 50 < typical(0) < 90  # one in ten absences is 2.3 times the mean
+    assert all(0.03 < r.share < 0.2 for r in retention.exceeded_thresholds(fact, thresholds).collect() if r.households > 50)
+    assert retention.household_churn_thresholds(fact.limit(0)).count() == 0
+
+
+def test_status_before_a_purchase(spark):
+    fact = _fact(spark, [(1, 1, 5), (1, 10, 5), (1, 30, 5), (1, 30, 5)])
+    got = {r.status_before: (r.sales, r.lines, r.baskets, r.households) for r in retention.sales_by_prior_status(fact).collect()}
+    assert got == {"New": (money(5), 1, 1, 1), "Active": (money(5), 1, 1, 1), "At-Risk": (money(10), 2, 1, 1)}

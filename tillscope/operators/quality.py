@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
 from tillscope.functions.columns import div0
-from tillscope.functions.distributed import exact_quantiles
+from tillscope.functions.distributed import checkpointed, exact_quantiles
 from tillscope.operators.cleaning import (fails_unit_price, non_merchandise_filter, rejection_reason, with_commodity,
                                          with_fuel_flag)
 from tillscope.sources.schemas import RAW_TRANSACTION_COLUMNS
@@ -109,32 +110,33 @@ def constraint_violations(fact: DataFrame, redemptions: DataFrame, product: Data
     return out
 
 
-def _orphans(name: str, fact: DataFrame, key: str, dim: DataFrame, dim_key: str | None = None) -> DataFrame:
-    """Fact rows whose key is missing from the dimension (NULL keys included).
+def _key_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows per value of each key column, counted in one reading: ``key``, ``value``, ``c``."""
+    pairs = F.inline(F.array(*[F.struct(F.lit(k).alias("key"), F.col(k).cast("string").alias("value")) for k in keys]))
+    return checkpointed(rows.select(pairs).groupBy("key", "value").agg(F.count(F.lit(1)).alias("c")))
 
-    Fact rows are counted per key first, so the anti join sees one row per key.
-    """
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("c"))
-    keys = dim.select(F.col(dim_key or key).alias(key)).distinct()
-    return (per_key.join(keys, key, "left_anti")
-            .agg(F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n"))
-            .select(F.lit(name).alias("relationship"), "n"))
+
+def _orphans(name: str, counts: DataFrame, key: str, dim: DataFrame) -> DataFrame:
+    """Rows whose key is missing from the dimension (NULL keys included)."""
+    keys = dim.select(F.col(key).cast("string").alias("value")).distinct()
+    return (counts.where(F.col("key") == key).join(keys, "value", "left_anti")
+            .agg(F.lit(name).alias("relationship"), F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("n")))
 
 
 def orphan_keys(fact: DataFrame, product: DataFrame, dim_hh: DataFrame, redemptions: DataFrame,
                 campaign_desc: DataFrame, campaign_table: DataFrame, calendar: DataFrame) -> DataFrame:
-    parts = [
-        _orphans("fact_to_product", fact, "product_id", product),
-        _orphans("fact_to_household", fact, "household_key", dim_hh),
-        _orphans("redemption_to_campaign", redemptions, "campaign", campaign_desc),
-        _orphans("redemption_to_household", redemptions, "household_key", dim_hh),
-        _orphans("enrollment_to_campaign", campaign_table, "campaign", campaign_desc),
-        _orphans("fact_to_calendar", fact, "date", calendar),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Rows whose foreign key its dimension lacks, per relationship. Each table of rows is read once."""
+    lines = _key_counts(fact, ["product_id", "household_key", "date"])
+    redeemed = _key_counts(redemptions, ["campaign", "household_key"])
+    enrolled = _key_counts(campaign_table, ["campaign"])
+    return reduce(DataFrame.unionByName, [
+        _orphans("fact_to_product", lines, "product_id", product),
+        _orphans("fact_to_household", lines, "household_key", dim_hh),
+        _orphans("redemption_to_campaign", redeemed, "campaign", campaign_desc),
+        _orphans("redemption_to_household", redeemed, "household_key", dim_hh),
+        _orphans("enrollment_to_campaign", enrolled, "campaign", campaign_desc),
+        _orphans("fact_to_calendar", lines, "date", calendar),
+    ])
 
 
 def bulk_low_value_rows(trans: DataFrame, min_qty: int = 10_000, max_sales: Decimal = Decimal("5.00")) -> DataFrame:

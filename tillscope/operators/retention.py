@@ -4,6 +4,9 @@ household-months, so a household's window is bounded by the length of the log.""
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -146,3 +149,64 @@ def ranking_quality(predicted: DataFrame) -> DataFrame:
         F.sum(F.col("lost") + F.col("kept")).alias("households"), (F.sum("lost") / F.sum(F.col("lost") + F.col("kept"))).alias("churned_share"),
         (F.sum("p") / F.sum(F.col("lost") + F.col("kept"))).alias("mean_probability"),
         F.try_divide(F.sum("wins"), F.sum("lost") * F.sum("kept")).alias("right_order"))
+
+
+# How many absences of an average household each household's own count is joined by.
+SHARED_ABSENCES = 2
+# Up to here a household counts as a rare shopper: purchase days in the last 90 days.
+RARE_DAYS = 4
+
+
+def _known_absences(days: DataFrame, as_of: dt.date) -> DataFrame:
+    """Per household that has shopped by ``as_of``: its last day, whether it shops rarely, and the length
+    that ``one in ten`` of its absences exceed if they end at a constant rate of its own."""
+    seen = days.where(F.col("date") <= F.lit(as_of)).groupBy("household_key").agg(
+        F.max("date").alias("last"), F.datediff(F.lit(as_of), F.min("date")).alias("watched"), (F.count("*") - 1).alias("ended"),
+        (F.count_if(F.col("date") > F.date_sub(F.lit(as_of), 90)) <= RARE_DAYS).alias("rare"))
+    seen = checkpointed(seen)
+    watched, ended = seen.agg(F.sum("watched"), F.sum("ended")).first()
+    usual = (watched or 0) / max(ended or 0, 1) or 1.0
+    # With a gamma prior worth SHARED_ABSENCES usual ones, an absence outlasts t with chance (b / (b + t)) ** a.
+    a, b = F.col("ended") + SHARED_ABSENCES, F.col("watched") + SHARED_ABSENCES * usual
+    return seen.select("household_key", "last", "rare", (b * (F.pow(F.lit(0.1), -1 / a) - 1)).alias("length"))
+
+
+def next_absences(days: DataFrame, after: dt.date, until: dt.date) -> DataFrame:
+    """Per household that shops after ``after``: how long it then stays away, as far as ``until``."""
+    later = days.where((F.col("date") > F.lit(after)) & (F.col("date") <= F.lit(until))).groupBy("household_key") \
+        .agg(F.slice(F.sort_array(F.collect_set("date")), 1, 2).alias("d"))  # at most one date for each day of the log
+    return later.select("household_key", F.datediff(F.coalesce(F.try_element_at("d", F.lit(2)), F.lit(until)), F.element_at("d", 1)).alias("absence"))
+
+
+def household_churn_thresholds(fact: DataFrame, horizon: int = 180) -> DataFrame:
+    """The length of absence that each household exceeds one time in ten, at the latest date and
+    ``horizon`` days before it, and whether it is overdue then.
+
+    A household's own rate of return is drawn towards that of all, the more so the fewer absences it
+    has ended. Real absences vary more than a constant rate allows, so lengths are stretched by what
+    held for rare and for other shoppers over the ``horizon`` days before each date.
+    """
+    days = checkpointed(visit_days(fact))
+    latest = days.agg(F.max("date")).first()[0]
+    results = [days.select(F.col("date").alias("as_of"), "household_key", F.lit(0.0).alias("threshold_days"),
+                           F.lit(0).alias("lapsed_days"), F.lit(False).alias("is_overdue")).limit(0)]
+    for as_of in [latest - dt.timedelta(horizon), latest] if latest else []:
+        before = as_of - dt.timedelta(horizon)
+        tried = _known_absences(days, before).join(next_absences(days, before, as_of), "household_key")
+        stretch = tried.groupBy("rare").agg(F.percentile_approx(F.col("absence") / F.col("length"), 0.9, 10_000).alias("stretch"))
+        threshold = F.col("length") * F.when(F.col("stretch") > 0, F.col("stretch")).otherwise(1.0)
+        lapsed = F.datediff(F.lit(as_of), "last")
+        results.append(_known_absences(days, as_of).join(F.broadcast(stretch), "rare", "left").select(
+            F.lit(as_of).alias("as_of"), "household_key", threshold.alias("threshold_days"), lapsed.alias("lapsed_days"), (lapsed > threshold).alias("is_overdue")))
+    return reduce(DataFrame.union, results)
+
+
+def exceeded_thresholds(fact: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Of households that shop again after the first ``as_of``, the share that then stays away longer
+    than its threshold; for rare shoppers and others. It should be near one in ten."""
+    days = checkpointed(visit_days(fact))
+    as_of, latest = thresholds.agg(F.min("as_of")).first()[0], days.agg(F.max("date")).first()[0]
+    recent = F.count_if(F.col("date") > F.date_sub(F.lit(as_of), 90))
+    rare = days.where(F.col("date") <= F.lit(as_of)).groupBy("household_key").agg((recent <= RARE_DAYS).alias("rare"))
+    return thresholds.where(F.col("as_of") == F.lit(as_of)).join(next_absences(days, as_of, latest), "household_key").join(rare, "household_key") \
+        .groupBy("rare").agg(F.count("*").alias("households"), F.avg((F.col("absence") > F.col("threshold_days")).cast("int")).alias("share"))

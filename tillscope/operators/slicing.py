@@ -46,25 +46,27 @@ def star_slice(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, str]], by:
 
 
 def sliced_sales_measures(fact: DataFrame, product: DataFrame, households: DataFrame, as_of: Column, by: Sequence[str],
-                          where: dict[str, Sequence[str]], year: int) -> DataFrame:
+                          where: dict[str, Sequence[str]], year: int, calendar: DataFrame | None = None) -> DataFrame:
     """Sales measures of one year for every combination of the attributes ``by``.
 
-    ``by`` and ``where`` (allowed values by attribute) name columns of ``product``
-    or ``households``. A measure against a wider total gives up only the filter
+    ``by`` and ``where`` (allowed values by attribute) name columns of ``product``,
+    ``households`` or ``calendar``, which has a row per ``date`` and attributes that
+    recur every year. A measure against a wider total gives up only the filter
     it speaks of: ``category_share`` is taken of all products, ``segment_share``
     of all households, and ``sales_yoy`` compares with the dates one year before
     those that ``year`` has up to ``as_of``.
     """
+    of_date = [c for c in calendar.columns if c != "date"] if calendar is not None else []
     of_product = [c for c in product.columns if c != "product_id"]
     of_household = [c for c in households.columns if c != "household_key"]
     names = list(dict.fromkeys([*by, *where]))
     lines = star_slice(fact.select("household_key", "product_id", "basket_id", "date", "sales_value"),
-                       [(product, "product_id"), (households, "household_key")], by=list(dict.fromkeys([*names, "brand"])))
+                       [(product, "product_id"), (households, "household_key"), *([(calendar, "date")] if of_date else [])], by=list(dict.fromkeys([*names, "brand"])))
     passes = lambda attributes: reduce(lambda a, b: a & b, [F.coalesce(F.col(c).isin(list(v)), F.lit(False))
                                                             for c, v in where.items() if c in attributes], F.lit(True))
     products, members = passes(of_product), passes(of_household)
-    now = F.year("date") == year
-    before = (F.year("date") == year - 1) & (F.col("date") <= F.add_months(as_of, -12))
+    now = passes(of_date) & (F.year("date") == year)
+    before = passes(of_date) & (F.year("date") == year - 1) & (F.col("date") <= F.add_months(as_of, -12))
     chosen = products & members
     sales = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("sales_value"))), F.lit(0))
     cells = lines.groupBy(*by).agg(
@@ -74,8 +76,8 @@ def sliced_sales_measures(fact: DataFrame, product: DataFrame, households: DataF
         sales(members & now).alias("any_product"), sales(products & now).alias("any_household"))
     # One row per combination from here on.
     over = lambda attributes: Window.partitionBy(*[c for c in by if c in attributes])
-    return cells.withColumn("all_products", F.sum("any_product").over(over(of_household))) \
-        .withColumn("all_households", F.sum("any_household").over(over(of_product))) \
+    return cells.withColumn("all_products", F.sum("any_product").over(over(of_household + of_date))) \
+        .withColumn("all_households", F.sum("any_household").over(over(of_product + of_date))) \
         .where("total_transactions > 0") \
         .select(*by, F.col("s").cast(MONEY_SUM).alias("total_gross_sales"), "total_transactions", "total_baskets",
                 div0("s", "total_baskets").alias("average_order_value"), div0("s", "all_products").alias("category_share"),

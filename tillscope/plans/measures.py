@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.functions.columns import year_month
+from tillscope.functions.columns import lifecycle_status, year_month
 from tillscope.operators import measures as ops, reach, slicing
 from tillscope.plans.common import (CALENDAR_SQL_CTES, CURRENT_SQL_CTES, FACT_SQL_CTES, RFM_SQL_CTES,
                                     default_out_dir, with_ctes, write_and_read)
@@ -227,11 +227,13 @@ SLICE_WHERE = {"department": ("GROCERY", "PRODUCE", "MEAT"),
 
 def sliced_sales_measures(spark: SparkSession, data_dir: str, by: tuple[str, ...] = SLICE_BY,
                           where: dict[str, tuple[str, ...]] | None = None, year: int = 2025) -> DataFrame:
-    """Sales measures of a year by any product and household attributes, under filters on others."""
+    """Sales measures of a year by any attributes of products, households (their segment and current
+    status included) and the calendar, under filters on others."""
     star = Star.load(spark, data_dir)
-    households = star.households.join(star.rfm.select("household_key", "rfm_segment", "lifecycle_stage"), "household_key", "left")
+    state = star.rfm.select("household_key", "rfm_segment", "lifecycle_stage", lifecycle_status("recency_days").alias("current_status"))
+    households = star.households.join(state, "household_key", "left")
     return slicing.sliced_sales_measures(star.fact, star.raw.product, households, star.as_of, by,
-                                         SLICE_WHERE if where is None else where, year)
+                                         SLICE_WHERE if where is None else where, year, star.calendar.drop("day", "year", "year_month"))
 
 
 def sales_pivot_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:

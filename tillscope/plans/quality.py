@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.operators import quality as ops
+from tillscope.functions.distributed import checkpointed
+from tillscope.operators import dimensions, quality as ops
 from tillscope.plans.common import CALENDAR_SQL_CTES, CAMPAIGN_SQL_CTES, FACT_SQL_CTES, with_ctes
 from tillscope.plans.star import Star
 from tillscope.sources.schemas import RAW_TABLE_NAMES
@@ -122,8 +123,10 @@ UNION ALL SELECT 'campaign_bad_days', count(*) FILTER (WHERE end_day < start_day
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose foreign keys are missing from their dimension."""
     star = Star.load(spark, data_dir)
-    return ops.orphan_keys(star.fact, star.raw.product, star.households, star.redemptions,
-                           star.raw.campaign_desc, star.raw.campaign_table, star.calendar)
+    # One reading of the raw log for both dimensions that come from it.
+    seen = checkpointed(star.raw.transaction_data.groupBy("household_key").agg(F.min("day").alias("first"), F.max("day").alias("last")))
+    calendar = dimensions.dim_calendar(seen.select(F.explode(F.array("first", "last")).alias("day")), star.cfg)
+    return ops.orphan_keys(star.fact, star.raw.product, seen, star.redemptions, star.raw.campaign_desc, star.raw.campaign_table, calendar)
 
 
 ORPHAN_KEYS_SQL = with_ctes(FACT_SQL_CTES, CAMPAIGN_SQL_CTES, CALENDAR_SQL_CTES) + """,

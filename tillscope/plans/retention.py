@@ -52,3 +52,13 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = checkpointed(ops.churn_prediction(Star.load(spark, data_dir).fact))
     print("churn back-test:", ops.ranking_quality(predicted).first().asDict())
     return predicted
+
+
+def household_churn_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's own churn threshold, so that a weekly shopper is flagged sooner than a monthly
+    one; prints how often the thresholds of the back-test were exceeded."""
+    fact = Star.load(spark, data_dir).fact
+    thresholds = checkpointed(ops.household_churn_thresholds(fact))
+    for row in ops.exceeded_thresholds(fact, thresholds).collect():
+        print(f"churn thresholds exceeded by {row.share:.1%} of {row.households} {'rare' if row.rare else 'frequent'} shoppers")
+    return thresholds
