@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from rows import products, transactions
 from tillscope.operators import cleaning
