@@ -149,7 +149,7 @@ def audit_figures(audit: Observation) -> dict:
     """The row of ``cleaning_report`` from the ``audit`` of a written fact."""
     figures = audit.get
     revenue_in = float(figures["revenue_in"])
-    return {**figures, "revenue_kept_pct": 100.0 * float(figures["revenue_out"]) / revenue_in if revenue_in else None}
+    return {**figures, "revenue_kept_pct": 100.0 * (float(figures["revenue_out"]) / revenue_in) if revenue_in else None}
 
 
 def outlier_impact(trans: DataFrame, product: DataFrame, cfg: RetailConfig = DEFAULT_CONFIG) -> DataFrame:
