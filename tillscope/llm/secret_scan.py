@@ -41,6 +41,8 @@ HINTS = frozenset("password passwd pwd secret token key apikey auth bearer crede
 _TELLING = re.compile(rf"""[0-9]+|[a-z][A-Z]|[=:]\x20*["']?[A-Za-z]|(?<![A-Za-z])["'][A-Za-z]|[A-Za-z]{{20}}"""
                       rf"""|(?<![A-Za-z])(?P<hint>(?i:{'|'.join(sorted(HINTS))}))(?![A-Za-z])""")
 _TOKEN = re.compile(r"[+/_.=-]*[A-Za-z0-9]")
+#: Of a longer run of tokens, the tagger learns from so many first ones; it tags all of them.
+RUN_TOKENS = 16
 #: Characters looked at before and after a token.
 NEAR = 32
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -151,7 +153,7 @@ class Tagger:
 def fit_tagger(runs: list[tuple[str, int]], rounds: int = 150) -> Tagger | None:
     """The field of largest likelihood over runs of (JSON, how often it occurs), by gradient
     steps with the forward-backward algorithm; None if no run has a secret."""
-    parsed = [(json.loads(run)[:16], n) for run, n in runs]
+    parsed = [(json.loads(run)[:RUN_TOKENS], n) for run, n in runs]
     if not any(tag for run, _ in parsed for tag, _ in run):
         return None
     names = {f: i for i, f in enumerate(sorted({f for run, _ in parsed for _, fs in run for f in fs}))}

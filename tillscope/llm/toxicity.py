@@ -24,7 +24,8 @@ from tillscope.session import checkpoint_root
 
 #: At most this many labelled texts are used to find voters and to fit the models.
 SAMPLE_TEXTS = 20_000
-#: At most this many words or beginnings become voters.
+#: At most this many words or beginnings become voters, found among the hundred times as many that most
+#: toxic texts of the sample have.
 VOTERS = 400
 BEGINNINGS = (4, 5, 6, 7)
 #: Evidence that a voter needs, in natural logarithms, against chance among millions of candidates.

@@ -23,8 +23,9 @@ RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com
 DEPTH = 3
 #: With fewer pages, a segment is rare.
 LEAST_PAGES = 5
-#: Unlabelled pages, and so many imagined ones, count as examples with this share of blocked ones.
-PRIOR_PAGES, PRIOR_BLOCKED = 2.0, 0.1
+#: So many imagined examples, and up to so many of the unlabelled pages, join the labelled ones with
+#: this share of blocked ones. Few labels therefore reject nothing, and many decide alone.
+PRIOR_PAGES, MOST_UNLABELLED, PRIOR_BLOCKED = 2.0, 3, 0.1
 REJECTED = 0.5
 
 
@@ -60,9 +61,17 @@ def _shape(path: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(path, "[0-9]+", "#"), "[^/]{40,}", "*")
 
 
+def _smoothing() -> Column:
+    return F.least(F.col("pages") - F.col("blocked") - F.col("allowed"), F.lit(MOST_UNLABELLED)) + PRIOR_PAGES
+
+
+def _examples() -> Column:
+    return F.col("blocked") + F.col("allowed") + _smoothing()
+
+
 def _purity() -> Column:
-    unlabelled = F.col("pages") - F.col("blocked") - F.col("allowed")
-    return (F.col("blocked") + (unlabelled + PRIOR_PAGES) * PRIOR_BLOCKED) / (F.col("pages") + PRIOR_PAGES)
+    """The smoothed share of blocked pages among the examples."""
+    return (F.col("blocked") + _smoothing() * PRIOR_BLOCKED) / _examples()
 
 
 def path_templates(shapes: DataFrame) -> DataFrame:
@@ -77,7 +86,7 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         share = (F.count_if(rare & mostly_blocked) + PRIOR_PAGES * PRIOR_BLOCKED) / (F.count_if(rare) + PRIOR_PAGES)
         parents = branches.groupBy("host", "template").agg((share > REJECTED).alias("_usual"))
         # Labels differ when the purities of two branches fall on different sides by more than chance.
-        margin = F.sqrt(_purity() * (1 - _purity()) / (F.col("pages") + PRIOR_PAGES))
+        margin = F.sqrt(_purity() * (1 - _purity()) / _examples())
         labelled = F.col("blocked") + F.col("allowed") > 0
         leaning = F.when(_purity() - margin > REJECTED, "blocked") \
             .when((_purity() + margin < REJECTED) & (F.col("allowed") > 0), "allowed") \
