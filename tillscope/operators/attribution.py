@@ -15,8 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tillscope.config import DEFAULT_CONFIG, RetailConfig
-from tillscope.functions.columns import MONEY_SUM, div0, zero_money
-from tillscope.functions.distributed import skew_safe_join, with_running_totals
+from tillscope.functions.columns import MONEY_SUM, div0, div_or_null, zero_money
+from tillscope.functions.distributed import checkpointed, skew_safe_join, with_running_totals
 from tillscope.functions.periods import with_period_value
 
 
@@ -328,3 +328,49 @@ def matched_campaign_effect(pre_post: DataFrame, campaigns: DataFrame, fact: Dat
         F.count_if(found).alias("matched_households"), F.count_if(~found).alias("unmatched_households"),
         mean(F.col("change")).alias("treatment_change"), mean(F.try_divide("changes", "n")).alias("control_change")) \
         .where("matched_households > 0").withColumn("effect", F.col("treatment_change") - F.col("control_change"))
+
+
+def campaign_effect_over_time(cohorts: DataFrame, campaigns: DataFrame, fact: DataFrame, before: int = 4, after: int = 26) -> DataFrame:
+    """Per campaign and week, mean sales of treatment and control households, and how far the gap between
+    them lies from its mean over the ``before`` weeks ahead of the campaign.
+
+    Week -1 ends on the day before the start, week 1 begins on the day after the end. Only weeks wholly
+    within the days of the fact have a row, and only campaigns with households in both groups.
+    """
+    daily = checkpointed(household_day_sales(fact))
+    sizes = cohorts.groupBy("campaign").agg(*[F.count_if(F.col("cohort") == c).alias(c) for c in ("treatment", "control")]) \
+        .where("treatment > 0 AND control > 0").join(campaigns.select("campaign", "start_day", "end_day"), "campaign")
+    sizes = checkpointed(sizes)
+    starts = F.when(F.col("week") < 0, F.col("start_day") + 7 * F.col("week")).otherwise(F.col("end_day") + 7 * F.col("week") - 6)
+    weeks = sizes.withColumn("week", F.explode(F.array(*map(F.lit, [*range(-before, 0), *range(1, after + 1)])))).withColumn("first", starts)
+    span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    grid = weeks.join(F.broadcast(span), (F.col("first") >= F.col("lo")) & (F.col("first") + 6 <= F.col("hi")))
+    day = F.col("day")
+    week = F.when(day < F.col("start_day"), -F.ceil((F.col("start_day") - day) / 7)).when(day > F.col("end_day"), F.ceil((day - F.col("end_day")) / 7))
+    members = cohorts.join(F.broadcast(sizes.select("campaign", "start_day", "end_day")), "campaign")
+    sums = members.join(daily, "household_key").withColumn("week", week.cast("int")) \
+        .where(F.col("week").between(-before, after)).groupBy("campaign", "week") \
+        .agg(*[F.sum(F.when(F.col("cohort") == c, F.col("s"))).alias(f"{c}_sum") for c in ("treatment", "control")])
+    mean = lambda c: div0(F.coalesce(f"{c}_sum", F.lit(0)), c).alias(f"{c}_sales")
+    rows = grid.join(sums, ["campaign", "week"], "left").select("campaign", "week", mean("treatment"), mean("control")) \
+        .withColumn("gap", F.col("treatment_sales") - F.col("control_sales"))
+    ahead = F.when(F.col("week") < 0, F.col("gap"))
+    whole = Window.partitionBy("campaign")  # at most one row for each week
+    usual = F.when(F.count(ahead).over(whole) == before, F.avg(ahead).over(whole))
+    return rows.select("campaign", "week", "treatment_sales", "control_sales", (F.col("gap") - usual).alias("effect"))
+
+
+def subsidised_redemptions(redemptions: DataFrame, coupon: DataFrame, fact: DataFrame, habit_days: int = 90) -> DataFrame:
+    """Per campaign, its redemptions by when the household had last bought a product that the coupon covers:
+    up to ``habit_days`` before (a habit), earlier, or never; and those of coupons without products."""
+    redeemed = redemptions.groupBy("campaign", "household_key", "coupon_upc", "day").agg(F.count("*").alias("n"))
+    covered = redeemed.join(coupon.select("coupon_upc", "campaign", "product_id").distinct(), ["coupon_upc", "campaign"], "left")
+    bought = fact.groupBy("household_key", "product_id").agg(F.collect_set("day").alias("days"))  # bounded by the days of the log
+    last = F.array_max(F.filter("days", lambda d: d < F.col("day")))
+    found = covered.join(bought, ["household_key", "product_id"], "left").groupBy("campaign", "household_key", "coupon_upc", "day", "n") \
+        .agg((F.col("day") - F.max(last)).alias("since"), (F.count("product_id") > 0).alias("listed"))
+    kinds = {"habit": F.col("since") <= habit_days, "returned": F.col("since") > habit_days,
+             "new_buyer": F.col("listed") & F.col("since").isNull(), "unlisted": ~F.col("listed")}
+    return found.groupBy("campaign").agg(F.sum("n").alias("redemptions"), *[
+        F.coalesce(F.sum(F.when(is_kind, F.col("n"))), F.lit(0)).alias(kind) for kind, is_kind in kinds.items()]) \
+        .withColumn("subsidised_share", div_or_null("habit", F.col("redemptions") - F.col("unlisted")))

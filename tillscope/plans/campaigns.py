@@ -340,3 +340,55 @@ SELECT campaign, count(control_change) AS matched_households, count(*) - count(c
        avg(control_change) AS control_change,
        avg(CAST(change AS DOUBLE)) FILTER (WHERE control_change IS NOT NULL) - avg(control_change) AS effect
 FROM matched GROUP BY campaign HAVING count(control_change) > 0"""
+
+
+def campaign_effect_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week-by-week effect of each campaign up to half a year after it, to see whether it lasts and
+    whether both groups moved alike before."""
+    star = Star.load(spark, data_dir)
+    cohorts = ops.campaign_cohorts(star.campaigns, star.raw.campaign_table, star.redemptions)
+    return ops.campaign_effect_over_time(cohorts, star.campaigns, star.fact)
+
+
+CAMPAIGN_EFFECT_OVER_TIME_SQL = with_ctes(FACT_SQL_CTES, CAMPAIGN_SQL_CTES, COHORT_SQL_CTES) + """,
+sizes AS (
+    SELECT campaign, count(*) FILTER (WHERE cohort = 'treatment') AS t, count(*) FILTER (WHERE cohort = 'control') AS c
+    FROM cohorts GROUP BY campaign HAVING t > 0 AND c > 0
+),
+weeks AS (
+    SELECT s.*, w.week, CASE WHEN w.week < 0 THEN d.start_day + 7 * w.week ELSE d.end_day + 7 * w.week - 6 END AS first_day
+    FROM sizes s JOIN dim_campaign d USING (campaign) CROSS JOIN (SELECT CAST(unnest(range(-4, 27)) AS INTEGER) AS week) w WHERE w.week != 0
+),
+means AS (
+    SELECT w.campaign, w.week,
+           coalesce(CAST(sum(f.sales_value) FILTER (WHERE m.cohort = 'treatment') AS DOUBLE), 0) / any_value(w.t) AS treatment_sales,
+           coalesce(CAST(sum(f.sales_value) FILTER (WHERE m.cohort = 'control') AS DOUBLE), 0) / any_value(w.c) AS control_sales
+    FROM weeks w JOIN cohorts m ON w.campaign = m.campaign
+    LEFT JOIN fact f ON f.household_key = m.household_key AND f.day BETWEEN w.first_day AND w.first_day + 6
+    WHERE w.first_day >= (SELECT min(day) FROM fact) AND w.first_day + 6 <= (SELECT max(day) FROM fact)
+    GROUP BY w.campaign, w.week
+)
+SELECT campaign, week, treatment_sales, control_sales, treatment_sales - control_sales
+       - CASE WHEN count(*) FILTER (WHERE week < 0) OVER (PARTITION BY campaign) = 4
+              THEN avg(treatment_sales - control_sales) FILTER (WHERE week < 0) OVER (PARTITION BY campaign) END AS effect
+FROM means"""
+
+
+def subsidised_redemptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each campaign's coupons paid for products the household was buying anyway."""
+    star = Star.load(spark, data_dir)
+    return ops.subsidised_redemptions(star.redemptions, star.raw.coupon, star.fact)
+
+
+SUBSIDISED_REDEMPTIONS_SQL = with_ctes(FACT_SQL_CTES, CAMPAIGN_SQL_CTES) + """,
+redeemed AS (SELECT *, row_number() OVER () AS id FROM fact_redemptions),
+last_bought AS (
+    SELECT r.id, any_value(r.campaign) AS campaign, count(c.product_id) > 0 AS listed, any_value(r.day) - max(f.day) AS since
+    FROM redeemed r LEFT JOIN coupon c ON c.coupon_upc = r.coupon_upc AND c.campaign = r.campaign
+    LEFT JOIN fact f ON f.household_key = r.household_key AND f.product_id = c.product_id AND f.day < r.day
+    GROUP BY r.id
+)
+SELECT campaign, count(*) AS redemptions, count(*) FILTER (WHERE since <= 90) AS habit, count(*) FILTER (WHERE since > 90) AS returned,
+       count(*) FILTER (WHERE listed AND since IS NULL) AS new_buyer, count(*) FILTER (WHERE NOT listed) AS unlisted,
+       CAST(count(*) FILTER (WHERE since <= 90) AS DOUBLE) / NULLIF(count(*) FILTER (WHERE listed), 0) AS subsidised_share
+FROM last_bought GROUP BY campaign"""
