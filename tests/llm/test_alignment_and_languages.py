@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tillscope.llm.byte_pairs import byte_letters
 from tillscope.llm.hard_negatives import mine_hard_negatives
-from tillscope.llm.language_id import language, learn_profiles
+from tillscope.llm.language_id import document_languages, language, learn_profiles
 from tillscope.llm.token_alignment import aligned_documents, pack, unpack, with_alignment
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -133,6 +134,19 @@ def test_languages_are_told_apart(spark):
     assert {r[0].lang for r in long.select(language(profiles, F.col("text"))).collect()} == {"bb"}
 
 
+def test_languages_of_documents(spark, scratch):
+    schema = "doc_id long, text string, lang string, score string"
+    spark.createDataFrame([], schema).write.parquet(f"{scratch}/none/documents.parquet")
+    assert document_languages(spark, f"{scratch}/none").count() == 0
+    rng = random.Random(9)
+    rows = [(i, made_text(rng, ["the", "ing"] if i % 2 else ["sch", "ung"], 20), "aa" if i % 2 else "bb", "x") for i in range(200)]
+    spark.createDataFrame(rows + [(900, None, None, None), (901, "", "aa", "x")], schema).write.parquet(f"{scratch}/some/documents.parquet")
+    found = {r.doc_id: r for r in document_languages(spark, f"{scratch}/some").collect()}
+    assert len(found) == 202 and all(found[i].lang_pred == lang for i, _, lang, _ in rows)
+    assert all(r.held_out == (zlib.crc32(str(i).encode()) % 5 == 0) for i, r in found.items())
+    assert found[900].lang_pred == found[901].lang_pred == "und"
+
+
 def test_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(None, "the")], "lang string, text string")
     assert learn_profiles(frame) == {}
