@@ -12,10 +12,10 @@ import inspect
 import sys
 
 from tillscope.plans import (campaigns, cleaning, customers, imports, incremental, intervals, measures, promotions,
-                             quality, retention, star_tables)
+                             quality, recommendations, retention, star_tables)
 
 MODULES = (imports, cleaning, quality, star_tables, customers, intervals, retention, measures, campaigns, promotions,
-           incremental)
+           recommendations, incremental)
 
 
 def available_jobs() -> dict:

@@ -155,23 +155,27 @@ def star_table_builders(star: Star, fact: DataFrame) -> list[tuple[str, Callable
     ]
 
 
-def lifecycle_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                      cfg: RetailConfig = DEFAULT_CONFIG, verbose: bool = True) -> DataFrame:
-    """Run the whole batch from raw inputs to every star table, in dependency
-    order, and return the rows written per table.
+def write_star(star: Star, out_dir: str, verbose: bool = False) -> DataFrame:
+    """Write every table of ``star`` under ``out_dir``, in dependency order, and return the
+    rows written per table.
 
     The fact is written first and every later table is built from the written
     fact, which cuts lineage and keeps reruns cheap. Each table is replaced,
     never appended, so a rerun or a restart after a failure leaves the same ten
     tables.
     """
-    out_dir = out_dir or default_out_dir(spark, data_dir, "lifecycle_refresh")
-    star = Star.load(spark, data_dir, cfg=cfg)
-    fact = write_audited_fact(star.raw, out_dir, cfg, verbose)
+    fact = write_audited_fact(star.raw, out_dir, star.cfg, verbose)
     counts = [("fact_transactions", fact.count())]
     for name, build in star_table_builders(star, fact):
-        counts.append((name, write_and_read(build(), spark, out_dir, name).count()))
-    return _counts(spark, counts)
+        counts.append((name, write_and_read(build(), star.spark, out_dir, name).count()))
+    return _counts(star.spark, counts)
+
+
+def lifecycle_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      cfg: RetailConfig = DEFAULT_CONFIG, verbose: bool = True) -> DataFrame:
+    """Run the whole batch from raw inputs to every star table and return the rows written per table."""
+    out_dir = out_dir or default_out_dir(spark, data_dir, "lifecycle_refresh")
+    return write_star(Star.load(spark, data_dir, cfg=cfg), out_dir, verbose)
 
 
 EXPORT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
