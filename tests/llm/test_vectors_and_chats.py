@@ -7,7 +7,7 @@ import json
 import numpy as np
 from pyspark.sql import functions as F
 
-from tillscope.llm.chat_format import format_chats
+from tillscope.llm.chat_format import argument_errors, format_chats
 from tillscope.llm.fingerprints import fingerprint, fingerprint_text, likeness
 from tillscope.llm.source_mixing import bisect_exponent, mix_sources
 from tillscope.llm.vector_search import nearest_vectors
@@ -105,3 +105,23 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert by_id["d", "call"][1] == ["waits for itself"] and by_id["lost", "tool"][1] == ["no call"]
     assert "unknown tool" in by_id["e", "call"][1] and len(lines) == 11
     assert format_chats(messages.limit(0), calls.limit(0), results.limit(0), TOOLS).count() == 0
+
+
+def test_arguments_are_checked_in_all_their_depth(spark):
+    size = {"type": "integer", "minimum": 1}
+    place = {"type": "object", "properties": {"city": {"type": "string"}, "size": size}, "required": ["city"], "additionalProperties": False}
+    tools = {"go": {"properties": {"to": place, "stops": {"type": "array", "items": place}, "how": {"enum": ["foot", 2]}}, "required": ["to", "why"]}}
+    cases = {
+        '{"to": {"city": "x", "size": 2}, "why": 1, "stops": []}': [],
+        '{"to": {"city": 1, "size": 0, "z": 1}, "why": null}':
+            ["to.city is not of type string", "to.size is beyond its minimum", "unknown argument to.z"],
+        '{"to": {"$result": "a"}, "why": 1, "stops": [{"$result": "a"}, {"size": "2"}, {"size": "3"}, 4]}':
+            ["missing stops[].city", "stops[].size is not of type integer", "stops[] is not of type object"],
+        '{"to": {"city": {"$result": "a"}, "size": "big"}, "why": 1, "how": 3}': ["to.size is not of type integer", "how is not allowed"],
+        '{"to": {"$result": "a", "city": "x"}, "how": 2}': ["unknown argument to.$result", "missing why"],
+        '{"to": [], "why": 1, "stops": {}}': ["to is not of type object", "stops is not of type array"],
+        '[1]': ["arguments are not an object"], None: ["arguments are not an object"],
+    }
+    calls = spark.createDataFrame([(text,) for text in cases], "arguments string")
+    got = {r.arguments: r.errors for r in calls.withColumn("errors", argument_errors(F.lit("go"), F.col("arguments"), tools)).collect()}
+    assert got == cases

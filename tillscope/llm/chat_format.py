@@ -17,6 +17,7 @@ from tillscope.session import checkpoint_root
 
 #: An argument {"$result": "<call id>"} stands for the result of an earlier call.
 REFERENCE = r'"\$result"\s*:\s*"([^"]+)"'
+_REFERENCE_TYPE = "OBJECT<`$result`: STRING>"
 #: JSON schema types by the types that parsed values have.
 _TYPES = {"string": "STRING", "integer": "BIGINT", "boolean": "BOOLEAN", "object": "OBJECT", "array": "ARRAY",
           "number": "BIGINT|DECIMAL|DOUBLE"}
@@ -27,36 +28,60 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def _listed(*checks: Column) -> Column:
+    return F.array_compact(F.array(*checks)).cast("array<string>")
+
+
+def _value_errors(value: Column, rule: dict, name: str) -> Column:
+    """How a value breaks its ``rule``, in all its depth. A value that is not there, or that is a
+    reference to a result, breaks none."""
+    kind = F.schema_of_variant(value)
+    found = []
+    if "type" in rule:
+        found.append(F.when(~kind.rlike(f"^({_TYPES[rule['type']]})"), f"{name} is not of type {rule['type']}"))
+    if "enum" in rule:
+        found.append(F.when(~F.to_json(value).isin([_quoted(v) for v in rule["enum"]]), f"{name} is not allowed"))
+    number = F.try_variant_get(value, "$", "double")
+    for bound, beyond in (("minimum", lambda x, b: x < b), ("maximum", lambda x, b: x > b)):
+        if bound in rule:
+            found.append(F.when(beyond(number, float(rule[bound])), f"{name} is beyond its {bound}"))
+    inner = [_listed(*found)]
+    if "items" in rule:
+        each = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda item: _value_errors(item, rule["items"], f"{name}[]"))
+        inner.append(F.coalesce(F.array_distinct(F.flatten(each)), _listed()))
+    inner.append(_object_errors(value, rule, f"{name}."))
+    return F.when(value.isNotNull() & (kind != _REFERENCE_TYPE), F.concat(*inner)).otherwise(_listed())
+
+
+def _object_errors(value: Column, schema: dict, prefix: str = "") -> Column:
+    """What the properties of an object lack or break; nothing for other values."""
+    known, required = schema.get("properties", {}), schema.get("required", [])
+    errors = []
+    for key in dict.fromkeys([*known, *required]):
+        item = F.try_variant_get(value, f"$['{key}']", "variant")
+        if key in required:
+            errors.append(_listed(F.when(item.isNull(), f"missing {prefix}{key}")))
+        if known.get(key):
+            errors.append(_value_errors(item, known[key], f"{prefix}{key}"))
+    if schema.get("additionalProperties") is False:
+        others = F.array_except(F.json_object_keys(F.to_json(value)), F.array(*map(F.lit, known)).cast("array<string>"))
+        names = F.array_join(F.transform(F.array_sort(others), lambda key: F.concat(F.lit(prefix), key)), ", ")
+        errors.append(_listed(F.when(F.size(others) > 0, F.concat(F.lit("unknown argument "), names))))
+    if not errors:
+        return _listed()
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), F.concat(*errors)).otherwise(_listed())
+
+
 def argument_errors(name: Column, arguments: Column, tools: dict[str, dict]) -> Column:
     """What is wrong with a call, as an array of strings. ``tools`` has a JSON schema for each
     tool's arguments, of which types, required and additional properties, enum, minimum and
-    maximum are checked; references to results fit any type."""
+    maximum are checked, also inside objects and the items of arrays; a reference to a result
+    fits any schema, but what stands beside it is checked."""
     value = F.try_parse_json(arguments)
-    checks = [F.when(~name.isin(list(tools)) | name.isNull(), "unknown tool"),
-              F.when(~F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False)), "arguments are not an object")]
-    for tool, schema in tools.items():
-        known = schema.get("properties", {})
-        found = [F.when(~F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False)), F.lit(None))]
-        for key, rule in known.items():
-            path = f"$['{key}']"
-            item = F.try_variant_get(value, path, "variant")
-            kind = F.schema_of_variant(item)
-            given = item.isNotNull() & ~kind.contains("$result")
-            if key in schema.get("required", []):
-                found.append(F.when(item.isNull(), f"missing {key}"))
-            if "type" in rule:
-                found.append(F.when(given & ~kind.rlike(f"^({_TYPES[rule['type']]})"), f"{key} is not of type {rule['type']}"))
-            if "enum" in rule:
-                found.append(F.when(given & ~F.to_json(item).isin([_quoted(v) for v in rule["enum"]]), f"{key} is not allowed"))
-            number = F.try_variant_get(value, path, "double")
-            for bound, beyond in (("minimum", lambda x, b: x < b), ("maximum", lambda x, b: x > b)):
-                if bound in rule:
-                    found.append(F.when(given & beyond(number, float(rule[bound])), f"{key} is beyond its {bound}"))
-        if schema.get("additionalProperties") is False:
-            others = F.array_except(F.json_object_keys(arguments), F.array(*map(F.lit, known)).cast("array<string>"))
-            found.append(F.when(F.size(others) > 0, F.concat(F.lit("unknown argument "), F.array_join(F.array_sort(others), ", "))))
-        checks += [F.when(name == tool, check) for check in found]
-    return F.array_compact(F.array(*checks))
+    checks = _listed(F.when(~name.isin(list(tools)) | name.isNull(), "unknown tool"),
+                     F.when(~F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False)), "arguments are not an object"))
+    by_tool = [F.when(name == tool, _object_errors(value, schema)) for tool, schema in tools.items()]
+    return F.concat(checks, F.coalesce(*by_tool, _listed()))
 
 
 def _quoted(value: object) -> str:
