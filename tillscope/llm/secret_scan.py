@@ -16,7 +16,10 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+import string
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -32,8 +35,8 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-_BEFORE = re.compile(r"[A-Za-z0-9+/_.=-]*\Z")
 _AFTER = re.compile(r"[A-Za-z0-9+/_.=-]*")
+_TOKEN_SIGNS = frozenset(string.ascii_letters + string.digits + "+/_.=-")
 _WORD = re.compile(r"[A-Za-z]+")
 #: Words near which strings are often secrets.
 HINTS = frozenset("password passwd pwd secret token key apikey auth bearer credential credentials private access".split())
@@ -41,7 +44,7 @@ HINTS = frozenset("password passwd pwd secret token key apikey auth bearer crede
 _TELLING = re.compile(rf"""[0-9]+|[a-z][A-Z]|[=:]\x20*["']?[A-Za-z]|(?<![A-Za-z])["'][A-Za-z]|[A-Za-z]{{20}}"""
                       rf"""|(?<![A-Za-z])(?P<hint>(?i:{'|'.join(sorted(HINTS))}))(?![A-Za-z])""")
 _TOKEN = re.compile(r"[+/_.=-]*[A-Za-z0-9]")
-#: Of a longer run of tokens, the tagger learns from so many first ones; it tags all of them.
+#: The tagger learns from a longer run of tokens in pieces of so many.
 RUN_TOKENS = 16
 #: Characters looked at before and after a token.
 NEAR = 32
@@ -59,20 +62,32 @@ def rule_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _overlaps(found: list[tuple[int, int, int]]) -> Callable[[int, int], bool]:
+    """Whether a stretch of text from start to end touches any of the spans, which are in order."""
+    starts, reach = [start for start, _, _ in found], list(accumulate((end for _, _, end in found), max))
+    return lambda start, end: (before := bisect_left(starts, end)) > 0 and reach[before - 1] > start
+
+
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Tokens that may be secrets, in order."""
-    end = 0
+    """Tokens that may be secrets, in order. However long a token is, it is read a fixed number of times."""
+    end = looked = sign = 0
     for telling in _TELLING.finditer(text):
         if telling["hint"]:  # the next two tokens, as in "password is ..."
-            after = max(end, _AFTER.match(text, telling.end()).end())
-            if "=" in text[telling.end():after]:
+            after = max(end, looked)
+            if telling.end() >= after:
+                after = _AFTER.match(text, telling.end()).end()
+            if after != looked:
+                looked, sign = after, text.rfind("=", telling.end(), after)
+            if sign >= telling.end():
                 continue  # a name and its value in one token, found at the sign
             for _ in range(2):
                 if token := _TOKEN.search(text, after, after + NEAR):
                     after = end = _AFTER.match(text, token.end()).end()
                     yield token.start(), end
         elif (at := telling.end() - 1) >= end:
-            start = max(end, at - len(_BEFORE.search(text[max(end, at - 512):at])[0]))
+            start = at
+            while start > end and text[start - 1] in _TOKEN_SIGNS:
+                start -= 1
             end = _AFTER.match(text, at).end()
             yield start, end
 
@@ -91,7 +106,7 @@ def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 
 def _features(text: str, start: int, end: int, file_kind: str, hide_words: bool = False) -> list[str]:
-    token, before, after = text[start:min(end, start + 512)], text[max(0, start - NEAR):start], text[end:end + NEAR]
+    token, before, after = text[start:end], text[max(0, start - NEAR):start], text[end:end + NEAR]
     size, digits = len(token), sum(c.isdigit() for c in token)
     case = ("a" if any(c.islower() for c in token) else "") + ("A" if any(c.isupper() for c in token) else "")
     marks = "".join(sorted(set(token) & set("+/_.=-")))
@@ -117,12 +132,11 @@ def _file_kind(text: str) -> str:
 
 def _examples(text: str) -> Iterator[str]:
     """Runs of tokens with the rules' tags as JSON, once whole and once without the words around them."""
-    spans, kind = rule_spans(text), _file_kind(text)
-    for run in _runs(text):
+    in_rule, kind = _overlaps(rule_spans(text)), _file_kind(text)
+    for run in (run[i:i + RUN_TOKENS] for run in _runs(text) for i in range(0, len(run), RUN_TOKENS)):
         tags = []
         for start, end in run:
-            inside = any(s < end and start < e for s, _, e in spans)
-            tags.append(OUTSIDE if not inside else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
+            tags.append(OUTSIDE if not in_rule(start, end) else INSIDE if tags and tags[-1] != OUTSIDE else BEGIN)
         for hide in (False, True):
             yield json.dumps([[tag, _features(text, *token, kind, hide)] for tag, token in zip(tags, run)])
 
@@ -153,7 +167,7 @@ class Tagger:
 def fit_tagger(runs: list[tuple[str, int]], rounds: int = 150) -> Tagger | None:
     """The field of largest likelihood over runs of (JSON, how often it occurs), by gradient
     steps with the forward-backward algorithm; None if no run has a secret."""
-    parsed = [(json.loads(run)[:RUN_TOKENS], n) for run, n in runs]
+    parsed = [(json.loads(run), n) for run, n in runs]
     if not any(tag for run, _ in parsed for tag, _ in run):
         return None
     names = {f: i for i, f in enumerate(sorted({f for run, _ in parsed for _, fs in run for f in fs}))}
@@ -215,7 +229,8 @@ def spans(text: str | None, tagger: Tagger | None) -> list[tuple[str, int, int]]
                     added.append([start, end])
                 elif tag == INSIDE:
                     added[-1][1] = end
-        found = sorted(found + [(s, 3, e) for s, e in added if not any(a < e and s < b for a, _, b in found)])
+        in_rule = _overlaps(found)
+        found = sorted(found + [(s, 3, e) for s, e in added if not in_rule(s, e)])
     return [(KINDS[kind], start, end) for start, kind, end in found]
 
 
