@@ -131,3 +131,12 @@ def test_recommendations_run_out_with_the_catalog(spark):
     got = {(r.household_key, r.product_rank): r.product_id for r in new_product_recommendations(fact, catalog).collect()}
     assert got == {(1, 1): 3, (2, 1): 2, (2, 2): 3}
     assert new_product_recommendations(fact.limit(0), catalog).collect() == []
+
+
+def test_departments_that_nobody_bought_from_are_recommended_last(spark):
+    catalog = products(spark, [dict(product_id=p, commodity_desc="x", department="OLD" if p < 4 else "NEW") for p in range(1, 6)])
+    got = new_product_recommendations(_fact(spark, [(1, 100, 1), (2, 100, 2), (3, 100, 3)]), catalog).collect()
+    assert [r.product_id for r in sorted(got, key=lambda r: r.product_rank) if r.household_key == 1] == [2, 3, 4, 5]
+    # Nor does it matter that no product of the catalog was ever bought.
+    got = new_product_recommendations(_fact(spark, [(1, 100, 9)]), catalog).collect()
+    assert sorted((r.product_rank, r.product_id) for r in got) == [(i, i) for i in range(1, 6)]

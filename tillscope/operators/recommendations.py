@@ -47,8 +47,9 @@ def _shelves(bought: DataFrame, product: DataFrame, i: int, as_of: dt.date, hori
         .groupBy("household_key", "department").agg(F.count("*").alias("n"))
     usual = catalog.groupBy("department").agg(F.sum("buyers").alias("n_usual"))
     total = catalog.agg(F.sum("buyers")).scalar()
-    share = F.col("n_usual") / total
-    taste = (F.coalesce("n", F.lit(0)) + AVERAGE_PRODUCTS * share) / (F.col("n_held") + AVERAGE_PRODUCTS) / share
+    share = F.try_divide("n_usual", total)
+    # Nobody has bought from some departments; no taste can favour those.
+    taste = F.try_divide((F.coalesce("n", F.lit(0)) + AVERAGE_PRODUCTS * share) / (F.col("n_held") + AVERAGE_PRODUCTS), share)
     next_bought = bought.where((F.col("first_date") > as_of) & (F.col("first_date") <= as_of + dt.timedelta(days=horizon))) \
         .select("household_key", "product_id", F.lit(True).alias("hit"))
     return shelf.join(bounded_broadcast(catalog.join(usual, "department")), "product_id") \
