@@ -142,6 +142,17 @@ def test_lapse_alerts_follow_the_clock_and_late_lines(spark, scratch):
     assert len({r[:3] + (r[4],) for r in log}) == len(log)  # nothing is raised or withdrawn twice
 
 
+def test_streams_read_tables_of_several_files(spark, scratch):
+    lines = transactions(spark, [dict(household_key=h, day=d, basket_id=10 * h + d) for h in (1, 2) for d in (1, 20, 701)])
+    lines.repartition(3).write.parquet(f"{scratch}/transaction_data.parquet")
+    products(spark, [dict(product_id=1, commodity_desc="MILK")]).write.parquet(f"{scratch}/product.parquet")
+    fact = jobs.fact_transactions_incremental(spark, scratch, f"{scratch}/fact")
+    assert sorted((r.household_key, r.day) for r in fact.collect()) == [(1, 1), (1, 20), (2, 1), (2, 20)]
+    assert jobs.current_state_stream(spark, scratch, f"{scratch}/state").count() == 2
+    assert [r.lines for r in jobs.daily_sales_stream(spark, scratch, f"{scratch}/daily").collect()] == [2, 2]
+    assert jobs.lapse_alert_stream(spark, scratch, f"{scratch}/alerts").count() == 2
+
+
 def test_streams_of_an_empty_log(spark, scratch):
     for name, schema in RAW_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")

@@ -20,7 +20,7 @@ from tillscope.operators.dimensions import fact_redemptions
 from tillscope.operators.lifecycle import alert_days, current_state_from_last, lapse_alerts
 from tillscope.session import use_rocksdb_state
 from tillscope.sources.tables import read_raw_table
-from tillscope.streaming.tables import VersionedTable, raw_stream, run_to_end
+from tillscope.streaming.tables import VersionedTable, raw_stream, read_if_written, run_to_end
 
 ALERTS = T.StructType([T.StructField("household_key", T.LongType()), T.StructField("alert_date", T.DateType()),
                        T.StructField("alert", T.StringType()), T.StructField("last_purchase_date", T.DateType()),
@@ -47,7 +47,7 @@ def fact_transactions_incremental(spark: SparkSession, source_dir: str, work_dir
               .option("checkpointLocation", f"{work_dir}/checkpoints/fact_transactions")
               .option("path", f"{work_dir}/fact_transactions"))
     run_to_end(writer, "fact_transactions_incremental")
-    return spark.read.parquet(f"{work_dir}/fact_transactions")
+    return read_if_written(spark, f"{work_dir}/fact_transactions", fact.schema)
 
 
 def redemption_stream(spark: SparkSession, source_dir: str, work_dir: str, glob: str | None = None,

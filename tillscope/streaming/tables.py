@@ -13,12 +13,12 @@ VERSION = "version"
 def raw_stream(spark: SparkSession, source_dir: str, name: str, glob: str | None = None,
                max_files_per_trigger: int | None = None) -> DataFrame:
     """Read raw table ``name`` as a stream of the Parquet files in ``source_dir``
-    whose names match ``glob`` (default: the table's own file)."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", glob or f"{name}.parquet"))
+    whose names match ``glob`` (default: the table's own), or that lie in folders so named."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    # In braces the name is a pattern, which Spark takes for a file as well as for a folder.
+    return reader.parquet(f"{source_dir.rstrip('/')}/{{{glob or f'{name}.parquet'}}}")
 
 
 def run_to_end(writer, name: str):
