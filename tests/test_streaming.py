@@ -153,6 +153,14 @@ def test_streams_read_tables_of_several_files(spark, scratch):
     assert jobs.lapse_alert_stream(spark, scratch, f"{scratch}/alerts").count() == 2
 
 
+def test_redemptions_come_in_several_files_or_not_at_all(spark, scratch):
+    made_up = spark.createDataFrame([(1, d, 7, 2) for d in (5, 5, 701)], "household_key long, day int, coupon_upc long, campaign int")
+    for folder, rows in (("some", made_up.repartition(3)), ("none", made_up.limit(0))):
+        rows.write.parquet(f"{scratch}/{folder}/coupon_redempt.parquet")
+    days = lambda folder: [r.day for r in jobs.redemption_stream(spark, f"{scratch}/{folder}", f"{scratch}/work-{folder}").collect()]
+    assert days("some") == [5, 5] and days("none") == []
+
+
 def test_streams_of_an_empty_log(spark, scratch):
     for name, schema in RAW_SCHEMAS.items():
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}.parquet")

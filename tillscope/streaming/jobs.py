@@ -58,7 +58,7 @@ def redemption_stream(spark: SparkSession, source_dir: str, work_dir: str, glob:
               .option("checkpointLocation", f"{work_dir}/checkpoints/fact_redemptions")
               .option("path", f"{work_dir}/fact_redemptions"))
     run_to_end(writer, "redemption_stream")
-    return spark.read.parquet(f"{work_dir}/fact_redemptions")
+    return read_if_written(spark, f"{work_dir}/fact_redemptions", rows.schema)
 
 
 def current_state_stream(spark: SparkSession, source_dir: str, work_dir: str, catalog_dir: str | None = None,
