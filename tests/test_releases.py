@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rows import products, transactions
-from tillscope.operators.changes import row_changes
+from tillscope.operators.changes import _both_sides, _unlike_parts, row_changes
 from tillscope.operators.recommendations import first_purchases, new_product_recommendations
 from tillscope.plans import releases
 from tillscope.plans.common import write_and_read
@@ -42,6 +42,16 @@ def test_repeated_rows_match_as_often_as_both_tables_hold_them(spark):
     assert [r[0] for r in _changes(old, new, ["k"])] == ["added", "added", "changed", "removed"]
 
 
+def test_only_parts_that_differ_are_compared_by_row(spark):
+    table = lambda *rows: spark.createDataFrame(rows, "day int, a int, b int")
+    same = [(1, i, i) for i in range(50)]
+    old = table(*same, (2, None, 5), (3, 1, 1), (3, 1, 1), (None, 1, 1), (4, 0, 0))
+    new = table(*reversed(same), (2, 5, None), (3, 2, 2), (3, 2, 2), (None, 1, 2), (4, 0, 0))
+    whole, parts = row_changes(old, new), row_changes(old, new, part="day")
+    assert whole.count() == 6 and sorted(map(repr, whole.collect())) == sorted(map(repr, parts.collect()))
+    assert sorted(r[0] or 0 for r in _unlike_parts(_both_sides(old, new), old.columns, "day").collect()) == [0, 2, 3]
+
+
 def test_later_deliveries_replace_their_days(spark, scratch):
     lines = lambda *rows: {"log": spark.createDataFrame(rows, "day int, v string")}
     add_delivery(spark, scratch, "first", lines((1, "a"), (2, "b"), (3, "c"), (None, "n")))

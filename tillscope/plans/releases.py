@@ -63,7 +63,7 @@ def compare_releases(spark: SparkSession, old_dir: str, new_dir: str, out_dir: s
     report = []
     for name, keys in STAR_KEYS.items():
         old, new = (read_table(spark, f"{folder}/{name}") for folder in (old_dir, new_dir))
-        changes = write_and_read(row_changes(old, new, keys), spark, out_dir, f"{name}_changes")
+        changes = write_and_read(row_changes(old, new, keys, None if keys else "day"), spark, out_dir, f"{name}_changes")
         n = dict(changes.groupBy("change").agg(F.sum("copies")).collect())
         changed, removed, added = (n.get(change, 0) for change in ("changed", "removed", "added"))
         rows_old = old.count()
