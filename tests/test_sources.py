@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F, types as T
 
 from compare import diff
+from tillscope.sources import sinks
 from tillscope.sources.schemas import RAW_SCHEMAS, RAW_TABLE_NAMES
 from tillscope.sources.sinks import write_table
 from tillscope.sources.tables import read_raw_table, read_raw_tables
@@ -55,3 +56,11 @@ def test_missing_column_is_named(spark, scratch):
     spark.createDataFrame([(1, 2)], "coupon_upc long, product_id long").write.parquet(f"{scratch}/coupon.parquet")
     with pytest.raises(ValueError, match="coupon lacks the column.* campaign"):
         read_raw_table(spark, scratch, "coupon")
+
+
+def test_csv_files_do_not_grow_with_the_table(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_FILE_ROWS", 10, raising=False)
+    table = spark.range(35).selectExpr("id", "concat('two\nlines', id) AS text").coalesce(1)
+    sinks.write_table(table, f"{scratch}/out", "csv")
+    back = sinks.read_table(spark, f"{scratch}/out", "csv", table.schema)
+    assert len(back.inputFiles()) == 4 and sorted(back.collect()) == sorted(table.collect())
