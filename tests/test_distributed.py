@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from tillscope.functions import distributed
+from tillscope.functions.periods import with_period_value
 from tillscope.functions.distributed import exact_quantiles, rank_scores, with_positions
 
 
@@ -72,3 +74,12 @@ def test_salted_paths_of_the_household_joins(spark, data_root):
     for build in (lambda b: slicing.kpis_by_household_labels(star.fact, star.households, ["age_desc"], b),
                   lambda b: lifecycle.at_risk_drillthrough(star.fact, star.current, max_broadcast_bytes=b)):
         assert sorted(build(0).collect(), key=str) == sorted(build(2_000_000).collect(), key=str)
+
+
+def test_period_values_are_joined_without_copies(spark, monkeypatch):
+    monkeypatch.setattr(distributed, "fits_broadcast", lambda *args: False)
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (1, 9, "c"), (2, 5, "d")], "k int, day int, v string")
+    periods = spark.createDataFrame([(1, 4, 6, "x"), (2, 6, 9, "y")], "k int, valid_from int, valid_to int, status string")
+    found = with_period_value(rows, periods, "k", "day", "status")
+    assert {r.v: r.status for r in found.collect()} == {"a": "x", "b": "x", "c": None, "d": None}
+    assert "_salt" not in found._jdf.queryExecution().toString()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tillscope.functions.distributed import skew_safe_join
+from tillscope.functions.distributed import bounded_broadcast, checkpointed
 
 
 def with_period_value(rows: DataFrame, periods: DataFrame, key: str, date_col: str, value: str,
@@ -13,8 +13,9 @@ def with_period_value(rows: DataFrame, periods: DataFrame, key: str, date_col: s
 
     The periods of a key do not overlap; both their dates are inclusive. Only the different
     dates of a key are sorted among its periods, so its part of a window is bounded by the
-    length of the calendar however many rows it has. The result then meets the rows by key and
-    date, and a key with very many rows is spread over tasks.
+    length of the calendar however many rows it has. The result, nearly as long as the rows
+    where these are few for each date, then meets them by key and date without being copied;
+    Spark splits the part of a key with very many rows.
     """
     period = F.struct(F.col(until).alias("until"), F.col(value).alias("value"))
     events = periods.select(key, F.col(since).alias(date_col), F.lit(0).alias("asks"), period.alias("period")).unionByName(
@@ -22,4 +23,4 @@ def with_period_value(rows: DataFrame, periods: DataFrame, key: str, date_col: s
     latest = F.last("period", ignorenulls=True).over(Window.partitionBy(key).orderBy(date_col, "asks"))
     found = events.withColumn("period", latest).where("asks = 1") \
         .select(key, date_col, F.when(F.col("period.until") >= F.col(date_col), F.col("period.value")).alias(value))
-    return skew_safe_join(rows, found, [key, date_col], "left")
+    return rows.join(bounded_broadcast(checkpointed(found)), [key, date_col], "left")
