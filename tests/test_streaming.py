@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from rows import products, transactions
 from tillscope.operators import cleaning, dimensions, lifecycle, retention
+from tillscope.plans import incremental
 from tillscope.sources.schemas import RAW_SCHEMAS
 from tillscope.sources.tables import read_raw_table
 from tillscope.streaming import jobs, snapshots
@@ -90,6 +91,15 @@ def test_month_append_equals_full_rebuild_and_reruns_cleanly(spark, data_root, s
     assert diff(snapshots.read_snapshots(spark, path).collect(), full.collect(), full.columns) is None
 
 
+def test_month_append_gathers_lines_by_month(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "fresh_work_path", lambda *args: f"{scratch}/work")
+    lines = transactions(spark, [dict(household_key=h, day=d, basket_id=100 * h + d) for h in range(40) for d in (1, 40)])
+    lines.repartition(4).write.parquet(f"{scratch}/transaction_data.parquet")
+    products(spark, [dict(product_id=1, commodity_desc="MILK")]).write.parquet(f"{scratch}/product.parquet")
+    assert incremental.snapshot_month_append(spark, scratch).count() == 80
+    assert len(spark.read.parquet(f"{scratch}/work/fact_transactions").inputFiles()) == 2
+
+
 def test_versioned_table_upserts_and_replays(spark, scratch):
     from tillscope.streaming.tables import VersionedTable
     def rows(data):

@@ -56,10 +56,11 @@ def snapshot_month_append(spark: SparkSession, data_dir: str, cfg: RetailConfig
     """Build the monthly snapshot table one month at a time from the clean fact.
 
     The fact is written once first, partitioned by month, so every monthly step
-    reads only its own month's files.
+    reads only its own month's files. Lines are gathered by month before, in parts of
+    bounded size, since each writing task sorts all its lines by month.
     """
     work = fresh_work_path(spark, "snapshot_month_append")
     fact = Star.load(spark, data_dir, cfg=cfg).fact.withColumn("fact_month", F.trunc("date", "month"))
-    write_table(fact, f"{work}/fact_transactions", partition_by=["fact_month"])
+    write_table(fact.hint("rebalance", "fact_month"), f"{work}/fact_transactions", partition_by=["fact_month"])
     fact = read_table(spark, f"{work}/fact_transactions")
     return snapshots.build_snapshots_incrementally(spark, fact, f"{work}/fact_monthly_snapshots", cfg)
