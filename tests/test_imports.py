@@ -62,3 +62,14 @@ def test_tables_without_rows_are_reported(spark, scratch):
     assert len(report) == sum(len(s.fields) for s in RAW_SCHEMAS.values())
     assert report["coupon", "campaign"] == (0, 0, 0, 0) and report["hh_demographic", "age_desc"] == (0, 0, 0, None)
     assert report["product", "commodity_desc"] == (1, 0, 1, None)
+
+
+def test_numbers_are_read_with_and_without_quotes(spark, scratch):
+    """Each line and what becomes of it: the record's values, or its fault. The lines are made up for this test."""
+    outcomes = {'1,2,3': (1, 2, 3), '"1","2",""': (1, 2, None), '1,NA,3': (1, None, 3), '1,2,3,': (1, 2, 3), '1,2,': (1, 2, None),
+                '1,"2",x': "bad_number", '1,"2,5",3': "bad_number", '1,"2,3"': "missing_field", '1,2': "missing_field",
+                '1,2,3,"4,5"': "extra_field", '1,2,3,4,5': "extra_field"}
+    with open(f"{scratch}/coupon.csv", "w") as file:
+        file.write("coupon_upc,product_id,campaign\n" + "".join(f"{line}\n" for line in outcomes))
+    records = read_csv_records(spark, f"{scratch}/coupon.csv", RAW_SCHEMAS["coupon"], "coupon").collect()
+    assert {r.record: r.fault or tuple(r)[:3] for r in records} == outcomes

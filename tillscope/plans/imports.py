@@ -60,8 +60,9 @@ def import_damaged_csv(spark: SparkSession, data_dir: str, names: Sequence[str]
     reports = []
     for name, delivered in records.items():
         seen, columns = Observation(f"{name} records"), [f.name for f in RAW_SCHEMAS[name].fields]
-        write_table(delivered.observe(seen, F.count(F.lit(1)).alias("n")).where("fault IS NULL").select(columns),
-                    path := f"{output_path(spark, out_dir, name)}.parquet")
+        # Counted before they are filtered, also for the rejects: a filter moved below this would check each number several times.
+        delivered = delivered.observe(seen, F.count(F.lit(1)).alias("n"))
+        write_table(delivered.where("fault IS NULL").select(columns), path := f"{output_path(spark, out_dir, name)}.parquet")
         loaded = read_table(spark, path)
         rejects = write_and_read(delivered.where("fault IS NOT NULL").select("fault", "record"), spark, out_dir, f"{name}_rejects")
         text = [c for c, kind in loaded.dtypes if kind == "string"]
