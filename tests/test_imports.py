@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from rows import money
-from tillscope.plans.imports import import_damaged_csv, import_raw_csv
+from tillscope.plans.imports import column_report, import_damaged_csv, import_raw_csv
 from tillscope.sources.records import read_csv_records
 from tillscope.sources.schemas import RAW_SCHEMAS
+from tillscope.sources.tables import read_raw_table
 
 PRODUCTS = '''PRODUCT_ID,department,brand,commodity_desc,sub_commodity_desc,manufacturer
 1,"MEAT","Private","a
@@ -73,3 +74,20 @@ def test_numbers_are_read_with_and_without_quotes(spark, scratch):
         file.write("coupon_upc,product_id,campaign\n" + "".join(f"{line}\n" for line in outcomes))
     records = read_csv_records(spark, f"{scratch}/coupon.csv", RAW_SCHEMAS["coupon"], "coupon").collect()
     assert {r.record: r.fault or tuple(r)[:3] for r in records} == outcomes
+
+
+def test_columns_are_counted_without_copying_rows_for_each(spark, scratch, capsys):
+    with open(f"{scratch}/coupon.csv", "w") as file:
+        file.write("campaign,COUPON_UPC,product_id\n 7 ,9223372036854775807,NA\n7,9223372036854775807, none \n,-1,5\n")
+    report = column_report(read_raw_table(spark, scratch, "coupon", "csv"), "coupon")
+    assert {tuple(r)[1:] for r in report.collect()} == {
+        ("coupon_upc", 3, 0, 2, 2 * (2**63 - 1) - 1), ("product_id", 3, 2, 1, 5), ("campaign", 3, 1, 1, 14)}
+    report.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
+def test_wrong_numbers_stop_the_import(spark, scratch):
+    with open(f"{scratch}/coupon.csv", "w") as file:
+        file.write("coupon_upc,product_id,campaign\n1,2,1.5\n")
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        read_raw_table(spark, scratch, "coupon", "csv").collect()

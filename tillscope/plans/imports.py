@@ -16,22 +16,17 @@ from tillscope.sources.tables import read_raw_table, table_path
 
 
 def column_report(table: DataFrame, name: str) -> DataFrame:
-    """Per column: rows, NULLs, distinct values and, for numbers, their exact total. Values
-    are counted before they are compared, so equal ones leave a task as one row."""
-    numeric = {f.name for f in table.schema.fields if isinstance(f.dataType, T.NumericType)}
-    cells = F.explode(F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-        (F.col(c) if c in numeric else F.lit(None)).cast("decimal(38,2)").alias("number")) for c in table.columns]))
-    values = table.select(cells.alias("c")).groupBy("c.column_name", "c.value").agg(
-        F.count("*").alias("n"), F.sum("c.number").alias("total"))
-    counts = values.groupBy("column_name").agg(
-        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-        F.count("value").alias("n_distinct"), F.sum("total").alias("sum"))
-    columns = table.sparkSession.createDataFrame([(c,) for c in table.columns], "column_name string")  # also of an empty table
-    count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
-    total = F.when(F.col("column_name").isin(*numeric), F.coalesce("sum", F.lit(0)).cast("decimal(38,2)"))
-    return columns.join(F.broadcast(counts), "column_name", "left") \
-        .select(F.lit(name).alias("table_name"), "column_name", count("n_rows"), count("n_null"), count("n_distinct"), total.alias("total"))
+    """Per column: rows, NULLs, distinct values and, for numbers, their exact total. Each column
+    is read alone and its values are counted under their own type before they are compared, so
+    equal ones leave a task as one row."""
+    def report(field: T.StructField) -> DataFrame:
+        values = table.groupBy(F.col(f"`{field.name}`").alias("value")).agg(F.count("*").alias("n"))
+        count = lambda n: F.coalesce(n, F.lit(0)).cast("long")  # also of an empty table
+        total = F.coalesce(F.sum(F.col("value").cast("decimal(21,2)") * F.col("n")), F.lit(0)) if isinstance(field.dataType, T.NumericType) else F.lit(None)
+        return values.agg(count(F.sum("n")).alias("n_rows"), count(F.sum(F.when(F.col("value").isNull(), F.col("n")))).alias("n_null"),
+                          F.count("value").alias("n_distinct"), total.cast("decimal(38,2)").alias("total")) \
+            .select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+    return reduce(DataFrame.union, [report(field) for field in table.schema.fields])
 
 
 def import_raw_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from tillscope.sources.schemas import RAW_SCHEMAS
 from tillscope.sources.sinks import CSV_READ_OPTIONS
@@ -42,10 +42,16 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, name: str
     """A headed CSV under its declared schema. ``multi_line`` admits line breaks inside
     quoted text, at the price of one task for each file."""
     raw = spark.read.options(**CSV_READ_OPTIONS, multiLine=multi_line).csv(path)
-    text = {f.name.lower() for f in schema.fields if isinstance(f.dataType, T.StringType)}
-    cells = [F.col(f"`{c}`") if c.lower() in text else
-             F.when(~F.upper(F.trim(f"`{c}`")).isin(*CSV_NULL_TOKENS), F.trim(f"`{c}`")).alias(c) for c in raw.columns]
-    return conform(raw.select(*cells), schema, name)
+    numbers = {f.name.lower(): f.dataType for f in schema.fields if not isinstance(f.dataType, T.StringType)}
+
+    def typed(column: str) -> Column:
+        cell = F.col(f"`{column}`")
+        if not (kind := numbers.get(column.lower())):
+            return cell
+        # Only what is no number is looked at again: a missing value, or an error.
+        return F.coalesce(cell.try_cast(kind), F.when(~F.upper(F.trim(cell)).isin(*CSV_NULL_TOKENS), F.trim(cell)).cast(kind)).alias(column)
+
+    return conform(raw.select(*[typed(c) for c in raw.columns]), schema, name)
 
 
 def read_raw_table(spark: SparkSession, data_dir: str, name: str, fmt: str | None = None) -> DataFrame:
